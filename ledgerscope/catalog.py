@@ -7,7 +7,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import performance
+from ledgerscope.plans import customers, performance
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -20,6 +20,14 @@ JOBS = {
     "pareto_top8": performance.pareto_top8,
     "product_pareto_top10": performance.product_pareto_top10,
     "dominant_categories": performance.dominant_categories,
+    "rfm_scores": customers.rfm_scores,
+    "customer_labels": customers.customer_labels,
+    "customer_segments": customers.customer_segments,
+    "customer_pareto": customers.customer_pareto,
+    "customer_cumulative_curve": customers.customer_cumulative_curve,
+    "top_customers": customers.top_customers,
+    "customer_value_histograms": customers.customer_value_histograms,
+    "segment_by_account_profile": customers.segment_by_account_profile,
 }
 
 REFERENCE_SQL = {
@@ -33,4 +41,11 @@ REFERENCE_SQL = {
     "pareto_top8": performance.PARETO_TOP8_SQL,
     "product_pareto_top10": performance.PRODUCT_PARETO_TOP10_SQL,
     "dominant_categories": performance.DOMINANT_CATEGORIES_SQL,
+    "rfm_scores": customers.RFM_SCORES_SQL,
+    "customer_labels": customers.CUSTOMER_LABELS_SQL,
+    "customer_segments": customers.CUSTOMER_SEGMENTS_SQL,
+    "customer_pareto": customers.CUSTOMER_PARETO_SQL,
+    "customer_cumulative_curve": customers.CUSTOMER_CUMULATIVE_CURVE_SQL,
+    "top_customers": customers.TOP_CUSTOMERS_SQL,
+    "segment_by_account_profile": customers.SEGMENT_BY_ACCOUNT_PROFILE_SQL,
 }

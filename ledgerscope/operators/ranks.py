@@ -93,3 +93,65 @@ def rolling_over_position(df: DataFrame, position: str, value: str, rows_before:
             .withColumn("roll_n", F.count(value).over(w))
             .where(F.col("_own"))
             .drop("_block", "_own"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the reliable checkpoint folder and return the frame reading it back.
+
+    Used where several passes read one intermediate result: the passes then agree on its rows and
+    partitions, and a lost executor re-reads the files instead of recomputing the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def global_running_sum(df: DataFrame, order_by: Sequence[str | Column], value: str,
+                       position_name: str = "position", sum_name: str = "running_sum",
+                       count_name: str | None = None) -> DataFrame:
+    """Add the 1-based position and the running sum of ``value`` (nulls as 0) in ``order_by`` order.
+
+    Rows are range-partitioned by the sort and checkpointed; each task sums its own partition in
+    order (Arrow batches), and the per-partition totals become offsets on a table with one row per
+    partition. ``order_by`` must end with a unique key.
+    """
+    import pandas as pd
+    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ordered = df.orderBy(*_cols(order_by)).checkpoint(eager=True)
+    ids = (ordered.withColumn("_mid", F.monotonically_increasing_id())
+           .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+           .withColumn("_v", F.coalesce(F.col(value).cast("double"), F.lit(0.0))))
+    out_schema = StructType(ids.schema.fields + [StructField("_local_sum", DoubleType()),
+                                                 StructField("_local_pos", LongType())])
+
+    def running(batches):
+        total, count = 0.0, 0
+        for pdf in batches:
+            sums = pdf["_v"].cumsum() + total
+            pos = pd.Series(range(count + 1, count + len(pdf) + 1), index=pdf.index, dtype="int64")
+            if len(pdf):
+                total = float(sums.iloc[-1])
+                count += len(pdf)
+            yield pdf.assign(_local_sum=sums.astype("float64"), _local_pos=pos)
+
+    local = ids.mapInPandas(running, out_schema)
+    stats = ids.groupBy("_pid").agg(F.sum("_v").alias("_psum"), F.count(F.lit(1)).alias("_pcnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = (stats.withColumn("_off_sum", F.coalesce(F.sum("_psum").over(before), F.lit(0.0)))
+             .withColumn("_off_cnt", F.coalesce(F.sum("_pcnt").over(before), F.lit(0))))
+    if count_name:
+        stats = stats.withColumn(count_name, F.sum("_pcnt").over(Window.partitionBy()))
+    keep = ["_pid", "_off_sum", "_off_cnt"] + ([count_name] if count_name else [])
+    joined = local.join(F.broadcast(stats.select(*keep)), "_pid")
+    return (joined.withColumn(position_name, F.col("_off_cnt") + F.col("_local_pos"))
+            .withColumn(sum_name, F.col("_off_sum") + F.col("_local_sum"))
+            .drop("_mid", "_pid", "_v", "_local_sum", "_local_pos", "_off_sum", "_off_cnt"))
+
+
+def whole_days(start: str | Column, end: str | Column) -> Column:
+    """Whole days from ``start`` to ``end`` (elapsed 24-hour units, floored; negative when end is earlier)."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.floor(F.timestamp_diff("MICROSECOND", s, e) / F.lit(86_400_000_000)).cast("long")
