@@ -7,7 +7,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import customers, performance
+from ledgerscope.plans import customers, performance, profiling
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -28,6 +28,15 @@ JOBS = {
     "top_customers": customers.top_customers,
     "customer_value_histograms": customers.customer_value_histograms,
     "segment_by_account_profile": customers.segment_by_account_profile,
+    "column_profile": profiling.column_profile,
+    "numeric_column_stats": profiling.numeric_column_stats,
+    "semantic_column_types": profiling.semantic_column_types,
+    "detect_primary_keys": profiling.detect_primary_keys,
+    "categorical_top_values": profiling.categorical_top_values,
+    "audit_completeness": profiling.audit_completeness,
+    "approx_column_profile": profiling.approx_column_profile,
+    "approx_revenue_quantiles": profiling.approx_revenue_quantiles,
+    "column_roles": profiling.column_roles,
 }
 
 REFERENCE_SQL = {
@@ -48,4 +57,8 @@ REFERENCE_SQL = {
     "customer_cumulative_curve": customers.CUSTOMER_CUMULATIVE_CURVE_SQL,
     "top_customers": customers.TOP_CUSTOMERS_SQL,
     "segment_by_account_profile": customers.SEGMENT_BY_ACCOUNT_PROFILE_SQL,
+    "column_profile": profiling.COLUMN_PROFILE_SQL,
+    "numeric_column_stats": profiling.NUMERIC_COLUMN_STATS_SQL,
+    "categorical_top_values": profiling.CATEGORICAL_TOP_VALUES_SQL,
+    "audit_completeness": profiling.AUDIT_COMPLETENESS_SQL,
 }
