@@ -7,7 +7,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import customers, performance, profiling
+from ledgerscope.plans import customers, performance, profiling, quality
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -37,6 +37,13 @@ JOBS = {
     "approx_column_profile": profiling.approx_column_profile,
     "approx_revenue_quantiles": profiling.approx_revenue_quantiles,
     "column_roles": profiling.column_roles,
+    "quality_scorecard": quality.quality_scorecard,
+    "quality_issues": quality.quality_issues,
+    "per_column_quality": quality.per_column_quality,
+    "duplicate_rows": quality.duplicate_rows,
+    "casing_consistency": quality.casing_consistency,
+    "negative_value_check": quality.negative_value_check,
+    "timeliness_check": quality.timeliness_check,
 }
 
 REFERENCE_SQL = {
@@ -61,4 +68,8 @@ REFERENCE_SQL = {
     "numeric_column_stats": profiling.NUMERIC_COLUMN_STATS_SQL,
     "categorical_top_values": profiling.CATEGORICAL_TOP_VALUES_SQL,
     "audit_completeness": profiling.AUDIT_COMPLETENESS_SQL,
+    "per_column_quality": quality.PER_COLUMN_QUALITY_SQL,
+    "duplicate_rows": quality.DUPLICATE_ROWS_SQL,
+    "negative_value_check": quality.NEGATIVE_VALUE_CHECK_SQL,
+    "timeliness_check": quality.TIMELINESS_CHECK_SQL,
 }
