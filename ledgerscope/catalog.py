@@ -7,7 +7,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import customers, performance, profiling, quality
+from ledgerscope.plans import anomalies, customers, performance, profiling, quality
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -44,6 +44,15 @@ JOBS = {
     "casing_consistency": quality.casing_consistency,
     "negative_value_check": quality.negative_value_check,
     "timeliness_check": quality.timeliness_check,
+    "zscore_outliers": anomalies.zscore_outliers,
+    "iqr_outliers": anomalies.iqr_outliers,
+    "mad_outliers": anomalies.mad_outliers,
+    "rolling_outlier_vote": anomalies.rolling_outlier_vote,
+    "anomaly_rate": anomalies.anomaly_rate,
+    "early_period_outliers": anomalies.early_period_outliers,
+    "isolation_forest_outliers": anomalies.isolation_forest_outliers,
+    "consensus_anomalies": anomalies.consensus_anomalies,
+    "anomaly_scan_report": anomalies.anomaly_scan_report,
 }
 
 REFERENCE_SQL = {
@@ -72,4 +81,10 @@ REFERENCE_SQL = {
     "duplicate_rows": quality.DUPLICATE_ROWS_SQL,
     "negative_value_check": quality.NEGATIVE_VALUE_CHECK_SQL,
     "timeliness_check": quality.TIMELINESS_CHECK_SQL,
+    "zscore_outliers": anomalies.ZSCORE_OUTLIERS_SQL,
+    "iqr_outliers": anomalies.IQR_OUTLIERS_SQL,
+    "mad_outliers": anomalies.MAD_OUTLIERS_SQL,
+    "rolling_outlier_vote": anomalies.ROLLING_OUTLIER_VOTE_SQL,
+    "anomaly_rate": anomalies.ANOMALY_RATE_SQL,
+    "early_period_outliers": anomalies.EARLY_PERIOD_OUTLIERS_SQL,
 }

@@ -75,19 +75,20 @@ def equal_tiles(position: Column, n: Column, tiles: int) -> Column:
 
 
 def rolling_over_position(df: DataFrame, position: str, value: str, rows_before: int,
-                          block_rows: int = 1 << 20) -> DataFrame:
+                          block_rows: int = 1 << 20, group_by: Sequence[str] = ()) -> DataFrame:
     """Mean, sample std and count of ``value`` over each row and up to ``rows_before`` preceding rows in
-    global ``position`` order (1-based, gap-free), computed in blocks of ``block_rows`` positions.
+    ``position`` order (1-based, gap-free within each ``group_by`` group), in blocks of ``block_rows``.
 
     Each block also receives a copy of the last ``rows_before`` rows of the block before it, so the
     window at a block edge is complete while every block is sorted in its own task.
     """
+    group_by = list(group_by)
     block = F.floor((F.col(position) - 1) / block_rows)
     own = df.withColumn("_block", block).withColumn("_own", F.lit(True))
     tail = (df.where(((F.col(position) - 1) % block_rows) >= block_rows - rows_before)
             .withColumn("_block", block + 1).withColumn("_own", F.lit(False)))
     both = own.unionByName(tail)
-    w = Window.partitionBy("_block").orderBy(position).rowsBetween(-rows_before, 0)
+    w = Window.partitionBy(*group_by, "_block").orderBy(position).rowsBetween(-rows_before, 0)
     return (both.withColumn("roll_mean", F.avg(value).over(w))
             .withColumn("roll_std", F.stddev_samp(value).over(w))
             .withColumn("roll_n", F.count(value).over(w))
