@@ -7,7 +7,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import anomalies, customers, performance, profiling, quality
+from ledgerscope.plans import anomalies, customers, performance, profiling, quality, trends
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -53,6 +53,16 @@ JOBS = {
     "isolation_forest_outliers": anomalies.isolation_forest_outliers,
     "consensus_anomalies": anomalies.consensus_anomalies,
     "anomaly_scan_report": anomalies.anomaly_scan_report,
+    "daily_revenue_filled": trends.daily_revenue_filled,
+    "revenue_trend_series": trends.revenue_trend_series,
+    "resampled_metric_means": trends.resampled_metric_means,
+    "trend_regression": trends.trend_regression,
+    "pearson_matrix": trends.pearson_matrix,
+    "spearman_matrix": trends.spearman_matrix,
+    "correlation_interpretation": trends.correlation_interpretation,
+    "distribution_summary": trends.distribution_summary,
+    "value_histograms": trends.value_histograms,
+    "feature_importance": trends.feature_importance,
 }
 
 REFERENCE_SQL = {
@@ -87,4 +97,11 @@ REFERENCE_SQL = {
     "rolling_outlier_vote": anomalies.ROLLING_OUTLIER_VOTE_SQL,
     "anomaly_rate": anomalies.ANOMALY_RATE_SQL,
     "early_period_outliers": anomalies.EARLY_PERIOD_OUTLIERS_SQL,
+    "daily_revenue_filled": trends.DAILY_REVENUE_FILLED_SQL,
+    "revenue_trend_series": trends.REVENUE_TREND_SERIES_SQL,
+    "resampled_metric_means": trends.RESAMPLED_METRIC_MEANS_SQL,
+    "pearson_matrix": trends.PEARSON_MATRIX_SQL,
+    "spearman_matrix": trends.SPEARMAN_MATRIX_SQL,
+    "distribution_summary": trends.DISTRIBUTION_SUMMARY_SQL,
+    "value_histograms": trends.VALUE_HISTOGRAMS_SQL,
 }

@@ -108,16 +108,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def global_running_sum(df: DataFrame, order_by: Sequence[str | Column], value: str,
                        position_name: str = "position", sum_name: str = "running_sum",
-                       count_name: str | None = None) -> DataFrame:
-    """Add the 1-based position and the running sum of ``value`` (nulls as 0) in ``order_by`` order.
+                       count_name: str | None = None, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add the 1-based position and the running sum of ``value`` (nulls as 0) in ``order_by`` order,
+    restarting for every ``group_by`` group (``order_by`` must start with the group columns).
 
     Rows are range-partitioned by the sort and checkpointed; each task sums its own partition in
     order (Arrow batches), and the per-partition totals become offsets on a table with one row per
-    partition. ``order_by`` must end with a unique key.
+    partition and group. ``order_by`` must make the order total.
     """
     import pandas as pd
     from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+    group_by = list(group_by)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     ordered = df.orderBy(*_cols(order_by)).checkpoint(eager=True)
@@ -128,24 +130,41 @@ def global_running_sum(df: DataFrame, order_by: Sequence[str | Column], value: s
                                                  StructField("_local_pos", LongType())])
 
     def running(batches):
-        total, count = 0.0, 0
+        carry = {}
         for pdf in batches:
-            sums = pdf["_v"].cumsum() + total
-            pos = pd.Series(range(count + 1, count + len(pdf) + 1), index=pdf.index, dtype="int64")
-            if len(pdf):
-                total = float(sums.iloc[-1])
-                count += len(pdf)
-            yield pdf.assign(_local_sum=sums.astype("float64"), _local_pos=pos)
+            if group_by:
+                keys = list(zip(*[pdf[g] for g in group_by])) if len(pdf) else []
+                sums, pos = [], []
+                for k, v in zip(keys, pdf["_v"].tolist()):
+                    tot, cnt = carry.get(k, (0.0, 0))
+                    tot, cnt = tot + v, cnt + 1
+                    carry[k] = (tot, cnt)
+                    sums.append(tot)
+                    pos.append(cnt)
+                yield pdf.assign(_local_sum=pd.Series(sums, index=pdf.index, dtype="float64"),
+                                 _local_pos=pd.Series(pos, index=pdf.index, dtype="int64"))
+            else:
+                tot, cnt = carry.get((), (0.0, 0))
+                sums = pdf["_v"].cumsum() + tot
+                pos = pd.Series(range(cnt + 1, cnt + len(pdf) + 1), index=pdf.index, dtype="int64")
+                if len(pdf):
+                    carry[()] = (float(sums.iloc[-1]), cnt + len(pdf))
+                yield pdf.assign(_local_sum=sums.astype("float64"), _local_pos=pos)
 
     local = ids.mapInPandas(running, out_schema)
-    stats = ids.groupBy("_pid").agg(F.sum("_v").alias("_psum"), F.count(F.lit(1)).alias("_pcnt"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = ids.groupBy("_pid", *group_by).agg(F.sum("_v").alias("_psum"), F.count(F.lit(1)).alias("_pcnt"))
+    before = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = (stats.withColumn("_off_sum", F.coalesce(F.sum("_psum").over(before), F.lit(0.0)))
              .withColumn("_off_cnt", F.coalesce(F.sum("_pcnt").over(before), F.lit(0))))
     if count_name:
-        stats = stats.withColumn(count_name, F.sum("_pcnt").over(Window.partitionBy()))
-    keep = ["_pid", "_off_sum", "_off_cnt"] + ([count_name] if count_name else [])
-    joined = local.join(F.broadcast(stats.select(*keep)), "_pid")
+        stats = stats.withColumn(count_name, F.sum("_pcnt").over(Window.partitionBy(*group_by)))
+    keep = ["_pid", *group_by, "_off_sum", "_off_cnt"] + ([count_name] if count_name else [])
+    small = stats.select(*keep)
+    cond = local["_pid"] == small["_pid"]
+    for g in group_by:
+        cond = cond & local[g].eqNullSafe(small[g])
+    joined = local.join(F.broadcast(small), cond).select(
+        local["*"], small["_off_sum"], small["_off_cnt"], *([small[count_name]] if count_name else []))
     return (joined.withColumn(position_name, F.col("_off_cnt") + F.col("_local_pos"))
             .withColumn(sum_name, F.col("_off_sum") + F.col("_local_sum"))
             .drop("_mid", "_pid", "_v", "_local_sum", "_local_pos", "_off_sum", "_off_cnt"))

@@ -3,6 +3,7 @@ comparison with a tolerance for floating sums."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -57,6 +58,10 @@ def _norm(v):
         v = v.to_pydatetime()
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, dt.date):
+        return v.strftime("%Y-%m-%d") + " 00:00:00.000000"
     return v
 
 
@@ -85,8 +90,6 @@ def same_value(a, b, rel=1e-6, abs_tol=1e-6) -> bool:
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, str):
-        return str(a)[:19] == str(b)[:19]
     return a == b
 
 
