@@ -7,7 +7,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import anomalies, customers, performance, profiling, quality, trends
+from ledgerscope.plans import anomalies, customers, drivers, performance, profiling, quality, trends
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -63,6 +63,12 @@ JOBS = {
     "distribution_summary": trends.distribution_summary,
     "value_histograms": trends.value_histograms,
     "feature_importance": trends.feature_importance,
+    "period_totals": drivers.period_totals,
+    "driver_contributions": drivers.driver_contributions,
+    "change_waterfall": drivers.change_waterfall,
+    "half_over_half_growth": drivers.half_over_half_growth,
+    "correlation_drivers": drivers.correlation_drivers,
+    "measure_variation_profile": drivers.measure_variation_profile,
 }
 
 REFERENCE_SQL = {
@@ -104,4 +110,7 @@ REFERENCE_SQL = {
     "spearman_matrix": trends.SPEARMAN_MATRIX_SQL,
     "distribution_summary": trends.DISTRIBUTION_SUMMARY_SQL,
     "value_histograms": trends.VALUE_HISTOGRAMS_SQL,
+    "period_totals": drivers.PERIOD_TOTALS_SQL,
+    "half_over_half_growth": drivers.HALF_OVER_HALF_GROWTH_SQL,
+    "measure_variation_profile": drivers.MEASURE_VARIATION_PROFILE_SQL,
 }
