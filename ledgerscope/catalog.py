@@ -7,7 +7,8 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import anomalies, customers, drivers, performance, profiling, quality, trends
+from ledgerscope.plans import (anomalies, customers, drivers, health, kpis, performance, profiling, quality,
+                               trends)
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -69,6 +70,13 @@ JOBS = {
     "half_over_half_growth": drivers.half_over_half_growth,
     "correlation_drivers": drivers.correlation_drivers,
     "measure_variation_profile": drivers.measure_variation_profile,
+    "forecast_stability": health.forecast_stability,
+    "health_score": health.health_score,
+    "health_timeline": health.health_timeline,
+    "executive_facts": health.executive_facts,
+    "executive_overview": health.executive_overview,
+    "sales_kpis": kpis.sales_kpis,
+    "compact_amount_labels": kpis.compact_amount_labels,
 }
 
 REFERENCE_SQL = {
@@ -113,4 +121,5 @@ REFERENCE_SQL = {
     "period_totals": drivers.PERIOD_TOTALS_SQL,
     "half_over_half_growth": drivers.HALF_OVER_HALF_GROWTH_SQL,
     "measure_variation_profile": drivers.MEASURE_VARIATION_PROFILE_SQL,
+    "forecast_stability": health.FORECAST_STABILITY_SQL,
 }
