@@ -7,8 +7,8 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import (anomalies, customers, drivers, health, kpis, performance, profiling, quality,
-                               trends)
+from ledgerscope.plans import (anomalies, customers, drivers, forecasting, health, kpis, performance, profiling,
+                               quality, trends)
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -77,6 +77,17 @@ JOBS = {
     "executive_overview": health.executive_overview,
     "sales_kpis": kpis.sales_kpis,
     "compact_amount_labels": kpis.compact_amount_labels,
+    "lag_feature_matrix": forecasting.lag_feature_matrix,
+    "series_frequency": forecasting.series_frequency,
+    "forecastable_columns": forecasting.forecastable_columns,
+    "linear_forecast_validation": forecasting.linear_forecast_validation,
+    "linear_forecast_points": forecasting.linear_forecast_points,
+    "linear_forecast_summary": forecasting.linear_forecast_summary,
+    "holt_forecast": forecasting.holt_forecast,
+    "tree_model_forecasts": forecasting.tree_model_forecasts,
+    "forecast_model_selection": forecasting.forecast_model_selection,
+    "many_series_forecast": forecasting.many_series_forecast,
+    "scenario_projection": forecasting.scenario_projection,
 }
 
 REFERENCE_SQL = {
@@ -122,4 +133,10 @@ REFERENCE_SQL = {
     "half_over_half_growth": drivers.HALF_OVER_HALF_GROWTH_SQL,
     "measure_variation_profile": drivers.MEASURE_VARIATION_PROFILE_SQL,
     "forecast_stability": health.FORECAST_STABILITY_SQL,
+    "lag_feature_matrix": forecasting.LAG_FEATURE_MATRIX_SQL,
+    "series_frequency": forecasting.SERIES_FREQUENCY_SQL,
+    "forecastable_columns": forecasting.FORECASTABLE_COLUMNS_SQL,
+    "linear_forecast_validation": forecasting.LINEAR_FORECAST_VALIDATION_SQL,
+    "linear_forecast_points": forecasting.LINEAR_FORECAST_POINTS_SQL,
+    "scenario_projection": forecasting.SCENARIO_PROJECTION_SQL,
 }
