@@ -7,8 +7,8 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 
 from __future__ import annotations
 
-from ledgerscope.plans import (anomalies, customers, drivers, forecasting, health, kpis, performance, profiling,
-                               quality, trends)
+from ledgerscope.plans import (anomalies, customers, drivers, engagement, forecasting, health, kpis, marketing,
+                               performance, profiling, quality, trends)
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -88,6 +88,14 @@ JOBS = {
     "forecast_model_selection": forecasting.forecast_model_selection,
     "many_series_forecast": forecasting.many_series_forecast,
     "scenario_projection": forecasting.scenario_projection,
+    "chat_intent_tags": engagement.chat_intent_tags,
+    "chat_intent_counts": engagement.chat_intent_counts,
+    "dedupe_chat_submissions": engagement.dedupe_chat_submissions,
+    "user_activity_summary": engagement.user_activity_summary,
+    "dataset_engagement": engagement.dataset_engagement,
+    "marketing_kpis": marketing.marketing_kpis,
+    "channel_roi": marketing.channel_roi,
+    "sequence_trend": marketing.sequence_trend,
 }
 
 REFERENCE_SQL = {
@@ -139,4 +147,9 @@ REFERENCE_SQL = {
     "linear_forecast_validation": forecasting.LINEAR_FORECAST_VALIDATION_SQL,
     "linear_forecast_points": forecasting.LINEAR_FORECAST_POINTS_SQL,
     "scenario_projection": forecasting.SCENARIO_PROJECTION_SQL,
+    "dedupe_chat_submissions": engagement.DEDUPE_CHAT_SUBMISSIONS_SQL,
+    "user_activity_summary": engagement.USER_ACTIVITY_SUMMARY_SQL,
+    "marketing_kpis": marketing.MARKETING_KPIS_SQL,
+    "channel_roi": marketing.CHANNEL_ROI_SQL,
+    "sequence_trend": marketing.SEQUENCE_TREND_SQL,
 }

@@ -26,7 +26,7 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _val(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in DOUBLE_COLUMNS else c
+    return f"CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END" if c in DOUBLE_COLUMNS else c
 
 
 COLUMN_PROFILE_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(

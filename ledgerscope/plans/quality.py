@@ -34,7 +34,7 @@ def per_column_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _nn(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in ("unit_price", "discount", "revenue", "cost", "profit") else c
+    return f"CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END" if c in ("unit_price", "discount", "revenue", "cost", "profit") else c
 
 
 PER_COLUMN_QUALITY_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
