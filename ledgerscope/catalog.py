@@ -8,7 +8,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 from __future__ import annotations
 
 from ledgerscope.plans import (anomalies, customers, drivers, engagement, forecasting, health, kpis, marketing,
-                               performance, profiling, quality, trends)
+                               performance, profiling, quality, trends, uploads)
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -96,6 +96,20 @@ JOBS = {
     "marketing_kpis": marketing.marketing_kpis,
     "channel_roi": marketing.channel_roi,
     "sequence_trend": marketing.sequence_trend,
+    "sniff_upload_delimiter": uploads.sniff_upload_delimiter,
+    "audit_malformed_lines": uploads.audit_malformed_lines,
+    "read_json_uploads": uploads.read_json_uploads,
+    "cleanse_numeric_strings": uploads.cleanse_numeric_strings,
+    "promote_column_types": uploads.promote_column_types,
+    "upload_column_catalog": uploads.upload_column_catalog,
+    "ingest_uploaded_files": uploads.ingest_uploaded_files,
+    "preview_rows": uploads.preview_rows,
+    "upload_quality_summary": uploads.upload_quality_summary,
+    "dataset_catalog_upsert": uploads.dataset_catalog_upsert,
+    "normalize_business_labels": uploads.normalize_business_labels,
+    "classify_dataset_domains": uploads.classify_dataset_domains,
+    "detect_currency": uploads.detect_currency,
+    "upload_profile_report": uploads.upload_profile_report,
 }
 
 REFERENCE_SQL = {
