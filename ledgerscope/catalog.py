@@ -8,7 +8,8 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 from __future__ import annotations
 
 from ledgerscope.plans import (anomalies, customers, drivers, engagement, forecasting, health, kpis, marketing,
-                               performance, profiling, quality, trends, uploads)
+                               performance, profiling, quality, trends, transactions, uploads)
+from ledgerscope.streaming import chat_counts, transaction_upserts, upload_ingest
 
 JOBS = {
     "top_performers": performance.top_performers,
@@ -110,6 +111,11 @@ JOBS = {
     "classify_dataset_domains": uploads.classify_dataset_domains,
     "detect_currency": uploads.detect_currency,
     "upload_profile_report": uploads.upload_profile_report,
+    "merge_transaction_versions": transactions.merge_transaction_versions,
+    "export_dataset_csv": transactions.export_dataset_csv,
+    "stream_chat_intent_counts": chat_counts.stream_chat_intent_counts,
+    "stream_transaction_upserts": transaction_upserts.stream_transaction_upserts,
+    "stream_ingest_uploads": upload_ingest.stream_ingest_uploads,
 }
 
 REFERENCE_SQL = {
