@@ -83,6 +83,7 @@ def rolling_over_position(df: DataFrame, position: str, value: str, rows_before:
     window at a block edge is complete while every block is sorted in its own task.
     """
     group_by = list(group_by)
+    block_rows = max(int(block_rows), int(rows_before), 1)
     block = F.floor((F.col(position) - 1) / block_rows)
     own = df.withColumn("_block", block).withColumn("_own", F.lit(True))
     tail = (df.where(((F.col(position) - 1) % block_rows) >= block_rows - rows_before)
