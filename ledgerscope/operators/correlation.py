@@ -3,7 +3,8 @@
 Pearson r is built from population covariance and variances over the rows where both values are
 present (ANSI-safe: no division when a variance is zero). Spearman ranks are average ranks computed on
 distinct values with a distributed running count, and the correlation of ranks is a weighted Pearson over
-distinct value pairs, so repeated values never multiply work.
+distinct value pairs, so repeated values never multiply work. All pairs come from ONE scan: each row is
+exploded into one (pair, a, b) row per measure pair and grouped once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.ranks import global_running_sum
+from ledgerscope.operators.ranks import global_running_sum, materialize
 
 
 def pearson_aggs(a: str | Column, b: str | Column, prefix: str) -> list[Column]:
@@ -56,12 +57,12 @@ def strength_band(r: Column) -> Column:
 def spearman_matrix(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """(a, b, n, rho) per pair: Pearson correlation of average ranks over the rows where both are present."""
     pairs = measure_pairs(measures)
-    combos = None
-    for i, (a, b) in enumerate(pairs):
-        part = (df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-                .groupBy(F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"))
-                .agg(F.count(F.lit(1)).alias("w")).withColumn("pair", F.lit(i)))
-        combos = part if combos is None else combos.unionByName(part)
+    rows = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"))
+                     for i, (a, b) in enumerate(pairs)])
+    combos = (df.select(F.explode(rows).alias("p")).select("p.*")
+              .where(F.col("va").isNotNull() & F.col("vb").isNotNull())
+              .groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).alias("w")))
+    combos = materialize(combos)
     sides = combos.select("pair", F.explode(F.array(
         F.struct(F.lit("a").alias("side"), F.col("va").alias("value"), F.col("w").alias("w")),
         F.struct(F.lit("b").alias("side"), F.col("vb").alias("value"), F.col("w").alias("w")))).alias("s")).select("pair", "s.*")

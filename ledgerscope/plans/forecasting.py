@@ -304,13 +304,16 @@ def _fit_trees(rows: DataFrame, kind: str, n_trees: int, depth: int):
     from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
     data = VectorAssembler(inputCols=["l1", "l2", "l3", "_x"], outputCol="features").transform(
-        rows.withColumn("_x", F.col("i").cast("double")))
+        rows.withColumn("_x", F.col("i").cast("double"))).select("features", "y").persist()
     if kind == "boosted":
         est = GBTRegressor(labelCol="y", featuresCol="features", maxIter=n_trees, maxDepth=depth, seed=42)
     else:
         est = RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=n_trees, maxDepth=depth, seed=42,
                                     featureSubsetStrategy="all")
-    return est.fit(data)
+    try:
+        return est.fit(data)
+    finally:
+        data.unpersist()
 
 
 def _states(series: DataFrame, upto: str | None) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators.correlation import pearson_aggs, pearson_from
 from ledgerscope.operators.quality import scorecard
-from ledgerscope.operators.ranks import equal_tiles, global_row_number
+from ledgerscope.operators.ranks import equal_tiles, global_row_number, materialize
 from ledgerscope.plans import anomalies, drivers, performance, trends
 from ledgerscope.plans.quality import AS_OF
 from ledgerscope.plans.sql_common import with_current
 from ledgerscope.sources.tables import read_table
-from ledgerscope.sources.transactions import current_transactions
+from ledgerscope.sources.transactions import MEASURES, current_transactions
 
 WEIGHTS = {"quality": 0.30, "growth": 0.20, "profitability": 0.20, "stability": 0.15, "anomaly_control": 0.15}
 
@@ -22,9 +22,9 @@ def clamp(c, lo=0.0, hi=100.0):
     return F.least(F.lit(hi), F.greatest(F.lit(lo), c))
 
 
-def forecast_stability(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How well a straight line explains the mean revenue per timestamp (100·r²; 80 on thin data)."""
-    cur = current_transactions(spark, base_dir, ["trans_ts", "revenue"]).where(F.col("revenue").isNotNull())
+def stability_of(cur: DataFrame) -> DataFrame:
+    """rows, points, r2 and score of the straight-line fit of mean revenue per timestamp."""
+    cur = cur.where(F.col("revenue").isNotNull())
     rows = cur.agg(F.count(F.lit(1)).alias("rows"))
     per_ts = cur.groupBy("trans_ts").agg(F.avg("revenue").alias("mean"))
     idx = global_row_number(per_ts, ["trans_ts"], name="_i")
@@ -36,6 +36,11 @@ def forecast_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("rows", "points", r2.alias("r2"), F.when(thin, 80.0).otherwise(100.0 * r2).alias("score"))
 
 
+def forecast_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a straight line explains the mean revenue per timestamp (100·r²; 80 on thin data)."""
+    return stability_of(current_transactions(spark, base_dir, ["trans_ts", "revenue"]))
+
+
 FORECAST_STABILITY_SQL = with_current("""
 , k AS (SELECT trans_ts, revenue FROM cur WHERE revenue IS NOT NULL),
 p AS (SELECT row_number() OVER (ORDER BY trans_ts) - 1 AS i, avg(revenue) AS m FROM k GROUP BY trans_ts),
@@ -46,23 +51,27 @@ SELECT (SELECT count(*) FROM k) AS rows, points,
 FROM f""")
 
 
-def _profitability(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = current_transactions(spark, base_dir, ["revenue", "profit"])
+def profitability_of(cur: DataFrame) -> DataFrame:
     both = cur.where(F.col("revenue").isNotNull() & F.col("profit").isNotNull())
     s = both.agg(F.sum("revenue").alias("rev"), F.sum("profit").alias("prof"))
     return s.select(F.when(F.coalesce(F.col("rev"), F.lit(0.0)) <= 0, 80.0)
                     .otherwise(clamp(500.0 * F.col("prof") / F.col("rev"))).alias("profitability"))
 
 
-def component_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def health_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows with the columns every health component reads, computed once and checkpointed."""
+    return materialize(current_transactions(spark, base_dir, ["txn_id", "trans_ts", *MEASURES]))
+
+
+def component_scores(spark: SparkSession, base_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """One row with the five component scores of the health score."""
+    cur = cur if cur is not None else health_inputs(spark, base_dir)
     quality = scorecard(read_table(spark, base_dir, "transactions"), AS_OF).select(F.col("overall").alias("quality"))
-    cur = current_transactions(spark, base_dir, ["txn_id", "trans_ts", "revenue"])
     growth = (drivers.growth_by_measure(cur, ("revenue",))
               .select(clamp(50.0 + 5.0 * F.coalesce("growth_pct", F.lit(0.0))).alias("growth")))
-    stability = forecast_stability(spark, base_dir).select(F.col("score").alias("stability"))
-    rate = anomalies.anomaly_rate(spark, base_dir).select(clamp(100.0 - 10.0 * F.col("rate_pct")).alias("anomaly_control"))
-    return quality.crossJoin(growth).crossJoin(_profitability(spark, base_dir)).crossJoin(stability).crossJoin(rate)
+    stability = stability_of(cur).select(F.col("score").alias("stability"))
+    rate = anomalies.rate_of(cur).select(clamp(100.0 - 10.0 * F.col("rate_pct")).alias("anomaly_control"))
+    return quality.crossJoin(growth).crossJoin(profitability_of(cur)).crossJoin(stability).crossJoin(rate)
 
 
 def health_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,12 +87,13 @@ def health_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def health_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Health score of five consecutive chronological slices of the current rows."""
-    cur = current_transactions(spark, base_dir, ["txn_id", "trans_ts", "revenue"])
-    ranked = global_row_number(cur, ["trans_ts", "txn_id"], name="_pos", count_name="_n")
+    cur = health_inputs(spark, base_dir)
+    ranked = global_row_number(cur.select("txn_id", "trans_ts", "revenue"), ["trans_ts", "txn_id"], name="_pos",
+                               count_name="_n")
     sliced = ranked.where(F.col("_n") >= 10).withColumn("slice", equal_tiles(F.col("_pos"), F.col("_n"), 5))
     total = cur.agg(F.avg("revenue").alias("_tm"))
     per = sliced.groupBy("slice").agg(F.avg("revenue").alias("_sm"), F.max("trans_ts").alias("_last"))
-    comps = component_scores(spark, base_dir).select("quality", "profitability")
+    comps = component_scores(spark, base_dir, cur).select("quality", "profitability")
     j = per.crossJoin(total).crossJoin(comps)
     factor = F.when(F.col("_tm") <= 0, 1.0).otherwise(F.col("_sm") / F.col("_tm"))
     growth = clamp(50.0 + 100.0 * (factor - 1))
@@ -93,17 +103,16 @@ def health_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def executive_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of headline facts: totals, profit, growth, concentration, strongest correlation, outliers."""
-    cur = current_transactions(spark, base_dir, ["revenue", "profit"])
+    cur = health_inputs(spark, base_dir)
     tot = cur.agg(F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("_p"), F.count("profit").alias("_pn"))
     tot = tot.select("total_revenue", F.when(F.col("_pn") > 0, F.col("_p")).otherwise(0.15 * F.col("total_revenue"))
                      .alias("total_profit"))
-    cur2 = current_transactions(spark, base_dir, ["txn_id", "trans_ts", "revenue"])
-    growth = drivers.growth_by_measure(cur2, ("revenue",)).select("growth_pct")
+    growth = drivers.growth_by_measure(cur, ("revenue",)).select("growth_pct")
     conc = (performance.concentration_shares(spark, base_dir).where(F.col("dimension") == "category")
             .select(F.col("top_key").alias("top_category"), F.col("top_share_pct").alias("top_category_share_pct")))
     pm = trends.pearson_matrix(spark, base_dir).where(F.col("rank") == 1).select(
         F.concat_ws("~", "a", "b").alias("strongest_pair"), F.col("r").alias("strongest_r"))
-    rate = anomalies.anomaly_rate(spark, base_dir).select(F.col("rate_pct").alias("anomaly_rate_pct"))
+    rate = anomalies.rate_of(cur).select(F.col("rate_pct").alias("anomaly_rate_pct"))
     one = F.lit(1)
     out = tot.withColumn("_k", one)
     for part in (growth, conc, pm, rate):

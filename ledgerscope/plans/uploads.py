@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.labels import business_label
 from ledgerscope.functions.parsing import is_missing, parse_business_number
 from ledgerscope.operators.grouping import top_k_per_group
+from ledgerscope.operators.ranks import materialize
 from ledgerscope.sources import uploads as up
 from ledgerscope.sources.tables import read_table
 from ledgerscope.sources.upserts import upsert
@@ -25,7 +26,7 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 def _pipeline(spark: SparkSession, base_dir: str):
     files, lines = _inputs(spark, base_dir)
-    classified = up.classify_lines(files, lines)
+    classified = materialize(up.classify_lines(files, lines))
     columns = up.header_columns(files, lines, classified)
     return files, lines, classified, columns
 
