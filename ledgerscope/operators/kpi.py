@@ -1,0 +1,65 @@
+"""Template-driven KPIs: each template names an aggregation and keywords; the first keyword that names a
+column (exact name first, then contained in a name, keywords in order) picks the column. All templates of
+a table compile into ONE aggregate over the rows, whatever their number. Medians use a mergeable
+quantile sketch (rank error 1e-4) so that one aggregate never holds all values of a column."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+
+@dataclass(frozen=True)
+class KpiTemplate:
+    catalogue: str
+    name: str
+    keywords: tuple[str, ...]
+    agg: str
+    unit: str = ""
+
+
+def pick_column(columns: Sequence[str], keywords: Sequence[str], numeric: set[str] | None = None) -> str | None:
+    """Column chosen by a template: exact (case-insensitive) name match first, then substring, in
+    keyword order; for sum/mean/median only numeric columns qualify when ``numeric`` is given."""
+    pool = [c for c in columns if numeric is None or c in numeric]
+    lower = {c: c.lower() for c in pool}
+    for k in keywords:
+        for c in pool:
+            if lower[c] == k:
+                return c
+    for k in keywords:
+        for c in pool:
+            if k in lower[c]:
+                return c
+    return None
+
+
+def _agg(agg: str, col: str):
+    c = F.col(col)
+    return {"sum": F.sum(c).cast("double"), "mean": F.avg(c).cast("double"), "median": F.percentile_approx(c, 0.5, 10000).cast("double"),
+            "count": F.count(c).cast("double"), "nunique": F.count_distinct(c).cast("double")}[agg]
+
+
+def evaluate_templates(df: DataFrame, templates: Sequence[KpiTemplate], table_name: str) -> DataFrame:
+    """One row per template that found a column: table_name, catalogue, kpi_name, column_name, agg,
+    unit, value — from a single aggregate over ``df``."""
+    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+    chosen = []
+    for t in templates:
+        col = pick_column(df.columns, t.keywords, numeric if t.agg in ("sum", "mean", "median") else None)
+        if col is not None:
+            chosen.append((t, col))
+    spark = df.sparkSession
+    schema = "table_name string, catalogue string, kpi_name string, column_name string, agg string, unit string, value double"
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    wide = df.agg(*[_agg(t.agg, col).alias(f"_k{i}") for i, (t, col) in enumerate(chosen)])
+    rows = F.array(*[F.struct(F.lit(table_name).alias("table_name"), F.lit(t.catalogue).alias("catalogue"),
+                              F.lit(t.name).alias("kpi_name"), F.lit(col).alias("column_name"), F.lit(t.agg).alias("agg"),
+                              F.lit(t.unit).alias("unit"), F.col(f"_k{i}").alias("value"))
+                     for i, (t, col) in enumerate(chosen)])
+    return wide.select(F.explode(rows).alias("p")).select("p.*")

@@ -47,18 +47,37 @@ def value_or_null(df: DataFrame, name: str) -> Column:
     return F.when(~F.isnan(c), c) if is_float(dt) else c
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: position, rows, missing, missing_pct, distinct, distinct_pct (one scan)."""
+def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, with_lower: bool = False) -> DataFrame:
+    """(column_name, distinct[, distinct_lower]) of non-null values (NaN as null) for many columns.
+
+    Values are unpivoted to (column, value text) and de-duplicated by one grouped aggregate with
+    map-side combine, instead of one distinct aggregate per column (which would copy every row once per
+    column). Columns without values are absent.
+    """
+    columns = list(columns if columns is not None else df.columns)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), value_or_null(df, c).cast("string").alias("value"))
+                      for c in columns])
+    values = (df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.lit(1).alias("_one")))
+    aggs = [F.count(F.lit(1)).alias("distinct")]
+    if with_lower:
+        aggs.append(F.count_distinct(F.lower("value")).alias("distinct_lower"))
+    return values.groupBy("column_name").agg(*aggs)
+
+
+def missing_counts(df: DataFrame) -> DataFrame:
+    """(column_name, position, rows, missing) for every column from one aggregate."""
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(~present(df, c)).alias(f"_m{i}"))
-        aggs.append(F.count_distinct(value_or_null(df, c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(~present(df, c)).alias(f"_m{i}") for i, c in enumerate(cols)])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                              F.col(f"_m{i}").alias("missing"), F.col(f"_d{i}").alias("distinct"))
-                     for i, c in enumerate(cols)])
-    long = wide.select("_rows", F.explode(rows).alias("p")).select("p.*", F.col("_rows").alias("rows"))
+                              F.col(f"_m{i}").alias("missing")) for i, c in enumerate(cols)])
+    return wide.select("_rows", F.explode(rows).alias("p")).select("p.*", F.col("_rows").alias("rows"))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: position, rows, missing, missing_pct, distinct, distinct_pct."""
+    long = (missing_counts(df).join(F.broadcast(distinct_counts(df)), "column_name", "left")
+            .withColumn("distinct", F.coalesce("distinct", F.lit(0)).cast("long")))
     return long.select(
         "column_name", F.col("position").cast("int"), "rows", "missing",
         F.when(F.col("rows") > 0, 100.0 * F.col("missing") / F.col("rows")).alias("missing_pct"),
@@ -134,24 +153,15 @@ def semantic_types(df: DataFrame) -> DataFrame:
 def primary_key_flags(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: distinct_pct and whether it identifies rows (key-like name and >90 % distinct, or all
     rows distinct in a numeric or string column)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_distinct(value_or_null(df, c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        d = F.col(f"_d{i}")
-        pct = F.when(F.col("_rows") > 0, 100.0 * d / F.col("_rows"))
-        keyish = bool(set(name_tokens(f.name)) & set(KEY_TOKENS))
-        numeric_or_string = isinstance(f.dataType, (NumericType, StringType))
-        flag = F.lit(False)
-        if keyish:
-            flag = flag | F.coalesce(pct > 90, F.lit(False))
-        if numeric_or_string:
-            flag = flag | ((d == F.col("_rows")) & (F.col("_rows") > 0))
-        rows.append(F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                             pct.alias("distinct_pct"), flag.alias("is_primary_key")))
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    facts = (missing_counts(df).join(F.broadcast(distinct_counts(df)), "column_name", "left")
+             .withColumn("distinct", F.coalesce("distinct", F.lit(0))))
+    keyish = [f.name for f in df.schema.fields if set(name_tokens(f.name)) & set(KEY_TOKENS)]
+    typed = [f.name for f in df.schema.fields if isinstance(f.dataType, (NumericType, StringType))]
+    pct = F.when(F.col("rows") > 0, 100.0 * F.col("distinct") / F.col("rows"))
+    flag = ((F.col("column_name").isin(keyish) & F.coalesce(pct > 90, F.lit(False)))
+            | (F.col("column_name").isin(typed) & (F.col("distinct") == F.col("rows")) & (F.col("rows") > 0)))
+    return facts.orderBy("position").select(F.lit(table_name).alias("table_name"), "column_name",
+                                            pct.alias("distinct_pct"), flag.alias("is_primary_key"))
 
 
 def top_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
@@ -255,14 +265,16 @@ def column_roles(df: DataFrame) -> DataFrame:
     aggs = []
     for i, f in enumerate(df.schema.fields):
         v = value_or_null(df, f.name)
-        aggs += [F.count(v).alias(f"_n{i}"), F.count_distinct(v).alias(f"_d{i}")]
+        aggs.append(F.count(v).alias(f"_n{i}"))
         if isinstance(f.dataType, NumericType):
             aggs += [F.stddev_samp(v.cast("double")).alias(f"_s{i}"),
                      F.count_if(v.cast("double") % 1 != 0).alias(f"_f{i}")]
     wide = df.agg(*aggs)
+    distinct = distinct_counts(df).collect()
+    dmap = {r["column_name"]: r["distinct"] for r in distinct}
     rows = []
     for i, f in enumerate(df.schema.fields):
-        n, d = F.col(f"_n{i}"), F.col(f"_d{i}")
+        n, d = F.col(f"_n{i}"), F.lit(int(dmap.get(f.name, 0)))
         toks = word_tokens(f.name)
         uniq = F.when(n > 0, d / n)
         numeric = isinstance(f.dataType, NumericType)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from ledgerscope.operators.grouping import top_k
-from ledgerscope.operators.profile import present, value_or_null
+from ledgerscope.operators.profile import distinct_counts, present, value_or_null
 from ledgerscope.operators.ranks import whole_days
 
 # Name words of numeric columns that cannot hold negative values (matched as whole words of the
@@ -53,12 +53,11 @@ def column_facts(df: DataFrame) -> DataFrame:
             aggs += [F.avg(v.cast("double")).alias(f"_mean{i}"), F.stddev_samp(v.cast("double")).alias(f"_std{i}")]
             if checks_validity(f.name, f.dataType):
                 aggs.append(F.count_if(v < 0).alias(f"_neg{i}"))
-        else:
-            aggs += [F.count_distinct(v).alias(f"_dist{i}"),
-                     F.count_distinct(F.lower(v.cast("string"))).alias(f"_low{i}")]
         if kind == "timestamp":
             aggs.append(F.max(v.cast("timestamp_ntz")).alias(f"_new{i}"))
     stats = df.agg(*aggs)
+    others = [f.name for f in fields if kind_of(f.dataType) != "numeric"]
+    distinct = distinct_counts(df, others, with_lower=True) if others else None
     numeric = [(i, f) for i, f in enumerate(fields) if kind_of(f.dataType) == "numeric"]
     if numeric:
         joined = df.crossJoin(F.broadcast(stats.select(*[c for i, _ in numeric for c in (f"_mean{i}", f"_std{i}")])))
@@ -74,14 +73,19 @@ def column_facts(df: DataFrame) -> DataFrame:
         rows.append(F.struct(
             F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(kind).alias("kind"),
             F.col("_rows").alias("rows"), nul.alias("nulls"), (F.col("_rows") - nul).alias("non_null"),
-            (F.col(f"_dist{i}") if kind != "numeric" else F.lit(None).cast("long")).alias("distinct"),
-            (F.col(f"_low{i}") if kind != "numeric" else F.lit(None).cast("long")).alias("distinct_lower"),
+
             (F.col(f"_std{i}") if kind == "numeric" else F.lit(None).cast("double")).alias("std"),
             (F.col(f"_z{i}") if kind == "numeric" else F.lit(None).cast("long")).alias("outliers_z5"),
             F.lit(checks_validity(f.name, f.dataType)).alias("validity_checked"),
             (F.col(f"_neg{i}") if checks_validity(f.name, f.dataType) else F.lit(None).cast("long")).alias("negatives"),
             (F.col(f"_new{i}") if kind == "timestamp" else F.lit(None).cast("timestamp_ntz")).alias("newest")))
-    return stats.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    facts = stats.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    if distinct is None:
+        return facts.withColumn("distinct", F.lit(None).cast("long")).withColumn("distinct_lower", F.lit(None).cast("long"))
+    facts = facts.join(F.broadcast(distinct), "column_name", "left")
+    zero = F.when(F.col("kind") != "numeric", F.lit(0))
+    return (facts.withColumn("distinct", F.coalesce(F.col("distinct"), zero))
+            .withColumn("distinct_lower", F.coalesce(F.col("distinct_lower"), zero)))
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

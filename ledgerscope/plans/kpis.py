@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.formatting import compact_currency, compact_number, percent_label
+from ledgerscope.operators.kpi import KpiTemplate, evaluate_templates
 from ledgerscope.plans.drivers import growth_by_measure
 from ledgerscope.plans.sql_common import with_current
 from ledgerscope.sources.transactions import current_transactions
@@ -52,3 +53,41 @@ def compact_amount_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     v = F.col("revenue")
     return cur.select("txn_id", compact_currency(v, "USD").alias("usd"), compact_currency(v, "INR").alias("inr"),
                       compact_number(v).alias("compact"), percent_label(F.col("discount")).alias("pct"))
+
+
+# This library's KPI catalogues: (catalogue, KPI name, column keywords in preference order, aggregation, unit).
+KPI_CATALOGUES = tuple(KpiTemplate(*t) for t in (
+    ("Sales", "Total Revenue", ("revenue", "sales", "amount"), "sum", "currency"),
+    ("Sales", "Average Order Value", ("revenue", "sales", "amount"), "mean", "currency"),
+    ("Sales", "Median Sale", ("revenue", "sales", "amount"), "median", "currency"),
+    ("Sales", "Orders", ("order_id", "order", "invoice"), "nunique", "count"),
+    ("Sales", "Customers", ("customer_id", "customer", "client"), "nunique", "count"),
+    ("Sales", "Total Profit", ("profit", "margin"), "sum", "currency"),
+    ("Retail", "Units Sold", ("quantity", "units", "qty"), "sum", "count"),
+    ("Retail", "Average Unit Price", ("unit_price", "price"), "mean", "currency"),
+    ("Retail", "Average Discount", ("discount",), "mean", "ratio"),
+    ("Retail", "Products", ("product", "sku", "item"), "nunique", "count"),
+    ("Retail", "Categories", ("category", "department"), "nunique", "count"),
+    ("Finance", "Total Cost", ("cost", "expense", "cogs"), "sum", "currency"),
+    ("Marketing", "Ad Spend", ("spend", "budget", "cost"), "sum", "currency"),
+    ("Marketing", "Impressions", ("impressions", "reach", "views"), "sum", "count"),
+    ("Marketing", "Clicks", ("clicks",), "sum", "count"),
+    ("Marketing", "Conversions", ("conversions", "signups", "leads"), "sum", "count"),
+    ("Marketing", "Attributed Revenue", ("attributed_revenue", "revenue"), "sum", "currency"),
+    ("Marketing", "Campaigns", ("campaign_id", "campaign"), "nunique", "count"),
+    ("Marketing", "Channels", ("channel", "source", "medium"), "nunique", "count"),
+    ("Revenue Growth", "Revenue Run Rate", ("revenue", "sales"), "sum", "currency"),
+    ("Customer Intelligence", "Active Customers", ("customer_id", "customer"), "nunique", "count"),
+    ("Operational Efficiency", "Records", ("txn_id", "id", "day"), "count", "count"),
+))
+
+
+def kpi_catalogue_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every catalogue KPI that finds a column in transactions (current rows) or campaign_daily
+    (re-sent rows once), each table evaluated in one aggregate."""
+    from ledgerscope.plans.marketing import campaigns
+
+    cur = current_transactions(spark, base_dir)
+    tx = evaluate_templates(cur, KPI_CATALOGUES, "transactions")
+    cd = evaluate_templates(campaigns(spark, base_dir), KPI_CATALOGUES, "campaign_daily")
+    return tx.unionByName(cd)
