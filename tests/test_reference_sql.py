@@ -3,12 +3,14 @@ on the small scale and on the copy of the tables with nulls, repeated rows and r
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_for
 from ledgerscope.catalog import JOBS, REFERENCE_SQL
 
-FOLDERS = ("sf0.001", "odd")
+FOLDERS = tuple(os.environ.get("REFERENCE_FOLDERS", "sf0.001,odd").split(","))
 _duck = {}
 
 
