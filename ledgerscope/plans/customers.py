@@ -199,3 +199,15 @@ SEGMENT_BY_ACCOUNT_PROFILE_SQL = with_current(_RFM_CTE + """
 SELECT coalesce(lower(trim(a.segment)), 'unknown') AS account_segment, coalesce(lower(trim(a.region)), 'unknown') AS region,
        lab.segment, count(*) AS customers, sum(lab.spend) AS spend
 FROM lab LEFT JOIN accounts a ON a.customer_id = lab.customer_id GROUP BY 1, 2, 3""")
+
+
+CUSTOMER_VALUE_HISTOGRAMS_SQL = with_current(_RFM_CTE + """
+, l AS (SELECT 'spend' AS measure, spend AS v FROM lab UNION ALL SELECT 'clv', clv FROM lab),
+st AS (SELECT measure, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+              CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM l GROUP BY 1),
+c AS (SELECT measure, CAST(least(floor((v - lo) / ((hi - lo) / 8)), 7) AS INTEGER) AS bin, count(*) AS cnt
+      FROM l JOIN st USING (measure) GROUP BY 1, 2),
+sp AS (SELECT measure, lo, hi, CAST(unnest(range(0, 8)) AS INTEGER) AS bin FROM st)
+SELECT sp.measure, sp.bin, lo + bin * ((hi - lo) / 8) AS lower, lo + (bin + 1) * ((hi - lo) / 8) AS upper,
+       coalesce(cnt, 0) AS customers
+FROM sp LEFT JOIN c USING (measure, bin)""")

@@ -195,3 +195,55 @@ MEASURE_VARIATION_PROFILE_SQL = with_current("""
 SELECT measure, avg(v) AS mean, coalesce(stddev_samp(v), 0.0) AS std,
        CASE WHEN avg(v) <> 0 THEN 100.0 * coalesce(stddev_samp(v), 0.0) / avg(v) ELSE 0.0 END AS cv_pct
 FROM l GROUP BY 1""")
+
+
+CORRELATION_DRIVERS_SQL = with_current("""
+, r AS (""" + " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, CASE WHEN count(*) FILTER (WHERE {m} IS NOT NULL AND revenue IS NOT NULL) >= 2 "
+    f"AND var_pop(CASE WHEN revenue IS NOT NULL THEN {m} END) > 0 AND var_pop(CASE WHEN {m} IS NOT NULL THEN revenue END) > 0 "
+    f"THEN corr({m}, revenue) END AS r FROM cur" for m in DRIVER_MEASURES) + """),
+k AS (SELECT * FROM r WHERE r IS NOT NULL)
+SELECT measure, r, 100.0 * abs(r) / (SELECT sum(abs(r)) FROM k) AS share_pct, least(0.95, abs(r) + 0.15) AS confidence,
+       CASE WHEN r > 0 THEN 'up' ELSE 'down' END AS direction,
+       CAST(row_number() OVER (ORDER BY abs(r) DESC, measure) AS INTEGER) AS rank
+FROM k""")
+
+_DRIVERS_CTE = """
+, k AS (SELECT txn_id, trans_ts, revenue, category, region, product, customer_id, discount, quantity,
+               row_number() OVER (ORDER BY trans_ts, txn_id) AS pos, count(*) OVER () AS n
+        FROM cur WHERE revenue IS NOT NULL),
+h AS (SELECT *, CASE WHEN pos <= floor(n / 2) THEN 1 ELSE 2 END AS half FROM k),
+t AS (SELECT count(*) AS n, coalesce(sum(revenue) FILTER (WHERE half = 1), 0.0) AS prior_total,
+             coalesce(sum(revenue) FILTER (WHERE half = 2), 0.0) AS current_total FROM h),
+v AS (SELECT current_total - prior_total AS change FROM t WHERE n >= 8 AND prior_total <> 0 AND current_total - prior_total <> 0),
+dl AS (SELECT 'category' AS dimension, lower(trim(category)) AS key, half, revenue FROM h
+       UNION ALL SELECT 'region', lower(trim(region)), half, revenue FROM h
+       UNION ALL SELECT 'product', lower(trim(product)), half, revenue FROM h
+       UNION ALL SELECT 'segment', lower(trim(a.segment)), half, revenue FROM h JOIN accounts a ON a.customer_id = h.customer_id),
+g AS (SELECT dimension, key, coalesce(sum(revenue) FILTER (WHERE half = 1), 0.0) AS pr,
+             coalesce(sum(revenue) FILTER (WHERE half = 2), 0.0) AS cr FROM dl WHERE key IS NOT NULL GROUP BY 1, 2),
+dd AS (SELECT dimension, key, abs(cr - pr) AS abs_change, CASE WHEN pr <= 0 THEN 100.0 ELSE 100.0 * (cr - pr) / pr END AS pct_change,
+              100.0 * abs(cr - pr) / abs(change) AS contribution_pct
+       FROM g, v WHERE sign(cr - pr) = sign(change)),
+sd AS (SELECT avg(discount) FILTER (WHERE half = 1) AS d1, avg(discount) FILTER (WHERE half = 2) AS d2,
+              sum(quantity) FILTER (WHERE half = 1) AS q1, sum(quantity) FILTER (WHERE half = 2) AS q2 FROM h),
+disc AS (SELECT 'discount' AS dimension, 'increased discounting' AS key, d2 - d1 AS abs_change, 100.0 * (d2 - d1) AS pct_change,
+                least(30.0, 200.0 * (d2 - d1)) AS contribution_pct FROM sd, v WHERE d2 - d1 > 0.01),
+qty AS (SELECT 'quantity' AS dimension, 'order volume' AS key, CAST(abs(coalesce(q2, 0) - q1) AS DOUBLE) AS abs_change,
+               100.0 * (coalesce(q2, 0) - q1) / q1 AS pct_change, abs(100.0 * (coalesce(q2, 0) - q1) / q1) AS contribution_pct
+        FROM sd, v WHERE q1 > 0 AND sign(100.0 * (coalesce(q2, 0) - q1) / q1) = sign(change)),
+al AS (SELECT * FROM dd UNION ALL SELECT * FROM disc UNION ALL SELECT * FROM qty),
+rk AS (SELECT *, CAST(row_number() OVER (ORDER BY abs_change DESC, dimension, key) AS INTEGER) AS rank FROM al)"""
+
+DRIVER_CONTRIBUTIONS_SQL = with_current(_DRIVERS_CTE + """
+SELECT dimension, key, abs_change, pct_change, contribution_pct, rank,
+       least(0.95, contribution_pct / 100.0 + 0.35) AS confidence FROM rk""")
+
+CHANGE_WATERFALL_SQL = with_current(_DRIVERS_CTE + """
+, top AS (SELECT * FROM rk WHERE rank <= 3)
+SELECT 0 AS step, 'prior period total' AS name, prior_total AS value FROM t
+UNION ALL
+SELECT rank, dimension || ': ' || key, CASE WHEN (SELECT current_total - prior_total FROM t) > 0 THEN abs_change ELSE -abs_change END
+FROM top
+UNION ALL
+SELECT CAST((SELECT count(*) FROM top) + 1 AS INTEGER), 'current period total', current_total FROM t""")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.intents import intent_of
+from ledgerscope.functions.intents import DEFAULT_INTENT, GREETING_PREFIXES, INTENT_RULES, intent_of
 from ledgerscope.sources.tables import read_table
 
 
@@ -96,3 +96,29 @@ def dataset_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("dataset_id", "file_format", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
                     F.coalesce("questions", F.lit(0)).cast("long").alias("questions"),
                     F.coalesce("askers", F.lit(0)).cast("long").alias("askers"), "top_intent", "last_question")
+
+
+def _intent_case_sql(col: str) -> str:
+    q = f"lower(trim({col}))"
+    parts = ["CASE WHEN " + " OR ".join(f"starts_with({q}, '{p}')" for p in GREETING_PREFIXES) + " THEN 'Greeting'"]
+    for name, words in INTENT_RULES:
+        parts.append(" WHEN " + " OR ".join(f"contains({q}, '{w}')" for w in words) + f" THEN '{name}'")
+    return "".join(parts) + f" ELSE '{DEFAULT_INTENT}' END"
+
+
+CHAT_INTENT_TAGS_SQL = f"SELECT log_id, {_intent_case_sql('message')} AS intent FROM chat_logs"
+
+CHAT_INTENT_COUNTS_SQL = f"""
+SELECT CAST(created_at AS DATE) AS day, {_intent_case_sql('message')} AS intent, count(*) AS questions,
+       count(DISTINCT user_id) AS users, count(DISTINCT dataset_id) AS datasets
+FROM chat_logs GROUP BY 1, 2"""
+
+DATASET_ENGAGEMENT_SQL = f"""
+WITH c AS (SELECT dataset_id, user_id, created_at, {_intent_case_sql('message')} AS intent FROM chat_logs WHERE dataset_id IS NOT NULL),
+q AS (SELECT dataset_id, count(*) AS questions, count(DISTINCT user_id) AS askers, max(created_at) AS last_question FROM c GROUP BY 1),
+ti AS (SELECT dataset_id, intent FROM (SELECT dataset_id, intent, count(*) AS n FROM c GROUP BY 1, 2)
+       QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, intent) = 1),
+l AS (SELECT dataset_id, count(*) AS lines FROM upload_lines GROUP BY 1)
+SELECT f.dataset_id, f.file_format, coalesce(lines, 0) AS lines, coalesce(questions, 0) AS questions,
+       coalesce(askers, 0) AS askers, ti.intent AS top_intent, last_question
+FROM upload_files f LEFT JOIN l USING (dataset_id) LEFT JOIN q USING (dataset_id) LEFT JOIN ti USING (dataset_id)"""

@@ -470,3 +470,22 @@ l AS (SELECT arg_max(v, month) AS base, max(month) AS last FROM m),
 s AS (SELECT * FROM (VALUES ('base', 1.02), ('optimistic', 1.05), ('conservative', 0.97)) t(scenario, rate)),
 st AS (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS step)
 SELECT scenario, step, CAST(last + to_months(step) AS DATE) AS month, base * pow(rate, step) AS value FROM l, s, st""")
+
+
+LINEAR_FORECAST_SUMMARY_SQL = with_current(_LINEAR_SERIES + """
+, f0 AS (SELECT series, max(n) AS n, regr_slope(y, i) AS b0, avg(y) AS my, avg(i) AS mi, var_pop(i) AS vi, arg_max(y, i) AS last_actual
+         FROM e GROUP BY 1),
+fit AS (SELECT series, n, last_actual, CASE WHEN vi > 0 THEN b0 ELSE 0 END AS slope,
+               my - CASE WHEN vi > 0 THEN b0 ELSE 0 END * mi AS intercept FROM f0),
+pt AS (SELECT series, last_actual, round(intercept + slope * (n + 30), 2) AS last_forecast FROM fit),
+sp AS (SELECT *, greatest(2, floor(0.2 * n)) AS val FROM e),
+tr AS (SELECT series, regr_slope(y, i) AS b0, avg(y) AS my, avg(i) AS mi, var_pop(i) AS vi FROM sp WHERE i < n - val GROUP BY 1),
+vf AS (SELECT series, CASE WHEN vi > 0 THEN b0 ELSE 0 END AS slope, my - CASE WHEN vi > 0 THEN b0 ELSE 0 END * mi AS intercept FROM tr),
+vv AS (SELECT sp.series, y, intercept + slope * i AS pred FROM sp JOIN vf USING (series) WHERE i >= n - val),
+r2 AS (SELECT series, CASE WHEN var_pop(y) * count(*) > 0 THEN 1 - sum((y - pred) * (y - pred)) / (var_pop(y) * count(*)) END AS r2
+       FROM vv GROUP BY 1)
+SELECT series AS region, last_actual, last_forecast,
+       CASE WHEN last_forecast > last_actual THEN 'rising' WHEN last_forecast < last_actual THEN 'falling' ELSE 'stable' END AS direction,
+       CASE WHEN last_actual <> 0 THEN 100.0 * (last_forecast - last_actual) / abs(last_actual) ELSE 0.0 END AS pct_change,
+       CASE WHEN r2 IS NULL THEN 50.0 ELSE least(95.0, greatest(50.0, 100.0 * r2)) END AS confidence
+FROM pt JOIN r2 USING (series)""")

@@ -91,3 +91,22 @@ def kpi_catalogue_values(spark: SparkSession, base_dir: str) -> DataFrame:
     tx = evaluate_templates(cur, KPI_CATALOGUES, "transactions")
     cd = evaluate_templates(campaigns(spark, base_dir), KPI_CATALOGUES, "campaign_daily")
     return tx.unionByName(cd)
+
+
+SALES_KPIS_SQL = with_current("""
+, l AS (""" + " UNION ALL ".join(
+    f"SELECT '{m}' AS m, trans_ts, txn_id, CAST({m} AS DOUBLE) AS v FROM cur WHERE {m} IS NOT NULL" for m in KPI_MEASURES) + """),
+kk AS (SELECT m, v, row_number() OVER (PARTITION BY m ORDER BY trans_ts, txn_id) AS pos, count(*) OVER (PARTITION BY m) AS n FROM l),
+tr AS (SELECT m, CASE WHEN max(n) >= 10 AND avg(v) FILTER (WHERE pos <= floor(n / 2)) <> 0 THEN
+              100.0 * (avg(v) FILTER (WHERE pos > floor(n / 2)) - avg(v) FILTER (WHERE pos <= floor(n / 2)))
+              / abs(avg(v) FILTER (WHERE pos <= floor(n / 2))) END AS tv FROM kk GROUP BY 1),
+vals AS (""" + " UNION ALL ".join(
+    [f"SELECT 'Total {m}' AS kpi_name, '{m}' AS column_name, 'sum' AS agg, CAST(sum({m}) AS DOUBLE) AS value FROM cur"
+     for m in KPI_MEASURES]
+    + [f"SELECT 'Avg {m}', '{m}', 'mean', avg({m}) FROM cur" for m in KPI_MEASURES]
+    + [f"SELECT 'Unique {c}', '{c}', 'nunique', CAST(count(DISTINCT {c}) AS DOUBLE) FROM cur" for c in KPI_UNIQUE]
+    + ["SELECT 'Records', NULL, 'count', CAST(count(*) AS DOUBLE) FROM cur"]) + """)
+SELECT kpi_name, column_name, agg, value,
+       CASE WHEN agg IN ('sum', 'mean') THEN CASE WHEN tv > 2 THEN 'up' WHEN tv < -2 THEN 'down' WHEN tv IS NOT NULL THEN 'flat' END END AS trend,
+       CASE WHEN agg IN ('sum', 'mean') THEN tv END AS trend_value
+FROM vals LEFT JOIN tr ON tr.m = vals.column_name""")

@@ -141,3 +141,66 @@ SELECT table_name, column_name, newest,
             WHEN floor(date_diff('microsecond', newest, TIMESTAMP '2025-06-30 00:00:00') / 86400000000.0) > 90 THEN 75.0
             ELSE 100.0 END AS score
 FROM m WHERE newest IS NOT NULL"""
+
+
+# String columns of the tables whose casing is checked.
+STRING_COLUMNS = {
+    "transactions": ("customer_id", "region", "country", "category", "product", "channel", "payment_method",
+                     "status", "notes"),
+    "accounts": ("customer_id", "account_name", "segment", "region", "country", "email"),
+    "campaign_daily": ("campaign_name", "channel"),
+}
+
+CASING_CONSISTENCY_SQL = """
+WITH l AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {t}"
+    for t, cols in STRING_COLUMNS.items() for c in cols) + """),
+raw AS (SELECT table_name, column_name, value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY ALL),
+sc AS (SELECT table_name, column_name, 100.0 * least(1.0, count(DISTINCT lower(value)) / count(*)) AS casing_score
+       FROM raw GROUP BY ALL),
+g AS (SELECT table_name, column_name, lower(trim(value)) AS normal_value, count(*) AS variants,
+             CAST(sum(n) AS BIGINT) AS rows FROM raw GROUP BY ALL HAVING count(*) >= 2)
+SELECT table_name, column_name, normal_value, variants, rows, casing_score FROM g JOIN sc USING (table_name, column_name)"""
+
+_NUMERIC_TX = ("txn_id", "order_id", "quantity", "unit_price", "discount", "revenue", "cost", "profit")
+_VALIDITY_TX = ("quantity", "unit_price", "cost")
+_TS_TX = ("trans_ts", "ingested_at")
+
+
+def _consistency_sql(c: str) -> str:
+    v = _nn(c)
+    if c in _NUMERIC_TX:
+        return (f"CASE WHEN count({v}) = 0 THEN 100.0 WHEN coalesce(stddev_samp({v}), 0) = 0 THEN 100.0 "
+                f"ELSE 100.0 * (1 - count(*) FILTER (WHERE abs({v} - (SELECT avg({v}) FROM transactions)) / "
+                f"(SELECT stddev_samp({v}) FROM transactions) > 5) / count({v})) END")
+    return (f"CASE WHEN count({v}) = 0 THEN 100.0 ELSE 100.0 * least(1.0, count(DISTINCT lower(CAST({v} AS VARCHAR))) "
+            f"/ count(DISTINCT {v})) END")
+
+
+def _validity_sql(c: str) -> str:
+    v = _nn(c)
+    if c in _VALIDITY_TX:
+        return f"CASE WHEN count({v}) > 0 THEN 100.0 * (1 - count(*) FILTER (WHERE {v} < 0) / count({v})) ELSE 100.0 END"
+    return "100.0"
+
+
+QUALITY_SCORECARD_SQL = """
+WITH p AS (SELECT """ + ",\n".join(
+    f"(count(*) - count({_nn(c)})) / count(*) AS ns_{c}, {_consistency_sql(c)} AS cs_{c}, {_validity_sql(c)} AS vs_{c}"
+    for c in ALL_COLUMNS) + """ FROM transactions),
+d AS (SELECT count(*) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM transactions)) AS dn FROM transactions),
+t AS (SELECT max(floor(date_diff('microsecond', m, TIMESTAMP '2025-06-30 00:00:00') / 86400000000.0)) AS age
+      FROM (""" + " UNION ALL ".join(f"SELECT max({c}) AS m FROM transactions" for c in _TS_TX) + """)),
+s AS (SELECT 100.0 * (1 - (""" + " + ".join(f"ns_{c}" for c in ALL_COLUMNS) + f""") / {len(ALL_COLUMNS)}) AS completeness,
+             CASE WHEN n > 0 THEN 100.0 * (1 - (n - dn) / n) ELSE 100.0 END AS uniqueness,
+             (""" + " + ".join(f"cs_{c}" for c in ALL_COLUMNS) + f""") / {len(ALL_COLUMNS)} AS consistency,
+             (""" + " + ".join(f"vs_{c}" for c in ALL_COLUMNS) + f""") / {len(ALL_COLUMNS)} AS validity,
+             CASE WHEN age > 365 THEN 50.0 WHEN age > 90 THEN 75.0 ELSE 100.0 END AS timeliness
+      FROM p, d, t)
+SELECT *, 0.30 * completeness + 0.20 * uniqueness + 0.20 * consistency + 0.20 * validity + 0.10 * timeliness AS overall,
+       CASE WHEN 0.30 * completeness + 0.20 * uniqueness + 0.20 * consistency + 0.20 * validity + 0.10 * timeliness >= 90 THEN 'A'
+            WHEN 0.30 * completeness + 0.20 * uniqueness + 0.20 * consistency + 0.20 * validity + 0.10 * timeliness >= 80 THEN 'B'
+            WHEN 0.30 * completeness + 0.20 * uniqueness + 0.20 * consistency + 0.20 * validity + 0.10 * timeliness >= 70 THEN 'C'
+            WHEN 0.30 * completeness + 0.20 * uniqueness + 0.20 * consistency + 0.20 * validity + 0.10 * timeliness >= 60 THEN 'D'
+            ELSE 'F' END AS grade
+FROM s"""

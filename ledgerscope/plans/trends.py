@@ -262,3 +262,21 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     total = sum(imp) or 1.0
     ordered = sorted(((f, v / total) for f, v in zip(features, imp)), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ordered)], schema)
+
+
+CORRELATION_INTERPRETATION_SQL = with_current("""
+, p AS (""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+    f"AND var_pop(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 AND var_pop(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0 "
+    f"THEN corr({a}, {b}) END AS r FROM cur"
+    for a, b in co.measure_pairs(MEASURES)) + """),
+k AS (SELECT *, ((a LIKE '%sales%' OR a LIKE '%revenue%') AND (b LIKE '%profit%' OR b LIKE '%margin%'))
+              OR ((b LIKE '%sales%' OR b LIKE '%revenue%') AND (a LIKE '%profit%' OR a LIKE '%margin%')) AS sp
+      FROM p WHERE r IS NOT NULL)
+SELECT a, b, r,
+       CASE WHEN sp AND r > 0.4 THEN 'sales_profit_coupled' WHEN sp THEN 'sales_profit_diluted'
+            WHEN a LIKE '%discount%' AND (b LIKE '%profit%' OR b LIKE '%margin%') AND r < -0.2 THEN 'discount_erodes_profit'
+            WHEN r > 0.4 THEN 'aligned' WHEN r < -0.4 THEN 'trade_off' ELSE 'independent' END AS label,
+       CASE WHEN r > 0 THEN 'positive' ELSE 'negative' END AS sign
+FROM k""")
