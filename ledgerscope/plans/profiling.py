@@ -118,3 +118,31 @@ def column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analytic role of every column (id, metric, dimension, date, target, text) and whether it is
     picked as an analytic measure or a business dimension."""
     return pf.column_roles(_stored(spark, base_dir))
+
+
+# Columns of the tables whose keys are detected, with whether they are numeric or text.
+KEY_CANDIDATES = {
+    "transactions": (("txn_id", True), ("order_id", True), ("customer_id", True), ("trans_ts", False),
+                     ("ingested_at", False), ("region", True), ("country", True), ("category", True),
+                     ("product", True), ("channel", True), ("quantity", True), ("unit_price", True),
+                     ("discount", True), ("revenue", True), ("cost", True), ("profit", True),
+                     ("payment_method", True), ("status", True), ("notes", True)),
+    "accounts": (("customer_id", True), ("account_name", True), ("segment", True), ("region", True),
+                 ("country", True), ("signup_date", False), ("email", True), ("is_active", False)),
+    "campaign_daily": (("campaign_id", True), ("campaign_name", True), ("channel", True), ("day", False),
+                       ("spend", True), ("impressions", True), ("clicks", True), ("conversions", True),
+                       ("attributed_revenue", True)),
+}
+
+
+def _key_sql(t: str, c: str, typed: bool) -> str:
+    v = f"CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END" if c in (
+        "unit_price", "discount", "revenue", "cost", "profit", "spend", "attributed_revenue") else c
+    keyish = bool(set(pf.name_tokens(c)) & set(pf.KEY_TOKENS))
+    pct = f"100.0 * count(DISTINCT {v}) / count(*)"
+    flag = " OR ".join(([f"coalesce({pct} > 90, false)"] if keyish else [])
+                       + ([f"(count(DISTINCT {v}) = count(*) AND count(*) > 0)"] if typed else [])) or "false"
+    return f"SELECT '{t}' AS table_name, '{c}' AS column_name, {pct} AS distinct_pct, ({flag}) AS is_primary_key FROM {t}"
+
+
+DETECT_PRIMARY_KEYS_SQL = " UNION ALL ".join(_key_sql(t, c, typed) for t, cols in KEY_CANDIDATES.items() for c, typed in cols)

@@ -12,6 +12,7 @@ from ledgerscope.session import ensure_checkpoint_dir
 from ledgerscope.sources.tables import read_table
 from ledgerscope.sources.transactions import latest_versions, nan_to_null
 from ledgerscope.sources.upserts import upsert
+from ledgerscope.plans.sql_common import with_current
 
 
 def merge_transaction_load(load: DataFrame, table_dir: str) -> DataFrame:
@@ -56,3 +57,8 @@ def export_dataset_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     export_csv(cur, out_dir)
     back = read_exported_csv(spark, out_dir)
     return back.select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
+
+
+MERGE_TRANSACTION_VERSIONS_SQL = with_current("""
+SELECT txn_id, order_id, customer_id, trans_ts, ingested_at, region, country, category, product, channel, quantity,
+       unit_price, discount, revenue, cost, profit, payment_method, status, notes FROM cur""")

@@ -46,10 +46,7 @@ def latest_versions(tx: DataFrame, columns: Sequence[str] | None = None) -> Data
               .withColumn("_version", F.row_number().over(w))
               .where(F.col("_version") == 1)
               .drop("_version"))
-    out = nan_to_null(latest)
-    if columns:
-        out = out.select(*cols)
-    return out
+    return nan_to_null(latest).select(*cols)
 
 
 def current_transactions(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:

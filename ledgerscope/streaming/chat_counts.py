@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.intents import intent_of
+from ledgerscope.plans.engagement import CHAT_INTENT_COUNTS_SQL
 from ledgerscope.sources.tables import read_table, table_path
 from ledgerscope.streaming.common import parquet_stream, run_available, state_folder
 
@@ -45,3 +46,7 @@ def stream_chat_intent_counts(spark: SparkSession, base_dir: str, state_dir: str
     read_table(spark, base_dir, "chat_logs")
     state = state_folder(spark, "chat-intent-counts", state_dir)
     return count_chat_intents_stream(spark, table_path(base_dir, "chat_logs"), state)
+
+
+# The final counts equal the batch counts.
+STREAM_CHAT_INTENT_COUNTS_SQL = CHAT_INTENT_COUNTS_SQL

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscope.plans.sql_common import with_current
 from ledgerscope.plans.transactions import merge_transaction_load
 from ledgerscope.sources.tables import table_path
 from ledgerscope.streaming.common import parquet_stream, run_available, state_folder
@@ -35,3 +36,8 @@ def stream_transaction_upserts(spark: SparkSession, base_dir: str, state_dir: st
     """Stream the transactions of a data folder into the current table and return it."""
     state = state_folder(spark, "transaction-upserts", state_dir)
     return upsert_transactions_stream(spark, table_path(base_dir, "transactions"), state)
+
+
+# The final table equals the batch current table restricted to these columns.
+STREAM_TRANSACTION_UPSERTS_SQL = with_current("""
+SELECT txn_id, ingested_at, status, quantity, revenue, cost, profit FROM cur""")
