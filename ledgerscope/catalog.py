@@ -22,6 +22,7 @@ JOBS = {
     "pareto_top8": performance.pareto_top8,
     "product_pareto_top10": performance.product_pareto_top10,
     "dominant_categories": performance.dominant_categories,
+    "custom_chart_query": performance.custom_chart_query,
     "rfm_scores": customers.rfm_scores,
     "customer_labels": customers.customer_labels,
     "customer_segments": customers.customer_segments,
@@ -189,4 +190,5 @@ REFERENCE_SQL = {
     "stream_transaction_upserts": transaction_upserts.STREAM_TRANSACTION_UPSERTS_SQL,
     "stream_chat_intent_counts": chat_counts.STREAM_CHAT_INTENT_COUNTS_SQL,
     "detect_primary_keys": profiling.DETECT_PRIMARY_KEYS_SQL,
+    "custom_chart_query": performance.CUSTOM_CHART_QUERY_SQL,
 }

@@ -254,3 +254,67 @@ t AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY column_name ORDER
 SELECT t.column_name, t.value AS top_value, t.cnt AS top_count, 100.0 * t.cnt / p.non_null AS share_pct,
        p.distinct_values
 FROM t JOIN p USING (column_name), n WHERE p.distinct_values <= greatest(50.0, n.rows / 2.0)""")
+
+
+ID_COLUMNS = ("txn_id", "order_id")
+DATE_COLUMNS = ("trans_ts", "ingested_at")
+NUMERIC_COLUMNS = ("quantity", "unit_price", "discount", "revenue", "cost", "profit", "txn_id", "order_id")
+ID_LIKE_TEXT = ("customer_id",)
+CHART_REQUESTS = (("trans_ts", "revenue"), ("category", "revenue"), ("channel", "customer_id"), ("region", "status"),
+                  ("txn_id", "revenue"))
+
+
+def chart_series(cur: DataFrame, x: str, y: str) -> DataFrame:
+    """Aggregated series of one chart request over current rows: (x_col, y_col, label, value).
+
+    y numeric → sum; y id-like text → distinct non-null count; other y → row count. A date x is labelled
+    by month when more than 30 distinct days exist, else by day, all labels ascending; a categorical x
+    (trimmed, lower-cased, nulls left out) keeps its 15 largest labels. Id columns as x give no rows.
+    """
+    schema = "x_col string, y_col string, label string, value double"
+    if x in ID_COLUMNS:
+        return cur.sparkSession.createDataFrame([], schema)
+    if y in NUMERIC_COLUMNS:
+        value = F.sum(F.col(y)).cast("double")
+    elif y in ID_LIKE_TEXT:
+        value = F.count_distinct(F.col(y)).cast("double")
+    else:
+        value = F.count(F.lit(1)).cast("double")
+    if x in DATE_COLUMNS:
+        days = cur.agg(F.count_distinct(F.to_date(x)).alias("_days"))
+        label = F.when(F.col("_days") > 30, F.date_format(x, "yyyy-MM")).otherwise(F.date_format(x, "yyyy-MM-dd"))
+        rows = cur.crossJoin(F.broadcast(days)).where(F.col(x).isNotNull()).withColumn("label", label)
+        g = rows.groupBy("label").agg(value.alias("value"))
+    else:
+        rows = cur.withColumn("label", norm_key(x)).where(F.col("label").isNotNull())
+        g = rows.groupBy("label").agg(value.alias("value"))
+        g = top_k(g, [F.desc_nulls_last("value"), F.asc("label")], 15).drop("rank")
+    return g.select(F.lit(x).alias("x_col"), F.lit(y).alias("y_col"), "label", "value")
+
+
+def custom_chart_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer user-built chart requests (x axis, y measure) with their aggregated series."""
+    cols = sorted({c for r in CHART_REQUESTS for c in r})
+    cur = current_transactions(spark, base_dir, cols)
+    out = None
+    for x, y in CHART_REQUESTS:
+        part = chart_series(cur, x, y)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+CUSTOM_CHART_QUERY_SQL = with_current("""
+, d AS (SELECT count(DISTINCT CAST(trans_ts AS DATE)) AS days FROM cur)
+SELECT 'trans_ts' AS x_col, 'revenue' AS y_col,
+       CASE WHEN (SELECT days FROM d) > 30 THEN strftime(trans_ts, '%Y-%m') ELSE strftime(trans_ts, '%Y-%m-%d') END AS label,
+       CAST(sum(revenue) AS DOUBLE) AS value
+FROM cur GROUP BY 3
+UNION ALL
+SELECT * FROM (SELECT 'category', 'revenue', lower(trim(category)) AS label, CAST(sum(revenue) AS DOUBLE) AS value FROM cur
+               WHERE category IS NOT NULL GROUP BY 3 ORDER BY value DESC NULLS LAST, label LIMIT 15)
+UNION ALL
+SELECT * FROM (SELECT 'channel', 'customer_id', lower(trim(channel)) AS label, CAST(count(DISTINCT customer_id) AS DOUBLE) AS value
+               FROM cur WHERE channel IS NOT NULL GROUP BY 3 ORDER BY value DESC NULLS LAST, label LIMIT 15)
+UNION ALL
+SELECT * FROM (SELECT 'region', 'status', lower(trim(region)) AS label, CAST(count(*) AS DOUBLE) AS value
+               FROM cur WHERE region IS NOT NULL GROUP BY 3 ORDER BY value DESC NULLS LAST, label LIMIT 15)""")
