@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerscope.operators import correlation as co
 from ledgerscope.operators.anomaly import to_long
 from ledgerscope.operators.histograms import equal_width_histogram
+from ledgerscope.operators.ranks import materialize
 from ledgerscope.operators.stats import (exact_quantiles, sample_excess_kurtosis, sample_skewness,
                                          t_test_p_value)
 from ledgerscope.plans.sql_common import with_current
@@ -280,3 +281,15 @@ SELECT a, b, r,
             WHEN r > 0.4 THEN 'aligned' WHEN r < -0.4 THEN 'trade_off' ELSE 'independent' END AS label,
        CASE WHEN r > 0 THEN 'positive' ELSE 'negative' END AS sign
 FROM k""")
+
+
+def kendall_tau(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kendall tau-b of every pair of measures over the rows where both are present (exact)."""
+    from ledgerscope.operators.kendall import kendall_tau_b
+
+    cur = materialize(current_transactions(spark, base_dir, list(MEASURES)))
+    rows = []
+    for a, b in co.measure_pairs(MEASURES):
+        n, tau = kendall_tau_b(cur, a, b)
+        rows.append((a, b, int(n), None if tau is None else float(tau)))
+    return spark.createDataFrame(rows, "a string, b string, n bigint, tau_b double")

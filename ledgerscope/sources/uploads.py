@@ -54,8 +54,11 @@ def sniff_separators(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def json_record(line: F.Column) -> F.Column:
-    """Map of a JSON-object line (values as text, null for JSON null), or null when it is not one."""
-    return F.when(F.json_object_keys(line).isNotNull(), F.from_json(line, "map<string,string>"))
+    """Map of a JSON-object line (values as text, null for JSON null), or null when it is not exactly one
+    object (text after the closing brace, arrays, scalars and truncated records are rejected)."""
+    t = F.trim(line)
+    one_object = t.startswith("{") & t.endswith("}") & F.json_object_keys(line).isNotNull()
+    return F.when(one_object, F.from_json(line, "map<string,string>"))
 
 
 def classify_lines(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -244,3 +244,42 @@ def test_labels_and_roles_run(spark):
     assert len(lab) == cur["revenue"].notna().sum() - (cur["revenue"].apply(lambda v: isinstance(v, float) and math.isnan(v)) & cur["revenue"].notna()).sum()
     roles = JOBS["column_roles"](spark, data_dir("odd")).toPandas().set_index("column_name")
     assert roles.loc["trans_ts", "role"] == "date" and roles.loc["txn_id", "role"] == "id"
+
+
+def _tau_b_brute(x: np.ndarray, y: np.ndarray):
+    dx = np.sign(x[:, None] - x[None, :])
+    dy = np.sign(y[:, None] - y[None, :])
+    iu = np.triu_indices(len(x), 1)
+    s = (dx * dy)[iu].sum()
+    tx = (dx[iu] == 0).sum()
+    ty = (dy[iu] == 0).sum()
+    n0 = len(iu[0])
+    den = (n0 - tx) * (n0 - ty)
+    return None if den == 0 else s / math.sqrt(den)
+
+
+def test_kendall_tau_matches_brute_force(spark):
+    out = JOBS["kendall_tau"](spark, data_dir("sf0.001")).toPandas()
+    cur = _current_pdf("sf0.001")
+    for r in out.itertuples():
+        both = cur[[r.a, r.b]].dropna().astype(float).to_numpy()
+        assert r.n == len(both)
+        exp = _tau_b_brute(both[:, 0], both[:, 1])
+        assert (exp is None and pd.isna(r.tau_b)) or math.isclose(r.tau_b, exp, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_kendall_blocks_agree_with_brute_force(spark):
+    from ledgerscope.operators import kendall
+
+    rnd = np.random.default_rng(5)
+    # made-up values with heavy ties and a hot value, to exercise equal-size blocks
+    x = np.concatenate([rnd.integers(0, 7, 600), np.full(300, 3)]).astype(float)
+    y = np.concatenate([rnd.normal(size=600).round(1), np.full(300, 0.5)])
+    df = spark.createDataFrame(pd.DataFrame({"x": x, "y": y}))
+    old = kendall.MIN_BLOCK_ROWS
+    try:
+        kendall.MIN_BLOCK_ROWS = 97
+        n, tau = kendall.kendall_tau_b(df, "x", "y")
+    finally:
+        kendall.MIN_BLOCK_ROWS = old
+    assert n == 900 and math.isclose(tau, _tau_b_brute(x, y), rel_tol=1e-9)
