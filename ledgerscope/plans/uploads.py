@@ -24,7 +24,7 @@ def _inputs(spark: SparkSession, base_dir: str):
     return files, lines
 
 
-def _pipeline(spark: SparkSession, base_dir: str):
+def _upload_stages(spark: SparkSession, base_dir: str):
     files, lines = _inputs(spark, base_dir)
     classified = materialize(up.classify_lines(files, lines))
     columns = up.header_columns(files, lines, classified)
@@ -72,7 +72,7 @@ def read_json_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleanse_numeric_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct field text of the uploads parsed as a business number, with its occurrences."""
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     c = up.cells(classified, columns).where(F.col("raw_value").isNotNull())
     g = c.groupBy(F.col("raw_value")).agg(F.count(F.lit(1)).alias("occurrences"))
     return g.select("raw_value", parse_business_number(F.col("raw_value")).alias("num_value"), "occurrences")
@@ -80,13 +80,13 @@ def cleanse_numeric_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def promote_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric, date-time or text kind of every uploaded column, decided on all of its values."""
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     return up.column_kinds(up.cells(classified, columns))
 
 
 def upload_column_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of every upload with their name tokens."""
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     return columns.select("dataset_id", "position", "column_name", up.name_tokens(F.col("column_name")).alias("tokens"))
 
 
@@ -97,7 +97,7 @@ def ingest_uploaded_files(spark: SparkSession, base_dir: str, output_dir: str |
     so that a rerun after a stop never duplicates a dataset), ``quarantine`` (malformed lines with the
     reason) and ``counts`` (good and malformed lines per dataset), and returns the written cells.
     """
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     c = up.cells(classified, columns)
     typed = up.typed_cells(c, up.column_kinds(c))
     if not output_dir:
@@ -115,7 +115,7 @@ def ingest_uploaded_files(spark: SparkSession, base_dir: str, output_dir: str |
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` (at most 500) good records of every upload, fields trimmed, missing as ""."""
     n = max(0, min(int(n), 500))
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     good = classified.where(F.col("status") == "good").select("dataset_id", "line_no")
     first = top_k_per_group(good, ["dataset_id"], ["line_no"], n).select("dataset_id", "line_no")
     c = up.cells(classified, columns).join(first, ["dataset_id", "line_no"])
@@ -128,7 +128,7 @@ def _record_widths(classified: DataFrame, columns: DataFrame) -> DataFrame:
 
 def upload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completeness, duplicate records and malformed share of every upload in one pass over its lines."""
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     good = classified.where(F.col("status") == "good")
     width = _record_widths(classified, columns)
     c = up.cells(classified, columns)
@@ -152,7 +152,7 @@ def upload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     audit = _audit(files, classified).select("dataset_id", F.col("good").alias("row_count"))
     width = _record_widths(classified, columns)
     return (files.join(audit, "dataset_id", "left").join(width, "dataset_id", "left")
@@ -173,7 +173,7 @@ def dataset_catalog_upsert(spark: SparkSession, base_dir: str, catalog_dir: str
 
 def normalize_business_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Business label of every uploaded column name."""
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     return columns.select("dataset_id", "position", "column_name", business_label(F.col("column_name")).alias("label"))
 
 
@@ -197,7 +197,7 @@ def classify_dataset_domains(spark: SparkSession, base_dir: str, threshold: floa
     share of its keywords matched; confidence = min(4·best score, 0.99); below ``threshold`` the dataset
     is 'Generic'. The keyword table is small and fixed, so it is broadcast to the column rows.
     """
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     kw = spark.createDataFrame([(d, k, len(ws)) for d, ws in DOMAIN_KEYWORDS.items() for k in ws],
                                "domain string, keyword string, size int")
     cols = columns.select("dataset_id", F.lower(F.trim("column_name")).alias("name")).where(F.length("name") > 0)
@@ -222,7 +222,7 @@ GEO_NAME_PARTS = ("state", "region", "country", "city")
 def detect_currency(spark: SparkSession, base_dir: str) -> DataFrame:
     """INR or USD per upload: rupee words (or the ₹ sign) in column names, or Indian places among the
     values of geographic columns; USD otherwise."""
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     toks = up.name_tokens(F.col("column_name"))
     named = F.arrays_overlap(toks, F.array(*[F.lit(w) for w in INR_NAME_WORDS])) | F.col("column_name").contains("₹")
     by_name = columns.where(named).select("dataset_id").distinct().withColumn("_name", F.lit(True))
@@ -245,7 +245,7 @@ def upload_profile_report(spark: SparkSession, base_dir: str, output_dir: str |
     currency, completeness, uniqueness, malformed share). With ``output_dir`` the typed cells are
     written under it (see ``ingest_uploaded_files``) together with this report.
     """
-    files, lines, classified, columns = _pipeline(spark, base_dir)
+    files, lines, classified, columns = _upload_stages(spark, base_dir)
     c = up.cells(classified, columns)
     kinds = up.column_kinds(c)
     per_kind = kinds.groupBy("dataset_id").agg(F.count_if(F.col("kind") == "numeric").alias("numeric_columns"),
