@@ -1,7 +1,7 @@
 """Uploaded files as text lines → records → typed cells, with native Column expressions only.
 
 Every line is handled where it lies: the separator of a delimited file comes from its first line (one
-small row per file, joined back), fields are split by a regular expression that honours ``"`` quoting,
+row per file, joined back; the planner broadcasts it while the file table is small), fields are split by a regular expression that honours ``"`` quoting,
 JSON lines are parsed by ``from_json``. Files of very different lengths therefore spread over tasks by
 line, not by file, so one huge upload does not become one huge task.
 """
@@ -64,7 +64,7 @@ def json_record(line: F.Column) -> F.Column:
 def classify_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line with its role: status 'header', 'blank', 'good' or 'malformed', plus for records the
     fields (delimited) or key/value map (JSON) and a reason for malformed lines."""
-    seps = F.broadcast(sniff_separators(files, lines).select("dataset_id", "delimiter", F.size("header").alias("width")))
+    seps = sniff_separators(files, lines).select("dataset_id", "delimiter", F.size("header").alias("width"))
     fmt = files.select("dataset_id", "file_format")
     j = lines.join(fmt, "dataset_id").join(seps, "dataset_id", "left")
     is_json = F.col("file_format") == "json"
