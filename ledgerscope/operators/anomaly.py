@@ -18,9 +18,9 @@ from ledgerscope.operators.stats import exact_quantiles
 
 def to_long(df: DataFrame, id_col: str, measures: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """(id, measure, value) rows for the non-null cells of ``measures``."""
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-    return (df.select(F.col(id_col), *extra, F.explode(pairs).alias("p"))
-            .select(id_col, *extra, "p.measure", "p.value").where(F.col("value").isNotNull()))
+    wide = df.select(F.col(id_col), *extra, *[F.col(m).cast("double").alias(m) for m in measures])
+    return (wide.unpivot([id_col, *extra], list(measures), "measure", "value")
+            .where(F.col("value").isNotNull()))
 
 
 def moments(long: DataFrame) -> DataFrame:

@@ -55,9 +55,8 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, with_lo
     column). Columns without values are absent.
     """
     columns = list(columns if columns is not None else df.columns)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), value_or_null(df, c).cast("string").alias("value"))
-                      for c in columns])
-    values = (df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    wide = df.select(*[value_or_null(df, c).cast("string").alias(c) for c in columns])
+    values = (wide.unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.lit(1).alias("_one")))
     aggs = [F.count(F.lit(1)).alias("distinct")]
     if with_lower:
@@ -87,9 +86,8 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def numeric_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """n, mean, median, std, min, max, q25, q75, skew, kurtosis per numeric column (nulls/NaN skipped)."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), value_or_null(df, c).cast("double").alias("v"))
-                      for c in columns])
-    long = df.select(F.explode(pairs).alias("p")).select("p.*")
+    wide = df.select(*[value_or_null(df, c).cast("double").alias(c) for c in columns])
+    long = wide.unpivot([], list(columns), "column_name", "v")
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _o int")
     mom = long.groupBy("column_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
@@ -169,9 +167,8 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     all rows, distinct count and mode flag. One shuffle for all columns."""
     from ledgerscope.operators.grouping import top_k_per_group
     rows = df.agg(F.count(F.lit(1)).alias("_all"))
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in columns])
-    long = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    wide = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    long = wide.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     top = top_k_per_group(counts, ["column_name"], [F.desc("count"), F.asc("value")], k)
@@ -211,9 +208,8 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int =
     spark = df.sparkSession
     missing = df.agg(*[F.count_if(~present(df, c)).alias(c) for c in cols])
     missing = missing.unpivot([], cols, "column_name", "missing")
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), value_or_null(df, c).cast("string").alias("value"))
-                      for c in cols])
-    long = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    wide = df.select(*[value_or_null(df, c).cast("string").alias(c) for c in cols])
+    long = wide.unpivot([], list(cols), "column_name", "value").where(F.col("value").isNotNull())
     est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("_est"))
     small = F.broadcast(est.where(F.col("_est") < exact_below).select("column_name"))
     exact = (long.join(small, "column_name").groupBy("column_name", "value").agg(F.lit(1).alias("_one"))

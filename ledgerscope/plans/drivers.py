@@ -64,8 +64,8 @@ def driver_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
     halved = _halved_rows(spark, base_dir, [*DRIVER_DIMENSIONS, "customer_id", "discount", "quantity"])
     totals = _totals(halved)
     valid = totals.where((F.col("n") >= 8) & (F.col("prior_total") != 0) & (F.col("change") != 0)).select("change")
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), norm_key(d).alias("key")) for d in DRIVER_DIMENSIONS])
-    dims = (halved.select("half", "revenue", F.explode(pairs).alias("p")).select("p.*", "half", "revenue")
+    dims = (halved.select("half", "revenue", *[norm_key(d).alias(d) for d in DRIVER_DIMENSIONS])
+            .unpivot(["half", "revenue"], list(DRIVER_DIMENSIONS), "dimension", "key")
             .where(F.col("key").isNotNull()))
     by_dim = dims.groupBy("dimension", "key").agg(
         F.sum(F.when(F.col("half") == 1, F.col("revenue"))).alias("pr"),

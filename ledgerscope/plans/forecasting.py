@@ -74,9 +74,8 @@ FROM g""")
 def forecastable_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures with enough rows, days and day-to-day variation to be forecast."""
     cur = current_transactions(spark, base_dir, ["trans_ts", *MEASURES])
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in MEASURES])
-    long = cur.select(F.to_date("trans_ts").alias("day"), F.explode(pairs).alias("p")).select("day", "p.*").where(
-        F.col("v").isNotNull())
+    wide = cur.select(F.to_date("trans_ts").alias("day"), *[F.col(m).cast("double").alias(m) for m in MEASURES])
+    long = wide.unpivot(["day"], list(MEASURES), "measure", "v").where(F.col("v").isNotNull())
     rows = long.groupBy("measure").agg(F.count(F.lit(1)).alias("rows"))
     daily = long.where(F.col("day").isNotNull()).groupBy("measure", "day").agg(F.avg("v").alias("dm"))
     d = daily.groupBy("measure").agg(F.count(F.lit(1)).alias("days"), F.stddev_samp("dm").alias("_s"), F.avg("dm").alias("_m"))

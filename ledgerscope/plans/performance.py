@@ -31,10 +31,9 @@ ROLE_DIMENSIONS = ("product", "customer_id", "category", "region")
 
 def _long_keys(cur: DataFrame, dims, value: str = "revenue") -> DataFrame:
     """(dimension, key, value) rows: one per row and dimension, keys trimmed and lower-cased."""
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), norm_key(d).alias("key")) for d in dims])
-    return (cur.select(F.explode(pairs).alias("p"), F.col(value).alias("value"))
-            .select("p.dimension", "p.key", "value")
-            .where(F.col("key").isNotNull()))
+    wide = cur.select(F.col(value).alias("value"), *[norm_key(d).alias(d) for d in dims])
+    return (wide.unpivot(["value"], list(dims), "dimension", "key")
+            .select("dimension", "key", "value").where(F.col("key").isNotNull()))
 
 
 def role_top10(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,8 +230,7 @@ def dominant_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of the most frequent value of each low-cardinality categorical column."""
     cur = current_transactions(spark, base_dir, list(DOMINANT_COLUMNS))
     rows = cur.agg(F.count(F.lit(1)).alias("rows"))
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in DOMINANT_COLUMNS])
-    long = cur.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    long = cur.unpivot([], list(DOMINANT_COLUMNS), "column_name", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     per_col = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"),
                                                 F.sum("cnt").alias("non_null"))

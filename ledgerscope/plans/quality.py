@@ -64,9 +64,8 @@ def casing_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     for t in CASING_TABLES:
         df = read_table(spark, base_dir, t)
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        part = (df.select(F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                                       F.col(c).alias("value")) for c in cols])).alias("p"))
-                .select("p.*").where(F.col("value").isNotNull()))
+        part = (df.select(*cols).unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
+                .select(F.lit(t).alias("table_name"), "column_name", "value"))
         long = part if long is None else long.unionByName(part)
     raw = long.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     raw = raw.withColumn("normal_value", F.lower(F.trim("value"))).withColumn("lower_value", F.lower("value"))
