@@ -13,8 +13,9 @@ def build_session(app_name: str = "ledgerscope", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
-    Timestamps are read without zone conversion (the tables hold zone-less timestamps) and
-    adaptive execution is on so that shuffle partitions are coalesced and skewed joins split at run time.
+    Timestamps are read without zone conversion (the tables hold zone-less timestamps), adaptive
+    execution is on so that shuffle partitions are coalesced and skewed joins split at run time, and
+    checkpoint files of intermediate results are removed once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +23,7 @@ def build_session(app_name: str = "ledgerscope", master: str | None = None,
     builder = (builder.config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
