@@ -10,7 +10,9 @@ holds the same number of rows whatever the skew of the values:
                − inversions inside each cell (counted by both).
 
 Each block's inversions are counted in one task by a vectorised merge count (numpy), on a bounded
-number of rows. Tie counts (same a, same b, same pair) come from grouped counts.
+number of rows. Tie counts (same a, same b, same pair) come from grouped counts. All column pairs run
+together: every sort, count and block job is grouped by the pair, so the job count does not grow with
+the number of pairs.
 """
 
 from __future__ import annotations
@@ -60,11 +62,6 @@ def count_inversions(values: np.ndarray) -> int:
     return total
 
 
-def _block_inversions(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ra")
-    return pd.DataFrame({"inv": [count_inversions(pdf["rb"].to_numpy())]})
-
-
 def cross_cell_pairs(cells: np.ndarray) -> int:
     """Σ over cells (x2, y2) of N[x2, y2] · #rows with x1 < x2 and y1 > y2."""
     if cells.size == 0:
@@ -74,36 +71,61 @@ def cross_cell_pairs(cells: np.ndarray) -> int:
     return int(np.sum(cells.astype(object) * above.astype(object)))
 
 
+def kendall_tau_b_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> list[tuple[str, str, int, float | None]]:
+    """(a, b, n, tau_b) for every column pair, all pairs in the same few jobs: rows are unpivoted to
+    (pair, a, b) and every sort, count and block job is grouped by the pair."""
+    rows = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+                     for i, (a, b) in enumerate(pairs)])
+    long = materialize(df.select(F.explode(rows).alias("p")).select("p.*")
+                       .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    ties = long.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("c"))
+    half = F.col("c") * (F.col("c") - 1) / 2
+    joint = {r["pair"]: (int(r["n"]), int(r["n3"])) for r in
+             ties.groupBy("pair").agg(F.sum("c").alias("n"), F.sum(half).alias("n3")).collect()}
+    by_a = {r["pair"]: int(r["t"]) for r in ties.groupBy("pair", "a").agg(F.sum("c").alias("c"))
+            .groupBy("pair").agg(F.sum(half).alias("t")).collect()}
+    by_b = {r["pair"]: int(r["t"]) for r in ties.groupBy("pair", "b").agg(F.sum("c").alias("c"))
+            .groupBy("pair").agg(F.sum(half).alias("t")).collect()}
+    n_max = max([v[0] for v in joint.values()], default=0)
+    blocks = max(1, min(MAX_BLOCKS, math.ceil(n_max / MIN_BLOCK_ROWS)))
+    ranked = global_row_number(long, ["a", "b"], ["pair"], name="ra", count_name="_n")
+    ranked = global_row_number(ranked, ["b", "ra"], ["pair"], name="rb")
+    size = F.ceil(F.col("_n") / blocks)
+    pos = materialize(ranked.select("pair", "ra", "rb", F.floor((F.col("ra") - 1) / size).cast("int").alias("bx"),
+                                    F.floor((F.col("rb") - 1) / size).cast("int").alias("by")))
+    schema_keyed = StructType([StructField("pair", LongType()), StructField("inv", LongType())])
+
+    def total(keys):
+        g = pos.groupBy("pair", *keys).applyInPandas(_block_inversions_keyed, schema_keyed)
+        return {r["pair"]: int(r["s"] or 0) for r in g.groupBy("pair").agg(F.sum("inv").alias("s")).collect()}
+
+    inv_x, inv_y, inv_c = total(["bx"]), total(["by"]), total(["bx", "by"])
+    grids: dict[int, np.ndarray] = {}
+    for r in pos.groupBy("pair", "bx", "by").count().collect():
+        grids.setdefault(r["pair"], np.zeros((blocks, blocks), dtype=np.int64))[r["bx"], r["by"]] = r["count"]
+    out = []
+    for i, (a, b) in enumerate(pairs):
+        n, n3 = joint.get(i, (0, 0))
+        if n < 2:
+            out.append((a, b, n, None))
+            continue
+        n0 = n * (n - 1) // 2
+        denom = (n0 - by_a[i]) * (n0 - by_b[i])
+        if denom <= 0:
+            out.append((a, b, n, None))
+            continue
+        discordant = cross_cell_pairs(grids[i]) + inv_x.get(i, 0) + inv_y.get(i, 0) - inv_c.get(i, 0)
+        s = n0 - by_a[i] - by_b[i] + n3 - 2 * discordant
+        out.append((a, b, n, s / math.sqrt(denom)))
+    return out
+
+
+def _block_inversions_keyed(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("ra")
+    return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "inv": [count_inversions(pdf["rb"].to_numpy())]})
+
+
 def kendall_tau_b(df: DataFrame, a: str, b: str) -> tuple[int, float | None]:
     """(n, tau_b) of columns ``a`` and ``b`` over rows where both are present; tau_b None when undefined."""
-    rows = df.select(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    rows = materialize(rows)
-    ties = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
-    t = ties.agg(F.sum("c").alias("n"), F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("n3")).collect()[0]
-    n = int(t["n"] or 0)
-    if n < 2:
-        return n, None
-    n1 = ties.groupBy("a").agg(F.sum("c").alias("c")).agg(F.sum(F.col("c") * (F.col("c") - 1) / 2)).collect()[0][0]
-    n2 = ties.groupBy("b").agg(F.sum("c").alias("c")).agg(F.sum(F.col("c") * (F.col("c") - 1) / 2)).collect()[0][0]
-    n0 = n * (n - 1) // 2
-    n1, n2, n3 = int(n1), int(n2), int(t["n3"])
-    denom = (n0 - n1) * (n0 - n2)
-    if denom <= 0:
-        return n, None
-    ranked = global_row_number(rows, ["a", "b"], name="ra")
-    ranked = global_row_number(ranked, ["b", "ra"], name="rb")
-    blocks = max(1, min(MAX_BLOCKS, math.ceil(n / MIN_BLOCK_ROWS)))
-    size = math.ceil(n / blocks)
-    pos = materialize(ranked.select("ra", "rb", F.floor((F.col("ra") - 1) / size).cast("int").alias("bx"),
-                                    F.floor((F.col("rb") - 1) / size).cast("int").alias("by")))
-    schema = StructType([StructField("inv", LongType())])
-    inv_x = pos.groupBy("bx").applyInPandas(_block_inversions, schema).agg(F.sum("inv")).collect()[0][0] or 0
-    inv_y = pos.groupBy("by").applyInPandas(_block_inversions, schema).agg(F.sum("inv")).collect()[0][0] or 0
-    inv_c = pos.groupBy("bx", "by").applyInPandas(_block_inversions, schema).agg(F.sum("inv")).collect()[0][0] or 0
-    grid = np.zeros((blocks, blocks), dtype=np.int64)
-    for r in pos.groupBy("bx", "by").count().collect():
-        grid[r["bx"], r["by"]] = r["count"]
-    discordant = cross_cell_pairs(grid) + int(inv_x) + int(inv_y) - int(inv_c)
-    s = n0 - n1 - n2 + n3 - 2 * discordant
-    return n, s / math.sqrt(denom)
+    _, _, n, tau = kendall_tau_b_pairs(df, [(a, b)])[0]
+    return n, tau

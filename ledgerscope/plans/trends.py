@@ -285,11 +285,9 @@ FROM k""")
 
 def kendall_tau(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kendall tau-b of every pair of measures over the rows where both are present (exact)."""
-    from ledgerscope.operators.kendall import kendall_tau_b
+    from ledgerscope.operators.kendall import kendall_tau_b_pairs
 
-    cur = materialize(current_transactions(spark, base_dir, list(MEASURES)))
-    rows = []
-    for a, b in co.measure_pairs(MEASURES):
-        n, tau = kendall_tau_b(cur, a, b)
-        rows.append((a, b, int(n), None if tau is None else float(tau)))
+    cur = current_transactions(spark, base_dir, list(MEASURES))
+    rows = [(a, b, int(n), None if tau is None else float(tau))
+            for a, b, n, tau in kendall_tau_b_pairs(cur, co.measure_pairs(MEASURES))]
     return spark.createDataFrame(rows, "a string, b string, n bigint, tau_b double")
