@@ -131,26 +131,30 @@ def global_running_sum(df: DataFrame, order_by: Sequence[str | Column], value: s
                                                  StructField("_local_pos", LongType())])
 
     def running(batches):
-        carry = {}
+        carry_key, carry_sum, carry_cnt = None, 0.0, 0
         for pdf in batches:
+            if not len(pdf):
+                yield pdf.assign(_local_sum=pd.Series(dtype="float64"), _local_pos=pd.Series(dtype="int64"))
+                continue
             if group_by:
-                keys = list(zip(*[pdf[g] for g in group_by])) if len(pdf) else []
-                sums, pos = [], []
-                for k, v in zip(keys, pdf["_v"].tolist()):
-                    tot, cnt = carry.get(k, (0.0, 0))
-                    tot, cnt = tot + v, cnt + 1
-                    carry[k] = (tot, cnt)
-                    sums.append(tot)
-                    pos.append(cnt)
-                yield pdf.assign(_local_sum=pd.Series(sums, index=pdf.index, dtype="float64"),
-                                 _local_pos=pd.Series(pos, index=pdf.index, dtype="int64"))
+                keys = pdf[group_by]
+                new_group = (keys != keys.shift()).any(axis=1)
+                new_group.iloc[0] = True
+                gid = new_group.cumsum()
+                sums = pdf["_v"].groupby(gid).cumsum()
+                pos = pdf.groupby(gid).cumcount() + 1
+                first_key = tuple(keys.iloc[0])
+                if carry_key is not None and first_key == carry_key:
+                    head = gid == 1
+                    sums = sums.where(~head, sums + carry_sum)
+                    pos = pos.where(~head, pos + carry_cnt)
+                carry_key = tuple(keys.iloc[-1])
             else:
-                tot, cnt = carry.get((), (0.0, 0))
-                sums = pdf["_v"].cumsum() + tot
-                pos = pd.Series(range(cnt + 1, cnt + len(pdf) + 1), index=pdf.index, dtype="int64")
-                if len(pdf):
-                    carry[()] = (float(sums.iloc[-1]), cnt + len(pdf))
-                yield pdf.assign(_local_sum=sums.astype("float64"), _local_pos=pos)
+                sums = pdf["_v"].cumsum() + carry_sum
+                pos = pd.Series(range(carry_cnt + 1, carry_cnt + len(pdf) + 1), index=pdf.index)
+                carry_key = ()
+            carry_sum, carry_cnt = float(sums.iloc[-1]), int(pos.iloc[-1])
+            yield pdf.assign(_local_sum=sums.astype("float64"), _local_pos=pos.astype("int64"))
 
     local = ids.mapInPandas(running, out_schema)
     stats = ids.groupBy("_pid", *group_by).agg(F.sum("_v").alias("_psum"), F.count(F.lit(1)).alias("_pcnt"))

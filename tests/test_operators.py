@@ -39,7 +39,12 @@ def test_global_row_number_matches_sort_under_any_partitioning(spark):
 def test_running_sum_restarts_per_group(spark):
     rows = [("x", i, float(i)) for i in range(1, 51)] + [("y", i, None if i % 4 == 0 else 2.0) for i in range(1, 31)]
     df = spark.createDataFrame(rows, "g string, k int, v double").repartition(6)
-    got = global_running_sum(df, ["g", "k"], "v", group_by=["g"], position_name="pos", sum_name="cum").collect()
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = global_running_sum(df, ["g", "k"], "v", group_by=["g"], position_name="pos", sum_name="cum").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     for r in got:
         if r["g"] == "x":
             assert r["pos"] == r["k"] and r["cum"] == r["k"] * (r["k"] + 1) / 2
