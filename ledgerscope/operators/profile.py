@@ -12,8 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, FloatType, IntegralType,
-                               NumericType, StringType, TimestampNTZType, TimestampType)
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, FloatType, NumericType, StringType,
+                               TimestampNTZType, TimestampType)
 
 from ledgerscope.functions.parsing import parse_datetime
 from ledgerscope.operators.stats import exact_quantiles, sample_excess_kurtosis, sample_skewness

@@ -9,14 +9,12 @@ rolled forward in Arrow batches, so no driver loop issues one Spark job per fore
 from __future__ import annotations
 
 import os
-import tempfile
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerscope.operators.series import daily_series, error_metrics, fit_line, split_train_validation
 from ledgerscope.plans.sql_common import with_current
@@ -430,7 +428,6 @@ def many_series_forecast(spark: SparkSession, base_dir: str, output_dir: str | N
     When ``output_dir`` is given the forecasts are written there as parquet partitioned by horizon."""
     series = _eligible(spark, base_dir)
     best = selection_table(series).select("series", "model", "rmse", "mae")
-    s = split_train_validation(series)
     sigma = best.select("series", "model", F.col("rmse").alias("sigma"))
     fut = _future_predictions(series, max(HORIZONS)).join(sigma, ["series", "model"])
     last = series.groupBy("series").agg(F.max("day").alias("_last"))
@@ -439,7 +436,6 @@ def many_series_forecast(spark: SparkSession, base_dir: str, output_dir: str | N
     band = 1.96 * F.col("sigma") * F.sqrt(F.col("d"))
     res = out.select(F.col("series").alias("region"), "horizon", "model", "d", F.date_add("_last", F.col("d")).alias("day"),
                      F.col("pred").alias("value"), (F.col("pred") - band).alias("lower"), (F.col("pred") + band).alias("upper"))
-    del s
     if output_dir:
         res.write.mode("overwrite").partitionBy("horizon").parquet(output_dir)
         return spark.read.parquet(output_dir)

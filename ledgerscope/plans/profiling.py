@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import profile as pf
-from ledgerscope.plans.sql_common import with_current
 from ledgerscope.sources.tables import read_table
 from ledgerscope.sources.transactions import ALL_COLUMNS, current_transactions, norm_key
 

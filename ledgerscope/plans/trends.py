@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerscope.operators import correlation as co
 from ledgerscope.operators.anomaly import to_long
 from ledgerscope.operators.histograms import equal_width_histogram
-from ledgerscope.operators.ranks import materialize
 from ledgerscope.operators.stats import (exact_quantiles, sample_excess_kurtosis, sample_skewness,
                                          t_test_p_value)
 from ledgerscope.plans.sql_common import with_current

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.labels import business_label
-from ledgerscope.functions.parsing import is_missing, parse_business_number
+from ledgerscope.functions.parsing import parse_business_number
 from ledgerscope.operators.grouping import top_k_per_group
 from ledgerscope.operators.ranks import materialize
 from ledgerscope.sources import uploads as up
@@ -98,7 +98,7 @@ def ingest_uploaded_files(spark: SparkSession, base_dir: str, output_dir: str |
     reason) and ``counts`` (good and malformed lines per dataset), and returns the written cells.
     """
     files, lines, classified, columns = _upload_stages(spark, base_dir)
-    c = up.cells(classified, columns)
+    c = materialize(up.cells(classified, columns))
     typed = up.typed_cells(c, up.column_kinds(c))
     if not output_dir:
         return typed
@@ -122,7 +122,8 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     return c.select("dataset_id", "line_no", "position", F.coalesce(F.trim("raw_value"), F.lit("")).alias("value"))
 
 
-def _record_widths(classified: DataFrame, columns: DataFrame) -> DataFrame:
+def _record_widths(columns: DataFrame) -> DataFrame:
+    """Header width per dataset (JSON: distinct keys over good records)."""
     return columns.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("columns"))
 
 
@@ -130,7 +131,7 @@ def upload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completeness, duplicate records and malformed share of every upload in one pass over its lines."""
     files, lines, classified, columns = _upload_stages(spark, base_dir)
     good = classified.where(F.col("status") == "good")
-    width = _record_widths(classified, columns)
+    width = _record_widths(columns)
     c = up.cells(classified, columns)
     present = c.where(F.col("raw_value").isNotNull()).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_present"))
     rec_text = F.when(F.col("file_format") == "json", F.to_json(F.col("record"))).otherwise(F.to_json(F.col("fields")))
@@ -154,7 +155,7 @@ def upload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     files, lines, classified, columns = _upload_stages(spark, base_dir)
     audit = _audit(files, classified).select("dataset_id", F.col("good").alias("row_count"))
-    width = _record_widths(classified, columns)
+    width = _record_widths(columns)
     return (files.join(audit, "dataset_id", "left").join(width, "dataset_id", "left")
             .select("dataset_id", "user_id", F.col("file_name").alias("name"),
                     F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),

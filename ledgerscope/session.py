@@ -37,7 +37,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     local-mode session without one gets a fresh temporary folder, since there every task runs on this
     machine; a cluster session without a shared folder is an error rather than a silent local path.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server's checkpoint setting applies.
+        return spark.conf.get(CHECKPOINT_CONF, None) or ""
     current = sc.getCheckpointDir()
     if current:
         return current
