@@ -192,4 +192,6 @@ REFERENCE_SQL = {
     "stream_chat_intent_counts": chat_counts.STREAM_CHAT_INTENT_COUNTS_SQL,
     "detect_primary_keys": profiling.DETECT_PRIMARY_KEYS_SQL,
     "custom_chart_query": performance.CUSTOM_CHART_QUERY_SQL,
+    "sniff_upload_delimiter": uploads.SNIFF_UPLOAD_DELIMITER_SQL,
+    "audit_malformed_lines": uploads.AUDIT_MALFORMED_LINES_SQL,
 }

@@ -262,3 +262,43 @@ def upload_profile_report(spark: SparkSession, base_dir: str, output_dir: str |
         rep.write.mode("overwrite").parquet(os.path.join(output_dir, "report"))
         rep = spark.read.parquet(os.path.join(output_dir, "report"))
     return rep
+
+
+def _field_count_sql(line: str) -> str:
+    """Number of fields of a delimited line (quoted separators do not split), DuckDB dialect."""
+    pats = {",": '[,]("(?:[^"]|"")*"|[^,]*)', ";": '[;]("(?:[^"]|"")*"|[^;]*)',
+            "\t": '[\\t]("(?:[^"]|"")*"|[^\\t]*)', "|": '[|]("(?:[^"]|"")*"|[^|]*)'}
+    cases = " ".join(f"WHEN delimiter = {('chr(9)' if s == chr(9) else repr(s))} THEN "
+                     f"len(regexp_extract_all(delimiter || {line}, '{p}', 1))" for s, p in pats.items())
+    return f"CASE {cases} END"
+
+
+_SNIFF_CTE = """
+WITH h AS (SELECT l.dataset_id, ltrim(l.line, chr(65279)) AS hl FROM upload_lines l JOIN upload_files f USING (dataset_id)
+           WHERE l.line_no = 1 AND f.file_format IN ('csv', 'tsv', 'txt')),
+c AS (SELECT dataset_id, hl, length(hl) - length(replace(hl, ',', '')) AS c0, length(hl) - length(replace(hl, ';', '')) AS c1,
+             length(hl) - length(replace(hl, chr(9), '')) AS c2, length(hl) - length(replace(hl, '|', '')) AS c3 FROM h),
+s0 AS (SELECT dataset_id, hl, CASE WHEN greatest(c0, c1, c2, c3) = 0 THEN ',' WHEN c0 = greatest(c0, c1, c2, c3) THEN ','
+                                   WHEN c1 = greatest(c0, c1, c2, c3) THEN ';' WHEN c2 = greatest(c0, c1, c2, c3) THEN chr(9)
+                                   ELSE '|' END AS delimiter FROM c),
+s AS (SELECT dataset_id, delimiter, CAST(""" + _field_count_sql("hl") + """ AS INTEGER) AS header_fields FROM s0)"""
+
+SNIFF_UPLOAD_DELIMITER_SQL = _SNIFF_CTE + "\nSELECT dataset_id, delimiter, header_fields FROM s"
+
+AUDIT_MALFORMED_LINES_SQL = _SNIFF_CTE + """
+, l AS (SELECT l.dataset_id, l.line_no, l.line, f.file_format, s.delimiter, s.header_fields
+        FROM upload_lines l JOIN upload_files f USING (dataset_id) LEFT JOIN s USING (dataset_id)),
+st AS (SELECT dataset_id, line_no,
+              CASE WHEN file_format <> 'json' AND line_no = 1 THEN 'header'
+                   WHEN trim(line) = '' THEN 'blank'
+                   WHEN file_format = 'json' THEN
+                        CASE WHEN starts_with(trim(line), '{') AND ends_with(trim(line), '}') AND coalesce(json_valid(line), false)
+                                  AND json_type(line) = 'OBJECT' THEN 'good' ELSE 'malformed' END
+                   WHEN """ + _field_count_sql("line") + """ = header_fields THEN 'good' ELSE 'malformed' END AS status
+       FROM l),
+g AS (SELECT dataset_id, count(*) FILTER (WHERE status = 'good') AS good, count(*) FILTER (WHERE status = 'malformed') AS malformed,
+             count(*) FILTER (WHERE status = 'blank') AS blank, min(line_no) FILTER (WHERE status = 'malformed') AS first_bad
+      FROM st GROUP BY 1)
+SELECT f.dataset_id, f.file_format, coalesce(good, 0) + coalesce(malformed, 0) AS records, coalesce(good, 0) AS good,
+       coalesce(malformed, 0) AS malformed, coalesce(blank, 0) AS blank, first_bad AS first_malformed_line
+FROM upload_files f LEFT JOIN g USING (dataset_id)"""
