@@ -194,4 +194,5 @@ REFERENCE_SQL = {
     "custom_chart_query": performance.CUSTOM_CHART_QUERY_SQL,
     "sniff_upload_delimiter": uploads.SNIFF_UPLOAD_DELIMITER_SQL,
     "audit_malformed_lines": uploads.AUDIT_MALFORMED_LINES_SQL,
+    "read_json_uploads": uploads.READ_JSON_UPLOADS_SQL,
 }

@@ -302,3 +302,10 @@ g AS (SELECT dataset_id, count(*) FILTER (WHERE status = 'good') AS good, count(
 SELECT f.dataset_id, f.file_format, coalesce(good, 0) + coalesce(malformed, 0) AS records, coalesce(good, 0) AS good,
        coalesce(malformed, 0) AS malformed, coalesce(blank, 0) AS blank, first_bad AS first_malformed_line
 FROM upload_files f LEFT JOIN g USING (dataset_id)"""
+
+READ_JSON_UPLOADS_SQL = """
+WITH r AS (SELECT l.dataset_id, l.line_no, l.line FROM upload_lines l JOIN upload_files f USING (dataset_id)
+           WHERE f.file_format = 'json' AND trim(l.line) <> '' AND starts_with(trim(l.line), '{')
+             AND ends_with(trim(l.line), '}') AND coalesce(json_valid(l.line), false) AND json_type(l.line) = 'OBJECT'),
+k AS (SELECT dataset_id, line_no, line, unnest(json_keys(line)) AS json_key FROM r)
+SELECT dataset_id, line_no, json_key, json_extract_string(line, '$."' || json_key || '"') AS value FROM k"""
