@@ -309,3 +309,113 @@ WITH r AS (SELECT l.dataset_id, l.line_no, l.line FROM upload_lines l JOIN uploa
              AND ends_with(trim(l.line), '}') AND coalesce(json_valid(l.line), false) AND json_type(l.line) = 'OBJECT'),
 k AS (SELECT dataset_id, line_no, line, unnest(json_keys(line)) AS json_key FROM r)
 SELECT dataset_id, line_no, json_key, json_extract_string(line, '$."' || json_key || '"') AS value FROM k"""
+
+
+def _fields_sql(line: str) -> str:
+    """List of unquoted fields of a delimited line, DuckDB dialect."""
+    pats = {",": '[,]("(?:[^"]|"")*"|[^,]*)', ";": '[;]("(?:[^"]|"")*"|[^;]*)',
+            "\t": '[\\t]("(?:[^"]|"")*"|[^\\t]*)', "|": '[|]("(?:[^"]|"")*"|[^|]*)'}
+    cases = " ".join(f"WHEN delimiter = {('chr(9)' if s == chr(9) else repr(s))} THEN "
+                     f"regexp_extract_all(delimiter || {line}, '{p}', 1)" for s, p in pats.items())
+    return (f"list_transform(CASE {cases} END, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+            f"THEN replace(substring(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
+
+
+_NUM_SQL = """CASE WHEN regexp_full_match(
+    CASE WHEN ends_with(regexp_replace(CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN substring({t}, 2, length({t}) - 2) ELSE {t} END, '[$€£¥, ]', '', 'g'), '%')
+         THEN regexp_replace(regexp_replace(CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN substring({t}, 2, length({t}) - 2) ELSE {t} END, '[$€£¥, ]', '', 'g'), '%$', '')
+         ELSE regexp_replace(CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN substring({t}, 2, length({t}) - 2) ELSE {t} END, '[$€£¥, ]', '', 'g') END,
+    '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  THEN CAST(CASE WHEN ends_with(regexp_replace(CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN substring({t}, 2, length({t}) - 2) ELSE {t} END, '[$€£¥, ]', '', 'g'), '%')
+         THEN regexp_replace(regexp_replace(CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN substring({t}, 2, length({t}) - 2) ELSE {t} END, '[$€£¥, ]', '', 'g'), '%$', '')
+         ELSE regexp_replace(CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN substring({t}, 2, length({t}) - 2) ELSE {t} END, '[$€£¥, ]', '', 'g') END AS DOUBLE)
+       / CASE WHEN ends_with(regexp_replace(CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN substring({t}, 2, length({t}) - 2) ELSE {t} END, '[$€£¥, ]', '', 'g'), '%') THEN 100.0 ELSE 1.0 END
+       * CASE WHEN {t} LIKE '(%)' AND length({t}) >= 2 THEN -1 ELSE 1 END END"""
+
+
+def business_number_sql(text: str) -> str:
+    return _NUM_SQL.replace("{t}", f"trim({text})")
+
+
+def datetime_sql(text: str) -> str:
+    return f"try_strptime(trim({text}), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%m/%d/%Y', '%d %b %Y'])"
+
+
+_MISSING_SQL = "(trim({t}) IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'NaN', 'nan', 'None'))"
+
+_CELLS_CTE = AUDIT_MALFORMED_LINES_SQL.split("\nSELECT f.dataset_id, f.file_format, coalesce(good, 0)")[0] + """
+, hdr AS (SELECT s0.dataset_id, s0.delimiter, """ + _fields_sql("s0.hl") + """ AS fields FROM s0),
+hcols AS (SELECT dataset_id, unnest(fields) AS name, generate_subscripts(fields, 1) AS position FROM hdr),
+gl AS (SELECT l.dataset_id, l.line_no, l.line, l.file_format, l.delimiter FROM l JOIN st USING (dataset_id, line_no)
+       WHERE st.status = 'good'),
+dcells AS (SELECT dataset_id, line_no, unnest(flds) AS text, generate_subscripts(flds, 1) AS position
+           FROM (SELECT dataset_id, line_no, """ + _fields_sql("line") + """ AS flds FROM gl WHERE file_format <> 'json')),
+jk AS (SELECT dataset_id, line_no, line, unnest(json_keys(line)) AS k, generate_subscripts(json_keys(line), 1) AS idx
+       FROM gl WHERE file_format = 'json'),
+jpos AS (SELECT dataset_id, k, row_number() OVER (PARTITION BY dataset_id ORDER BY min(line_no * 1000000 + idx)) AS position
+         FROM jk GROUP BY dataset_id, k),
+cols AS (SELECT dataset_id, CAST(position AS INTEGER) AS position, trim(name) AS column_name FROM hcols
+         UNION ALL SELECT dataset_id, CAST(position AS INTEGER), k FROM jpos),
+cells0 AS (SELECT d.dataset_id, d.line_no, CAST(d.position AS INTEGER) AS position, c.column_name, d.text FROM dcells d
+           LEFT JOIN cols c ON c.dataset_id = d.dataset_id AND c.position = d.position
+           UNION ALL
+           SELECT jk.dataset_id, jk.line_no, CAST(jpos.position AS INTEGER), jk.k, json_extract_string(jk.line, '$."' || jk.k || '"')
+           FROM jk JOIN jpos USING (dataset_id, k)),
+cells AS (SELECT dataset_id, line_no, position, column_name,
+                 CASE WHEN text IS NULL OR """ + _MISSING_SQL.replace("{t}", "text") + """ THEN NULL ELSE text END AS raw_value
+          FROM cells0),
+parsed AS (SELECT *, """ + business_number_sql("raw_value") + """ AS num, """ + datetime_sql("raw_value") + """ AS ts FROM cells),
+kinds AS (SELECT dataset_id, position, any_value(column_name) AS column_name, count(raw_value) AS non_null,
+                 CASE WHEN count(raw_value) > 0 THEN count(num) / count(raw_value) END AS numeric_share,
+                 CASE WHEN count(raw_value) > 0 THEN count(ts) / count(raw_value) END AS date_share
+          FROM parsed GROUP BY 1, 2)"""
+
+PROMOTE_COLUMN_TYPES_SQL = _CELLS_CTE + """
+SELECT dataset_id, position, column_name, non_null, numeric_share, date_share,
+       CASE WHEN numeric_share >= 0.8 THEN 'numeric' WHEN date_share >= 0.8 THEN 'datetime' ELSE 'text' END AS kind
+FROM kinds"""
+
+CLEANSE_NUMERIC_STRINGS_SQL = _CELLS_CTE + """
+SELECT raw_value, """ + business_number_sql("raw_value") + """ AS num_value, count(*) AS occurrences
+FROM cells WHERE raw_value IS NOT NULL GROUP BY raw_value"""
+
+INGEST_UPLOADED_FILES_SQL = _CELLS_CTE + """
+, k AS (SELECT dataset_id, position,
+               CASE WHEN numeric_share >= 0.8 THEN 'numeric' WHEN date_share >= 0.8 THEN 'datetime' ELSE 'text' END AS kind
+        FROM kinds)
+SELECT p.dataset_id, p.line_no, p.position, p.column_name, p.raw_value,
+       CASE WHEN k.kind = 'numeric' THEN p.num END AS num_value, CASE WHEN k.kind = 'datetime' THEN p.ts END AS ts_value,
+       coalesce(k.kind, 'text') AS kind
+FROM parsed p LEFT JOIN k USING (dataset_id, position)"""
+
+UPLOAD_COLUMN_CATALOG_SQL = _CELLS_CTE + """
+SELECT dataset_id, position, column_name,
+       list_filter(string_split_regex(lower(regexp_replace(column_name, '([a-z])([A-Z])', '\\1 \\2', 'g')), '[ _\\-]+'),
+                   lambda t: t <> '') AS tokens
+FROM cols"""
+
+PREVIEW_ROWS_SQL = _CELLS_CTE + """
+, firstn AS (SELECT dataset_id, line_no FROM st WHERE status = 'good'
+             QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY line_no) <= 20)
+SELECT c.dataset_id, c.line_no, c.position, coalesce(trim(c.raw_value), '') AS value
+FROM cells c JOIN firstn USING (dataset_id, line_no)"""
+
+UPLOAD_QUALITY_SUMMARY_SQL = _CELLS_CTE + """
+, w AS (SELECT dataset_id, count(*) AS ncols FROM cols GROUP BY 1),
+pres AS (SELECT dataset_id, count(raw_value) AS present FROM cells GROUP BY 1),
+recs AS (SELECT dataset_id, line_no, string_agg(coalesce(text, '<null>'), chr(31) ORDER BY position) AS t FROM cells0 GROUP BY 1, 2),
+d AS (SELECT dataset_id, count(*) - count(DISTINCT t) AS dups FROM recs GROUP BY 1)
+SELECT f.dataset_id, coalesce(g.good, 0) AS records, CAST(coalesce(w.ncols, 0) AS INTEGER) AS columns,
+       CASE WHEN coalesce(g.good, 0) * coalesce(w.ncols, 0) > 0 THEN 100.0 * coalesce(present, 0) / (g.good * w.ncols) END AS completeness,
+       coalesce(dups, 0) AS duplicate_records,
+       CASE WHEN coalesce(g.good, 0) > 0 THEN 100.0 * (1 - coalesce(dups, 0) / g.good) END AS uniqueness,
+       CASE WHEN coalesce(g.good, 0) + coalesce(g.malformed, 0) > 0
+            THEN 100.0 * coalesce(g.malformed, 0) / (coalesce(g.good, 0) + coalesce(g.malformed, 0)) END AS malformed_pct
+FROM upload_files f LEFT JOIN g USING (dataset_id) LEFT JOIN w USING (dataset_id) LEFT JOIN pres USING (dataset_id)
+LEFT JOIN d USING (dataset_id)"""
+
+DATASET_CATALOG_UPSERT_SQL = _CELLS_CTE + """
+, w AS (SELECT dataset_id, count(*) AS ncols FROM cols GROUP BY 1)
+SELECT f.dataset_id, f.user_id, f.file_name AS name, coalesce(g.good, 0) AS row_count,
+       CAST(coalesce(w.ncols, 0) AS INTEGER) AS column_count, f.uploaded_at AS created_at
+FROM upload_files f LEFT JOIN g USING (dataset_id) LEFT JOIN w USING (dataset_id)"""
