@@ -203,4 +203,6 @@ REFERENCE_SQL = {
     "upload_quality_summary": uploads.UPLOAD_QUALITY_SUMMARY_SQL,
     "dataset_catalog_upsert": uploads.DATASET_CATALOG_UPSERT_SQL,
     "stream_ingest_uploads": upload_ingest.STREAM_INGEST_UPLOADS_SQL,
+    "semantic_column_types": profiling.SEMANTIC_COLUMN_TYPES_SQL,
+    "quality_issues": quality.QUALITY_ISSUES_SQL,
 }

@@ -145,3 +145,25 @@ def _key_sql(t: str, c: str, typed: bool) -> str:
 
 
 DETECT_PRIMARY_KEYS_SQL = " UNION ALL ".join(_key_sql(t, c, typed) for t, cols in KEY_CANDIDATES.items() for c, typed in cols)
+
+_TIMESTAMP_COLUMNS = ("trans_ts", "ingested_at")
+
+
+def _semantic_sql(i: int, c: str) -> str:
+    v = _val(c)
+    if c in _TIMESTAMP_COLUMNS:
+        kind, avg_len = "'datetime'", "CAST(NULL AS DOUBLE)"
+    elif c in NUMERIC_STAT_COLUMNS:
+        kind = (f"CASE WHEN count(*) FILTER (WHERE {v} < 1900 OR {v} > 2100) = 0 THEN 'datetime' ELSE 'numeric' END")
+        avg_len = "CAST(NULL AS DOUBLE)"
+    else:
+        limit = 0.5 if set(pf.name_tokens(c)) & set(pf.DATE_NAME_TOKENS) else 0.8
+        parsed = f"try_strptime(trim({c}), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%m/%d/%Y', '%d %b %Y'])"
+        kind = (f"CASE WHEN count({parsed}) / count({c}) > {limit} THEN 'datetime' "
+                f"WHEN avg(length({c})) > 100 THEN 'text' ELSE 'categorical' END")
+        avg_len = f"avg(length({c}))"
+    return (f"SELECT '{c}' AS column_name, CASE WHEN count({v}) = 0 THEN 'unknown' ELSE {kind} END AS semantic_type, "
+            f"{avg_len} AS avg_length FROM transactions")
+
+
+SEMANTIC_COLUMN_TYPES_SQL = " UNION ALL ".join(_semantic_sql(i, c) for i, c in enumerate(ALL_COLUMNS))

@@ -203,3 +203,36 @@ SELECT *, 0.30 * completeness + 0.20 * uniqueness + 0.20 * consistency + 0.20 *
             WHEN 0.30 * completeness + 0.20 * uniqueness + 0.20 * consistency + 0.20 * validity + 0.10 * timeliness >= 60 THEN 'D'
             ELSE 'F' END AS grade
 FROM s"""
+
+
+
+def _issue_rows_sql() -> str:
+    parts = []
+    for pos, c in enumerate(ALL_COLUMNS, start=1):
+        v = _nn(c)
+        parts.append(f"SELECT CASE WHEN (count(*) - count({v})) / count(*) > 0.5 THEN 'critical' ELSE 'warning' END AS severity, "
+                     f"'completeness' AS category, '{c}' AS column_name, count(*) - count({v}) AS affected_rows, {pos} AS position "
+                     f"FROM transactions HAVING (count(*) - count({v})) / count(*) > 0.1")
+        if c not in _NUMERIC_TX:
+            parts.append(f"SELECT 'info', 'consistency', '{c}', count(DISTINCT {v}) - count(DISTINCT lower(CAST({v} AS VARCHAR))), {pos} "
+                         f"FROM transactions HAVING count(DISTINCT {v}) > 0 AND "
+                         f"100.0 * least(1.0, count(DISTINCT lower(CAST({v} AS VARCHAR))) / count(DISTINCT {v})) < 80")
+        if c in _VALIDITY_TX:
+            parts.append(f"SELECT 'warning', 'validity', '{c}', count(*) FILTER (WHERE {v} < 0), {pos} FROM transactions "
+                         f"HAVING count(*) FILTER (WHERE {v} < 0) > 0")
+        if c in _TS_TX:
+            parts.append(f"SELECT 'info', 'timeliness', '{c}', 0, {pos} FROM transactions HAVING "
+                         f"floor(date_diff('microsecond', max({c}), TIMESTAMP '2025-06-30 00:00:00') / 86400000000.0) > 365")
+    parts.append("SELECT CASE WHEN (n - dn) / n > 0.1 THEN 'critical' ELSE 'warning' END, 'uniqueness', NULL, n - dn, 0 "
+                 "FROM (SELECT count(*) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM transactions)) AS dn FROM transactions) "
+                 "WHERE n > 0 AND (n - dn) / n > 0.01")
+    return " UNION ALL ".join(parts)
+
+
+QUALITY_ISSUES_SQL = """
+WITH i AS (""" + _issue_rows_sql() + """)
+SELECT CAST(row_number() OVER (ORDER BY list_position(['critical', 'warning', 'info'], severity),
+                                        list_position(['completeness', 'uniqueness', 'consistency', 'validity', 'timeliness'], category),
+                                        position) AS INTEGER) AS rank,
+       severity, category, column_name, CAST(affected_rows AS BIGINT) AS affected_rows
+FROM i QUALIFY rank <= 20"""
