@@ -149,3 +149,61 @@ def executive_overview(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("dominant_value").alias("section"), F.col("column_name").alias("name"), F.col("share_pct").alias("value"),
         F.col("top_value").alias("label"))
     return k.unionByName(h).unionByName(f).unionByName(top).unionByName(growth).unionByName(dom)
+
+
+def _clamp_sql(x: str) -> str:
+    return f"least(100.0, greatest(0.0, {x}))"
+
+
+def _components_sql() -> str:
+    from ledgerscope.plans.anomalies import ANOMALY_RATE_SQL
+    from ledgerscope.plans.drivers import HALF_OVER_HALF_GROWTH_SQL
+    from ledgerscope.plans.quality import QUALITY_SCORECARD_SQL
+
+    return f"""
+q AS (SELECT overall AS quality FROM ({QUALITY_SCORECARD_SQL})),
+g AS (SELECT {_clamp_sql("50.0 + 5.0 * coalesce((SELECT growth_pct FROM (" + HALF_OVER_HALF_GROWTH_SQL + ") WHERE measure = 'revenue'), 0.0)")} AS growth),
+pr AS (SELECT CASE WHEN coalesce(sum(revenue), 0) <= 0 THEN 80.0 ELSE {_clamp_sql("500.0 * sum(profit) / sum(revenue)")} END AS profitability
+       FROM ({with_current(" SELECT revenue, profit FROM cur WHERE revenue IS NOT NULL AND profit IS NOT NULL")})),
+fs AS (SELECT score AS stability FROM ({FORECAST_STABILITY_SQL})),
+ar AS (SELECT {_clamp_sql("100.0 - 10.0 * rate_pct")} AS anomaly_control FROM ({ANOMALY_RATE_SQL}))"""
+
+
+HEALTH_SCORE_SQL = "WITH " + _components_sql() + """,
+c AS (SELECT * FROM q, g, pr, fs, ar),
+l AS (SELECT 'quality' AS component, quality AS score, 0.30 AS weight FROM c
+      UNION ALL SELECT 'growth', growth, 0.20 FROM c UNION ALL SELECT 'profitability', profitability, 0.20 FROM c
+      UNION ALL SELECT 'stability', stability, 0.15 FROM c UNION ALL SELECT 'anomaly_control', anomaly_control, 0.15 FROM c)
+SELECT component, CAST(score AS DOUBLE) AS score, CAST(weight AS DOUBLE) AS weight, CAST(score * weight AS DOUBLE) AS weighted FROM l
+UNION ALL SELECT 'overall', sum(score * weight), 1.0, sum(score * weight) FROM l"""
+
+HEALTH_TIMELINE_SQL = "WITH " + _components_sql() + """,
+k AS (""" + with_current(""" SELECT txn_id, trans_ts, revenue, ntile(5) OVER (ORDER BY trans_ts, txn_id) AS slice,
+                                     count(*) OVER () AS n FROM cur""") + """),
+tm AS (SELECT avg(revenue) AS total_mean FROM k),
+s AS (SELECT slice, avg(revenue) AS sm, max(trans_ts) AS last_ts FROM k WHERE n >= 10 GROUP BY slice)
+SELECT CAST(slice AS INTEGER) AS slice, CAST(last_ts AS DATE) AS period,
+       """ + _clamp_sql("0.35 * quality + 0.35 * " + _clamp_sql(
+    "50.0 + 100.0 * (CASE WHEN total_mean <= 0 THEN 1.0 ELSE sm / total_mean END - 1)") + " + 0.3 * profitability") + """ AS score
+FROM s, tm, q, pr"""
+
+
+def _executive_facts_sql() -> str:
+    from ledgerscope.plans.anomalies import ANOMALY_RATE_SQL
+    from ledgerscope.plans.drivers import HALF_OVER_HALF_GROWTH_SQL
+    from ledgerscope.plans.performance import CONCENTRATION_SHARES_SQL
+    from ledgerscope.plans.trends import PEARSON_MATRIX_SQL
+
+    totals = with_current(" SELECT sum(revenue) AS total_revenue, CASE WHEN count(profit) > 0 THEN sum(profit) "
+                          "ELSE 0.15 * sum(revenue) END AS total_profit FROM cur")
+    return f"""
+SELECT t.total_revenue, t.total_profit,
+       (SELECT growth_pct FROM ({HALF_OVER_HALF_GROWTH_SQL}) WHERE measure = 'revenue') AS growth_pct,
+       c.top_key AS top_category, c.top_share_pct AS top_category_share_pct,
+       (SELECT a || '~' || b FROM ({PEARSON_MATRIX_SQL}) WHERE rank = 1) AS strongest_pair,
+       (SELECT r FROM ({PEARSON_MATRIX_SQL}) WHERE rank = 1) AS strongest_r,
+       (SELECT rate_pct FROM ({ANOMALY_RATE_SQL})) AS anomaly_rate_pct
+FROM ({totals}) t LEFT JOIN (SELECT * FROM ({CONCENTRATION_SHARES_SQL}) WHERE dimension = 'category') c ON true"""
+
+
+EXECUTIVE_FACTS_SQL = _executive_facts_sql()
