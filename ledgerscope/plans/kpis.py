@@ -110,3 +110,31 @@ SELECT kpi_name, column_name, agg, value,
        CASE WHEN agg IN ('sum', 'mean') THEN CASE WHEN tv > 2 THEN 'up' WHEN tv < -2 THEN 'down' WHEN tv IS NOT NULL THEN 'flat' END END AS trend,
        CASE WHEN agg IN ('sum', 'mean') THEN tv END AS trend_value
 FROM vals LEFT JOIN tr ON tr.m = vals.column_name""")
+
+
+def _scaled_sql(steps) -> tuple[str, str]:
+    num = "abs(revenue)"
+    suffix = "''"
+    for threshold, div, suf in reversed(steps):
+        num = f"CASE WHEN abs(revenue) >= {threshold!r} THEN abs(revenue) / {div!r} ELSE {num} END"
+        suffix = f"CASE WHEN abs(revenue) >= {threshold!r} THEN '{suf}' ELSE {suffix} END"
+    return num, suffix
+
+
+def _labels_sql() -> str:
+    from ledgerscope.functions.formatting import INR_STEPS, USD_STEPS
+
+    un, us = _scaled_sql(USD_STEPS)
+    inn, ins = _scaled_sql(INR_STEPS)
+    sign = "CASE WHEN revenue < 0 THEN '-' ELSE '' END"
+    whole = "abs(revenue) < 1000 AND abs(revenue) = floor(abs(revenue))"
+    pct = "CASE WHEN abs(coalesce(discount, 0.0)) <= 1 THEN coalesce(discount, 0.0) * 100.0 ELSE coalesce(discount, 0.0) END"
+    return with_current(f"""
+SELECT txn_id, {sign} || '$' || printf('%.2f', {un}) || {us} AS usd,
+       {sign} || '₹' || printf('%.2f', {inn}) || {ins} AS inr,
+       {sign} || CASE WHEN {whole} THEN CAST(CAST(abs(revenue) AS BIGINT) AS VARCHAR) ELSE printf('%.2f', {un}) END || {us} AS compact,
+       printf('%.2f', {pct}) || '%' AS pct
+FROM cur WHERE revenue IS NOT NULL""")
+
+
+COMPACT_AMOUNT_LABELS_SQL = _labels_sql()
