@@ -209,4 +209,5 @@ REFERENCE_SQL = {
     "health_timeline": health.HEALTH_TIMELINE_SQL,
     "executive_facts": health.EXECUTIVE_FACTS_SQL,
     "compact_amount_labels": kpis.COMPACT_AMOUNT_LABELS_SQL,
+    "export_dataset_csv": transactions.EXPORT_DATASET_CSV_SQL,
 }

@@ -38,14 +38,17 @@ EXPORT_COLUMNS = ("txn_id", "customer_id", "trans_ts", "category", "revenue", "n
 
 def export_csv(df: DataFrame, out_dir: str) -> None:
     """Comma-separated UTF-8 files with a header line each; null as an empty field; fields with commas,
-    quotes or line breaks quoted with doubled inner quotes; timestamps as yyyy-MM-dd HH:mm:ss."""
+    quotes or line breaks quoted with doubled inner quotes; timestamps as yyyy-MM-dd HH:mm:ss. Leading and
+    trailing spaces of values are kept (Spark's CSV writer trims them unless told otherwise)."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("encoding", "UTF-8").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(out_dir))
 
 
 def read_exported_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("inferSchema", False).option("encoding", "UTF-8").csv(out_dir))
 
 
@@ -62,3 +65,7 @@ def export_dataset_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
 MERGE_TRANSACTION_VERSIONS_SQL = with_current("""
 SELECT txn_id, order_id, customer_id, trans_ts, ingested_at, region, country, category, product, channel, quantity,
        unit_price, discount, revenue, cost, profit, payment_method, status, notes FROM cur""")
+
+EXPORT_DATASET_CSV_SQL = with_current("""
+SELECT CAST(txn_id AS VARCHAR) AS txn_id, customer_id, strftime(trans_ts, '%Y-%m-%d %H:%M:%S') AS trans_ts, category,
+       CAST(revenue AS VARCHAR) AS revenue, notes FROM cur""")
