@@ -339,6 +339,17 @@ def _tree_predictions(series: DataFrame, kind: str, validation: bool, horizon: i
     return _rollout(states, trees, weights, kind == "forest", "steps")
 
 
+def _both_tree_kinds(series: DataFrame, validation: bool, horizon: int) -> list[tuple[str, DataFrame]]:
+    """Boosted and forest predictions; the two independent model fits are submitted from two threads so
+    that their Spark jobs share the cluster instead of running one after the other."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    kinds = ("boosted", "forest")
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        futures = [pool.submit(_tree_predictions, series, k, validation, horizon) for k in kinds]
+        return [(k, f.result()) for k, f in zip(kinds, futures)]
+
+
 def _validation_metrics(series: DataFrame) -> DataFrame:
     """(series, model, mae, rmse, mape, r2) of every candidate on the validation part of every series."""
     s = split_train_validation(series)
@@ -347,8 +358,7 @@ def _validation_metrics(series: DataFrame) -> DataFrame:
         "series", "i", "y", (F.col("intercept") + F.col("slope") * F.col("i")).alias("pred"), F.lit("linear").alias("model"))
     actual = s.where("is_val").select("series", "i", "y")
     parts = [lin]
-    for kind in ("boosted", "forest"):
-        p = _tree_predictions(s, kind, True, 0)
+    for kind, p in _both_tree_kinds(s, True, 0):
         parts.append(actual.join(p, ["series", "i"]).withColumn("model", F.lit(kind)))
     holt = _holt_predictions(s, True, 0).drop("part")
     parts.append(actual.join(holt, ["series", "i"]).withColumn("model", F.lit("holt")))
@@ -367,8 +377,8 @@ def _future_predictions(series: DataFrame, horizon: int) -> DataFrame:
         F.lit("linear").alias("model"))
     n = series.groupBy("series").agg(F.count(F.lit(1)).alias("n"))
     parts = [lin]
-    for kind in ("boosted", "forest"):
-        p = _tree_predictions(series, kind, False, horizon).join(n, "series")
+    for kind, p in _both_tree_kinds(series, False, horizon):
+        p = p.join(n, "series")
         parts.append(p.select("series", (F.col("i") - F.col("n") + 1).alias("d"), "pred", F.lit(kind).alias("model")))
     h = _holt_predictions(series, False, horizon).join(n, "series")
     parts.append(h.select("series", (F.col("i") - F.col("n") + 1).alias("d"), "pred", F.lit("holt").alias("model")))
@@ -394,8 +404,8 @@ def tree_model_forecasts(spark: SparkSession, base_dir: str, horizon: int = HORI
     series = _eligible(spark, base_dir)
     n = series.groupBy("series").agg(F.count(F.lit(1)).alias("n"), F.max("day").alias("_last"))
     out = None
-    for kind in ("boosted", "forest"):
-        p = _tree_predictions(series, kind, False, horizon).join(n, "series")
+    for kind, p in _both_tree_kinds(series, False, horizon):
+        p = p.join(n, "series")
         d = (F.col("i") - F.col("n") + 1).cast("int")
         part = p.select(F.col("series").alias("region"), F.lit(kind).alias("model"), d.alias("d"),
                         F.date_add("_last", d).alias("day"), F.col("pred").alias("value"))
