@@ -283,3 +283,29 @@ def test_kendall_blocks_agree_with_brute_force(spark):
     finally:
         kendall.MIN_BLOCK_ROWS = old
     assert n == 900 and math.isclose(tau, _tau_b_brute(x, y), rel_tol=1e-9)
+
+
+def test_domain_tags_match_file_name_prefixes(spark):
+    # The file names carry the business domain of each made-up upload; the tagger never sees them.
+    expected = {"saas": "SaaS", "hr": "HR", "marketing": "Marketing", "logistics": "Logistics", "finance": "Finance",
+                "retail": "Retail", "misc": "Generic"}
+    out = JOBS["classify_dataset_domains"](spark, data_dir("sf0.01")).toPandas()
+    hits = [expected.get(name.split("_")[0]) == dom for name, dom in zip(out["file_name"], out["domain"])]
+    assert sum(hits) >= 0.8 * len(hits)
+    assert out["confidence"].between(0, 0.99).all()
+
+
+def test_business_labels(spark):
+    from ledgerscope.functions.labels import business_label
+
+    names = ["unit_price_sum", "revenue", "customer_id", "shipDate", "order_count", "margin_mean", "amount_inr"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = [r[0] for r in df.select(business_label(F.col("n"))).collect()]
+    assert got == ["Total Unit Price", "Total Revenue", "Unique Customer", "Ship Date", "Unique Order", "Average Margin",
+                   "Amount"]
+
+
+def test_currency_evidence(spark):
+    out = JOBS["detect_currency"](spark, data_dir("sf0.01")).toPandas()
+    assert set(out["currency"]) <= {"USD", "INR"}
+    assert ((out["currency"] == "INR") == (out["evidence"] != "default")).all()
