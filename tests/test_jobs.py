@@ -309,3 +309,14 @@ def test_currency_evidence(spark):
     out = JOBS["detect_currency"](spark, data_dir("sf0.01")).toPandas()
     assert set(out["currency"]) <= {"USD", "INR"}
     assert ((out["currency"] == "INR") == (out["evidence"] != "default")).all()
+
+
+def test_roles_exclude_identifiers(spark):
+    from ledgerscope.operators.profile import column_roles
+
+    df = spark.createDataFrame([(1, 1001, 15.5, "A"), (2, 1002, 12.0, "B"), (3, 1003, 18.0, "A")],
+                               "RowID long, OrderID long, value double, category string")
+    roles = column_roles(df).toPandas().set_index("column_name")
+    assert list(roles.index[roles["analytic_measure"]]) == ["value"]
+    assert roles.loc["RowID", "role"] == "id" and roles.loc["OrderID", "role"] == "id"
+    assert roles.loc["category", "role"] == "dimension"
