@@ -79,3 +79,37 @@ def label_customers(scored: DataFrame) -> DataFrame:
     return (scored.withColumn("segment", segment_of("r", "f", "m"))
             .withColumn("churn_risk", churn_risk("r", "purchases"))
             .withColumn("clv", lifetime_value("spend", "purchases")))
+
+
+def pareto_facts(per_customer: DataFrame) -> DataFrame:
+    """One row of revenue concentration facts from per-customer (customer_id, spend, purchases) rows:
+    customers, total_spend, customers_to_80 (customers whose running spend, largest first, stays within
+    80 % of the total, plus one), pareto_pct, top10/top20_share_pct (first max(1, ⌊10 %⌋) and ⌊20 %⌋
+    customers), repeat buyers (purchases > 1), their rate and revenue share."""
+    from ledgerscope.operators.ranks import global_running_sum
+
+    c = global_running_sum(per_customer, [F.desc("spend"), F.asc("customer_id")], "spend",
+                           position_name="position", sum_name="cum_spend")
+    total = c.agg(F.sum("spend").alias("T"), F.count(F.lit(1)).alias("N"))
+    c = c.crossJoin(F.broadcast(total))
+    k10 = F.greatest(F.lit(1), F.floor(0.1 * F.col("N")))
+    k20 = F.greatest(F.lit(1), F.floor(0.2 * F.col("N")))
+    agg = c.groupBy("N", "T").agg(
+        F.count(F.when(F.col("cum_spend") <= 0.8 * F.col("T"), 1)).alias("_le80"),
+        F.sum(F.when(F.col("position") <= k10, F.col("spend"))).alias("_top10"),
+        F.sum(F.when(F.col("position") <= k20, F.col("spend"))).alias("_top20"),
+        F.count(F.when(F.col("purchases") > 1, 1)).alias("repeat_buyers"),
+        F.sum(F.when(F.col("purchases") > 1, F.col("spend"))).alias("_repeat_spend"))
+
+    def pct(part, whole):
+        return F.when(whole != 0, 100.0 * part / whole)
+
+    return agg.select(
+        F.col("N").alias("customers"), F.col("T").alias("total_spend"),
+        (F.col("_le80") + 1).alias("customers_to_80"),
+        (100.0 * (F.col("_le80") + 1) / F.col("N")).alias("pareto_pct"),
+        pct(F.col("_top10"), F.col("T")).alias("top10_share_pct"),
+        pct(F.col("_top20"), F.col("T")).alias("top20_share_pct"),
+        F.col("repeat_buyers"),
+        (100.0 * F.col("repeat_buyers") / F.col("N")).alias("repeat_rate_pct"),
+        pct(F.coalesce(F.col("_repeat_spend"), F.lit(0.0)), F.col("T")).alias("repeat_share_pct"))

@@ -104,26 +104,7 @@ def _curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue concentration across customers: customers to reach 80 %, top-decile and top-quintile shares
     and repeat buyers, as one row."""
-    c = _curve(spark, base_dir)
-    total = c.agg(F.sum("spend").alias("T"), F.count(F.lit(1)).alias("N"))
-    c = c.crossJoin(F.broadcast(total))
-    k10 = F.greatest(F.lit(1), F.floor(0.1 * F.col("N")))
-    k20 = F.greatest(F.lit(1), F.floor(0.2 * F.col("N")))
-    agg = c.groupBy("N", "T").agg(
-        F.count(F.when(F.col("cum_spend") <= 0.8 * F.col("T"), 1)).alias("_le80"),
-        F.sum(F.when(F.col("position") <= k10, F.col("spend"))).alias("_top10"),
-        F.sum(F.when(F.col("position") <= k20, F.col("spend"))).alias("_top20"),
-        F.count(F.when(F.col("purchases") > 1, 1)).alias("repeat_buyers"),
-        F.sum(F.when(F.col("purchases") > 1, F.col("spend"))).alias("_repeat_spend"))
-    return agg.select(
-        F.col("N").alias("customers"), F.col("T").alias("total_spend"),
-        (F.col("_le80") + 1).alias("customers_to_80"),
-        (100.0 * (F.col("_le80") + 1) / F.col("N")).alias("pareto_pct"),
-        share_pct(F.col("_top10"), F.col("T")).alias("top10_share_pct"),
-        share_pct(F.col("_top20"), F.col("T")).alias("top20_share_pct"),
-        F.col("repeat_buyers"),
-        (100.0 * F.col("repeat_buyers") / F.col("N")).alias("repeat_rate_pct"),
-        share_pct(F.coalesce(F.col("_repeat_spend"), F.lit(0.0)), F.col("T")).alias("repeat_share_pct"))
+    return cu.pareto_facts(customer_aggregates(spark, base_dir))
 
 
 CUSTOMER_PARETO_SQL = with_current(_RFM_CTE + """

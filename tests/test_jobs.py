@@ -320,3 +320,27 @@ def test_roles_exclude_identifiers(spark):
     assert list(roles.index[roles["analytic_measure"]]) == ["value"]
     assert roles.loc["RowID", "role"] == "id" and roles.loc["OrderID", "role"] == "id"
     assert roles.loc["category", "role"] == "dimension"
+
+
+def test_pareto_facts_on_ten_customers(spark):
+    from ledgerscope.operators.customers import pareto_facts, rfm_aggregates
+
+    # made-up customers for the test: ten customers with two equal purchases each
+    spend = [500, 400, 250, 150, 50, 50, 25, 25, 25, 25]
+    rows = [(f"Cust_{i + 1}", s / 2.0, dt) for i, s in enumerate(spend) for dt in ("2024-01-01", "2024-02-01")]
+    df = spark.createDataFrame(rows, "customer_id string, revenue_usd double, d string").withColumn("ts", F.to_timestamp("d"))
+    facts = pareto_facts(rfm_aggregates(df, "customer_id", "revenue_usd", "ts")).collect()[0]
+    assert facts["total_spend"] == 1500.0 and facts["customers"] == 10
+    assert math.isclose(facts["top10_share_pct"], 100 * 500 / 1500)
+    assert math.isclose(facts["top20_share_pct"], 100 * 900 / 1500)
+    assert facts["repeat_rate_pct"] == 100.0
+
+
+def test_planted_outlier_is_flagged(spark):
+    from ledgerscope.operators.anomaly import iqr_votes, mad_votes, to_long, zscore_votes
+
+    # made-up series for the test: 30 amounts around 50 with one planted 500 at row 10
+    rows = [(i, 500.0 if i == 10 else 50.0 + i % 3) for i in range(30)]
+    long = to_long(spark.createDataFrame(rows, "id int, amount double"), "id", ["amount"])
+    for voter in (zscore_votes, iqr_votes, mad_votes):
+        assert [r["id"] for r in voter(long).collect()] == [10]
