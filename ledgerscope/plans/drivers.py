@@ -61,7 +61,15 @@ DRIVER_DIMENSIONS = ("category", "region", "product")
 
 def driver_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """(drivers, totals): ranked drivers of the half-over-half revenue change and the period totals."""
-    halved = _halved_rows(spark, base_dir, [*DRIVER_DIMENSIONS, "customer_id", "discount", "quantity"])
+    cur = current_transactions(spark, base_dir, ["txn_id", "trans_ts", "revenue", *DRIVER_DIMENSIONS, "customer_id",
+                                                 "discount", "quantity"])
+    return attribute_change(cur, read_table(spark, base_dir, "accounts"))
+
+
+def attribute_change(rows: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(drivers, totals) from rows with txn_id, trans_ts, revenue, category, region, product, customer_id,
+    discount and quantity, and accounts with customer_id and segment."""
+    halved = materialize(chronological_halves(rows.where(F.col("revenue").isNotNull()), list(CHRONO)))
     totals = _totals(halved)
     valid = totals.where((F.col("n") >= 8) & (F.col("prior_total") != 0) & (F.col("change") != 0)).select("change")
     dims = (halved.select("half", "revenue", *[norm_key(d).alias(d) for d in DRIVER_DIMENSIONS])
@@ -73,7 +81,7 @@ def driver_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
     per_customer = (halved.where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id").agg(F.sum(F.when(F.col("half") == 1, F.col("revenue"))).alias("pr"),
                                                 F.sum(F.when(F.col("half") == 2, F.col("revenue"))).alias("cr")))
-    acc = read_table(spark, base_dir, "accounts").select("customer_id", norm_key("segment").alias("key"))
+    acc = accounts.select("customer_id", norm_key("segment").alias("key"))
     by_seg = (per_customer.join(acc, "customer_id").where(F.col("key").isNotNull())
               .groupBy("key").agg(F.sum("pr").alias("pr"), F.sum("cr").alias("cr"))
               .withColumn("dimension", F.lit("segment")))

@@ -344,3 +344,37 @@ def test_planted_outlier_is_flagged(spark):
     long = to_long(spark.createDataFrame(rows, "id int, amount double"), "id", ["amount"])
     for voter in (zscore_votes, iqr_votes, mad_votes):
         assert [r["id"] for r in voter(long).collect()] == [10]
+
+
+def test_decline_is_attributed_to_the_falling_category(spark):
+    from ledgerscope.plans.drivers import attribute_change
+
+    # made-up sales for the test: A falls from 100 to 20 a day while B stays at 50
+    rows = []
+    for d in range(20):
+        for j, cat in enumerate(("A", "B")):
+            value = (100.0 if d < 10 else 20.0) if cat == "A" else 50.0
+            rows.append((d * 2 + j, f"2026-01-{d + 1:02d} 0{j}:00:00", value, cat, "North", f"P{cat}", None, 0.0, 1))
+    df = spark.createDataFrame(rows, "txn_id long, ts string, revenue double, category string, region string, "
+                                     "product string, customer_id string, discount double, quantity long")
+    df = df.withColumn("trans_ts", F.to_timestamp("ts")).drop("ts")
+    accounts = spark.createDataFrame([], "customer_id string, segment string")
+    drivers, totals = attribute_change(df, accounts)
+    t = totals.collect()[0]
+    assert (t["prior_total"], t["current_total"], t["direction"]) == (1500.0, 700.0, "decline")
+    top = drivers.where("rank = 1").collect()[0]
+    assert (top["dimension"], top["key"], top["abs_change"]) in {("category", "a", 800.0), ("product", "pa", 800.0)}
+    assert top["contribution_pct"] == 100.0
+
+
+def test_linear_forecast_on_a_trend(spark):
+    from ledgerscope.plans.forecasting import linear_points_table
+
+    # made-up daily series for the test: a straight trend with a small wave
+    rows = [("s", i, 100 + 5 * i + math.sin(i)) for i in range(40)]
+    series = spark.createDataFrame(rows, "series string, i long, y double").withColumn(
+        "day", F.date_add(F.lit("2026-01-01").cast("date"), F.col("i").cast("int")))
+    pts = linear_points_table(series, horizon=7).orderBy("d").toPandas()
+    assert list(pts["d"]) == list(range(1, 8))
+    assert np.allclose(pts["value"], 100 + 5 * (40 + pts["d"]), rtol=0.02)
+    assert (pts["upper"] - pts["lower"]).is_monotonic_increasing
