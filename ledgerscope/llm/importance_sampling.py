@@ -5,7 +5,7 @@ corpus. The log ratio of what they give a text is its importance weight. Texts a
 replacement in proportion to their weights by adding Gumbel noise to each log weight and keeping the top k.
 
 Most n-grams are too rare for their ratio to mean anything, and in a long text their noise would drown the few
-that matter. N-grams therefore count only if labelled unwanted texts have them significantly more often
+that matter. N-grams therefore count only if labelled unwanted texts have them significantly and several times more often
 than wanted ones. How many texts to keep follows from the labels too: as many as have a weight above the
 cut that best separates labelled wanted and unwanted texts.
 """
@@ -71,7 +71,7 @@ def ngram_weights(texts: DataFrame, significance: float = 4.0) -> np.ndarray:
     spread = F.sqrt(share * (1 - share) * (1 / n_wanted + 1 / n_unwanted))
     ratio = F.log(((F.col("wanted") + 0.5) / n_wanted) / ((F.col("raw") + 0.5) / n_raw))
     telling = counts.where((F.col("unwanted") / n_unwanted - F.col("wanted") / n_wanted > significance * spread)
-                           & (ratio < -1)).select("bucket", ratio.alias("weight")).toPandas()
+                           & (ratio < -1.5)).select("bucket", ratio.alias("weight")).toPandas()
     weights = np.zeros(1 << BUCKET_BITS)
     weights[telling["bucket"].to_numpy(np.int64)] = telling["weight"].to_numpy()
     return weights
