@@ -26,6 +26,8 @@ from ledgerscope.llm.hashing import mix, pieces, range_hash, range_sums, utf8
 from ledgerscope.operators.ranks import materialize
 
 GRAM = 32
+#: Stands for the hash of a run that its own text has had before.
+SEEN = 0
 #: Runs whose suffixes are sorted together.
 SORTED_RUNS = 4096
 
@@ -73,8 +75,15 @@ def _runs(length: int):
             shape = mix((back * 128 + count).astype(np.uint64))
             whole = mix(range_hash(sums, start, start + count + length - 1) + shape)
             place = _place(batch.column("text_hash").to_numpy()[row], start - bounds[row], count, back)
+            gram = range_hash(sums, anchor, anchor + GRAM)
+            # Texts that say one thing over and over would make its anchor a hot key. What a text repeats of
+            # itself needs no comparison with others, so those runs go anywhere.
+            order = np.lexsort((whole, row))
+            again = order[1:][(whole[order[1:]] == whole[order[:-1]]) & (row[order[1:]] == row[order[:-1]])]
+            whole[again] = SEEN
+            gram[again] = mix(gram[again] + place[again].astype(np.uint64) * np.uint64(3))
             yield pa.RecordBatch.from_pydict({
-                "gram": range_hash(sums, anchor, anchor + GRAM).view(np.int64), "run": whole.view(np.int64),
+                "gram": gram.view(np.int64), "run": whole.view(np.int64),
                 "doc": batch.column("doc").take(pa.array(row)), "place": place})
     return run
 
@@ -213,7 +222,7 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     runs = rows.mapInArrow(_runs(length), f"gram long, run long, doc {kind}, place long")
     in_order = Window.partitionBy("gram", "run").orderBy(F.asc_nulls_last("doc"), "place")
     alike = Window.partitionBy("gram")
-    marked = (runs.withColumn("repeated", F.rank().over(in_order) > 1)
+    marked = (runs.withColumn("repeated", (F.rank().over(in_order) > 1) | (F.col("run") == SEEN))
               .withColumn("shared", F.min("run").over(alike) != F.max("run").over(alike)).where("repeated or shared"))
     marks = materialize(marked.groupBy("doc").agg(
         F.collect_list(F.when(F.col("repeated"), F.col("place"))).alias("repeated"),
