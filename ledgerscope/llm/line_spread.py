@@ -29,7 +29,7 @@ def _line_hashes(text: Column, least_chars: int) -> Column:
 
 def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, min_chars: int = 10,
                       min_variety: float = 0.5) -> DataFrame:
-    """Documents' boilerplate lines: a row (``doc_id``, ``line``) for each, ``line`` being its hash.
+    """Documents' boilerplate lines: a row (``doc_id``, ``line``) for each occurrence, ``line`` being its hash.
 
     A line is boilerplate if at least ``min_sites`` distinct sites have it and its distinct pairs of neighbour
     lines are at least ``min_variety`` of its occurrences. Null sites don't count. Lines of fewer than
@@ -58,7 +58,7 @@ def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_si
     exact = distinct("site").join(distinct("around"), ["line", "n"]).select(
         "line", "n", F.col("distinct_site").alias("sites"), F.col("distinct_around").alias("surroundings"))
     found = sketched.where(~unsure & enough).select("line").union(exact.where(enough).select("line"))
-    return repeated.join(found.select(key), F.col("line") == F.col("key")).select(F.col("doc").alias(doc_id), "line").distinct()
+    return repeated.join(found.select(key), F.col("line") == F.col("key")).select(F.col("doc").alias(doc_id), "line")
 
 
 def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
