@@ -1,8 +1,7 @@
-"""Business labels for technical column names, as native Column expressions.
+"""Readable labels for technical column names.
 
-camelCase and snake_case names are split into words. Aggregate suffixes (_sum, _avg/_mean, _nunique/_count/_distinct) become "Total", "Average" and
-"Unique" prefixes; underscores become spaces; words are capitalised and currency unit words dropped;
-amount-like names read as totals and id-like customer or order names as unique counts.
+A name is cut into words at separators and changes of case. Words that business tables abbreviate are
+written out by a small dictionary; every other word is capitalised.
 """
 
 from __future__ import annotations
@@ -10,35 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Currency unit words left out of labels.
-UNIT_WORDS = ("INR", "USD", "EUR", "GBP")
-
-# Name suffix → label prefix (the first matching suffix wins).
-SUFFIXES = (("_sum", "Total"), (" sum", "Total"), ("_mean", "Average"), (" mean", "Average"), ("_avg", "Average"),
-            (" avg", "Average"), ("_nunique", "Unique"), (" nunique", "Unique"), ("_distinct", "Unique"),
-            (" distinct", "Unique"), ("_count", "Unique"), (" count", "Unique"))
+#: Abbreviations and how they read in a label.
+WRITTEN_OUT = {
+    "amt": "Amount", "avg": "Average", "cac": "CAC", "ctr": "CTR", "cust": "Customer", "dept": "Department",
+    "desc": "Description", "dt": "Date", "id": "ID", "kg": "(kg)", "mrr": "MRR", "no": "Number", "num": "Number",
+    "pct": "(%)", "qty": "Quantity", "sku": "SKU", "ts": "Time", "txn": "Transaction", "url": "URL",
+}
 
 
 def business_label(name: Column) -> Column:
-    c = F.trim(name)
-    low = F.lower(c)
-    prefix = F.lit(None).cast("string")
-    stem = c
-    for suf, word in reversed(SUFFIXES):
-        hit = low.endswith(suf)
-        prefix = F.when(hit, F.lit(word)).otherwise(prefix)
-        stem = F.when(hit, F.substring(c, F.lit(1), F.length(c) - len(suf))).otherwise(stem)
-    spaced = F.regexp_replace(F.regexp_replace(stem, "_", " "), "([a-z0-9])([A-Z])", "$1 $2")
-    words = F.split(F.trim(spaced), "\\s+")
-    kept = F.filter(words, lambda w: (w != "") & ~F.upper(w).isin(*UNIT_WORDS))
-    label = F.array_join(F.transform(kept, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 10_000)))), " ")
-    ll = F.lower(label)
-    amount = (ll.contains("revenue") | ll.contains("sales") | ll.contains("profit")) & ~(
-        ll.contains("average") | ll.contains("unique") | ll.contains("total"))
-    party = ll.contains("customer") | ll.contains("user") | ll.contains("client") | ll.contains("order")
-    idish = ll.contains("id") | ll.contains("code")
-    unique_party = F.concat(F.lit("Unique "), F.trim(F.regexp_replace(F.regexp_replace(label, "Id", ""), "Code", "")))
-    plain = (F.when(amount, F.concat(F.lit("Total "), label))
-             .when(~(ll.contains("revenue") | ll.contains("sales") | ll.contains("profit")) & party & idish, unique_party)
-             .otherwise(label))
-    return F.when(prefix.isNotNull(), F.concat(prefix, F.lit(" "), label)).otherwise(plain)
+    """Label of a column name, for example "Churn (%)" for churn_pct."""
+    apart = F.regexp_replace(name, r"(\p{Ll}|\d)(\p{Lu})", "$1 $2")
+    words = F.filter(F.split(apart, r"[\s_.-]+"), lambda w: w != "")
+    known = F.create_map(*(F.lit(x) for pair in WRITTEN_OUT.items() for x in pair))
+    return F.array_join(F.transform(words, lambda w: F.coalesce(known[F.lower(w)], F.initcap(w))), " ")

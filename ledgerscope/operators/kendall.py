@@ -79,7 +79,8 @@ def kendall_tau_b_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> list[tup
     long = materialize(df.select(F.explode(rows).alias("p")).select("p.*")
                        .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
     ties = long.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("c"))
-    half = F.col("c") * (F.col("c") - 1) / 2
+    count = F.col("c").cast("decimal(18,0)")
+    half = F.floor(count * (count - 1) / 2).cast("decimal(38,0)")
     joint = {r["pair"]: (int(r["n"]), int(r["n3"])) for r in
              ties.groupBy("pair").agg(F.sum("c").alias("n"), F.sum(half).alias("n3")).collect()}
     by_a = {r["pair"]: int(r["t"]) for r in ties.groupBy("pair", "a").agg(F.sum("c").alias("c"))

@@ -103,7 +103,7 @@ def _column_scores(facts: DataFrame, as_of: dt.datetime) -> DataFrame:
                    .otherwise(100.0 * F.least(F.lit(1.0), F.col("distinct_lower") / F.col("distinct"))))
     validity = F.when(F.col("validity_checked") & (F.col("non_null") > 0),
                       100.0 * (1 - F.col("negatives") / F.col("non_null"))).otherwise(100.0)
-    age = whole_days(F.col("newest"), F.lit(as_of).cast("timestamp_ntz"))
+    age = whole_days(F.col("newest"), F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
     return (facts.withColumn("null_share", null_share).withColumn("consistency", consistency)
             .withColumn("validity", validity).withColumn("age_days", age))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ledgerscope.operators.series import daily_series, error_metrics, fit_line, split_train_validation
 from ledgerscope.plans.sql_common import with_current
-from ledgerscope.session import ensure_checkpoint_dir
+from ledgerscope.session import ensure_checkpoint_dir, result_folder
 from ledgerscope.sources.transactions import MEASURES, current_transactions, norm_key
 
 HORIZON = 30
@@ -435,7 +435,7 @@ HORIZONS = (7, 30, 90)
 def many_series_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every region series: fit the four candidates, keep the best by validation error and forecast
     7, 30 and 90 days ahead with an interval of ±1.96·σ·√d (σ: population std of validation errors).
-    When ``output_dir`` is given the forecasts are written there as parquet partitioned by horizon."""
+    The forecasts are written to ``output_dir`` (by default a new shared folder), partitioned by horizon."""
     series = _eligible(spark, base_dir)
     best = selection_table(series).select("series", "model", "rmse", "mae")
     sigma = best.select("series", "model", F.col("rmse").alias("sigma"))
@@ -446,10 +446,9 @@ def many_series_forecast(spark: SparkSession, base_dir: str, output_dir: str | N
     band = 1.96 * F.col("sigma") * F.sqrt(F.col("d"))
     res = out.select(F.col("series").alias("region"), "horizon", "model", "d", F.date_add("_last", F.col("d")).alias("day"),
                      F.col("pred").alias("value"), (F.col("pred") - band).alias("lower"), (F.col("pred") + band).alias("upper"))
-    if output_dir:
-        res.write.mode("overwrite").partitionBy("horizon").parquet(output_dir)
-        return spark.read.parquet(output_dir)
-    return res
+    output_dir = output_dir or result_folder(spark, "forecasts")
+    res.write.mode("overwrite").partitionBy("horizon").parquet(output_dir)
+    return spark.read.parquet(output_dir).select(*res.columns)
 
 
 SCENARIOS = (("base", 1.02), ("optimistic", 1.05), ("conservative", 0.97))

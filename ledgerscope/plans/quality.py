@@ -120,7 +120,7 @@ def timeliness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS
                                   F.col(f"_m{i}").alias("newest")) for i, c in enumerate(cols)])
         part = wide.select(F.explode(rows).alias("p")).select("p.*")
         out = part if out is None else out.unionByName(part)
-    age = whole_days(F.col("newest"), F.lit(as_of).cast("timestamp_ntz"))
+    age = whole_days(F.col("newest"), F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
     return (out.where(F.col("newest").isNotNull()).withColumn("age_days", age)
             .withColumn("score", F.when(F.col("age_days") > 365, 50.0).when(F.col("age_days") > 90, 75.0)
                         .otherwise(100.0)))

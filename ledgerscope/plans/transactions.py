@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.session import ensure_checkpoint_dir
+from ledgerscope.session import result_folder
 from ledgerscope.sources.tables import read_table
 from ledgerscope.sources.transactions import latest_versions, nan_to_null
 from ledgerscope.sources.upserts import upsert
@@ -18,19 +15,18 @@ from ledgerscope.plans.sql_common import with_current
 def merge_transaction_load(load: DataFrame, table_dir: str) -> DataFrame:
     """Upsert one load of transaction rows into the current table at ``table_dir``.
 
-    Per txn_id the row with the greatest ingested_at wins, whatever the arrival order; only the hash
-    buckets of txn_ids present in the load are rewritten, and re-merging the same load changes nothing.
+    Per txn_id the row with the greatest ingested_at wins, whatever the arrival order; only rows that
+    are new or newer are added, and re-merging the same load adds nothing.
     """
     rows = latest_versions(load)
     return upsert(rows, table_dir, "txn_id", order_by="ingested_at")
 
 
 def merge_transaction_versions(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """One row per txn_id, its latest version, NaN as null; written to ``table_dir`` when given."""
+    """Merge the transactions into the current table at ``table_dir`` (by default a new shared folder) and
+    return it: one row per txn_id, its latest version, NaN as null."""
     tx = read_table(spark, base_dir, "transactions")
-    if table_dir:
-        return merge_transaction_load(tx, table_dir).select(*tx.columns)
-    return latest_versions(tx)
+    return merge_transaction_load(tx, table_dir or result_folder(spark, "current-transactions")).select(*tx.columns)
 
 
 EXPORT_COLUMNS = ("txn_id", "customer_id", "trans_ts", "category", "revenue", "notes")
@@ -55,8 +51,7 @@ def read_exported_csv(spark: SparkSession, out_dir: str) -> DataFrame:
 def export_dataset_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the current transactions as CSV files with a header and return them read back as text."""
     cur = nan_to_null(latest_versions(read_table(spark, base_dir, "transactions")))
-    if out_dir is None:
-        out_dir = os.path.join(ensure_checkpoint_dir(spark), f"export-{uuid.uuid4().hex}")
+    out_dir = out_dir or result_folder(spark, "export")
     export_csv(cur, out_dir)
     back = read_exported_csv(spark, out_dir)
     return back.select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])

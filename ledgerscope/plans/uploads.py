@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.labels import business_label
 from ledgerscope.functions.parsing import parse_business_number
 from ledgerscope.operators.grouping import top_k_per_group
 from ledgerscope.operators.ranks import materialize
+from ledgerscope.session import result_folder
 from ledgerscope.sources import uploads as up
 from ledgerscope.sources.tables import read_table
 from ledgerscope.sources.upserts import upsert
@@ -52,12 +53,11 @@ def _audit(files: DataFrame, classified: DataFrame) -> DataFrame:
 
 def audit_malformed_lines(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Good, blank and malformed records per uploaded file and the first bad line; the malformed lines
-    are written to ``quarantine_dir`` (dataset_id, line_no, reason, line) when given."""
+    are written to ``quarantine_dir`` (dataset_id, line_no, reason, line), by default a new shared folder."""
     files, lines = _inputs(spark, base_dir)
     classified = up.classify_lines(files, lines)
-    if quarantine_dir:
-        (classified.where(F.col("status") == "malformed").select("dataset_id", "line_no", "reason", "line")
-         .write.mode("overwrite").parquet(quarantine_dir))
+    (classified.where(F.col("status") == "malformed").select("dataset_id", "line_no", "reason", "line")
+     .write.mode("overwrite").parquet(quarantine_dir or result_folder(spark, "quarantine")))
     return _audit(files, classified)
 
 
@@ -93,15 +93,14 @@ def upload_column_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_uploaded_files(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed cells of every good record of every upload.
 
-    With ``output_dir`` the job also writes ``cells`` (partitioned by dataset_id, replaced per dataset
+    The job writes to ``output_dir`` (by default a new shared folder) ``cells`` (partitioned by dataset_id, replaced per dataset
     so that a rerun after a stop never duplicates a dataset), ``quarantine`` (malformed lines with the
     reason) and ``counts`` (good and malformed lines per dataset), and returns the written cells.
     """
     files, lines, classified, columns = _upload_stages(spark, base_dir)
+    output_dir = output_dir or result_folder(spark, "ingest")
     c = materialize(up.cells(classified, columns))
-    typed = up.typed_cells(c, up.column_kinds(c))
-    if not output_dir:
-        return typed
+    typed = up.typed_cells(c, up.column_kinds(c)).hint("rebalance", "dataset_id")
     (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
      .parquet(os.path.join(output_dir, "cells")))
     (classified.where(F.col("status") == "malformed").select("dataset_id", "line_no", "reason", "line")
@@ -134,7 +133,7 @@ def upload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     width = _record_widths(columns)
     c = up.cells(classified, columns)
     present = c.where(F.col("raw_value").isNotNull()).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_present"))
-    rec_text = F.when(F.col("file_format") == "json", F.to_json(F.col("record"))).otherwise(F.to_json(F.col("fields")))
+    rec_text = F.when(F.col("file_format") == "json", F.to_json(F.array_sort(F.map_entries("record")))).otherwise(F.to_json(F.col("fields")))
     recs = good.select("dataset_id", rec_text.alias("_t")).groupBy("dataset_id", "_t").agg(F.count(F.lit(1)).alias("_c"))
     dups = recs.groupBy("dataset_id").agg(F.sum("_c").alias("records"), (F.sum("_c") - F.count(F.lit(1))).alias("duplicate_records"))
     audit = _audit(files, classified)
@@ -164,12 +163,10 @@ def catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_catalog_upsert(spark: SparkSession, base_dir: str, catalog_dir: str | None = None) -> DataFrame:
-    """One catalogue row per uploaded dataset; with ``catalog_dir`` the rows are upserted by dataset_id
-    into that table (a rerun leaves exactly one row per dataset) and the table is returned."""
+    """One catalogue row per uploaded dataset, upserted by dataset_id into the table at ``catalog_dir`` (by
+    default a new shared folder). A rerun leaves exactly one row per dataset."""
     rows = catalog_rows(spark, base_dir)
-    if not catalog_dir:
-        return rows
-    return upsert(rows, catalog_dir, "dataset_id").select(*rows.columns)
+    return upsert(rows, catalog_dir or result_folder(spark, "catalogue"), "dataset_id").select(*rows.columns)
 
 
 def normalize_business_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,90 +175,125 @@ def normalize_business_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return columns.select("dataset_id", "position", "column_name", business_label(F.col("column_name")).alias("label"))
 
 
-# Our domain signatures: words that column names of each business domain tend to contain.
-DOMAIN_KEYWORDS = {
-    "SaaS": ("subscription", "mrr", "churn", "cac", "active", "plan", "license", "renewal"),
-    "Sales": ("revenue", "sales", "order", "deal", "quota", "invoice", "customer", "price"),
-    "Retail": ("sku", "store", "basket", "units", "category", "discount", "refund", "pos"),
-    "Marketing": ("campaign", "channel", "spend", "impressions", "clicks", "conversions", "ctr", "cpc"),
-    "Finance": ("account", "expenses", "profit", "margin", "balance", "period", "budget", "ledger"),
-    "HR": ("employee", "department", "salary", "hire", "attrition", "age", "tenure", "performance"),
-    "Logistics": ("shipment", "origin", "destination", "freight", "weight", "delivery", "carrier", "warehouse"),
-    "Healthcare": ("patient", "diagnosis", "icd", "cpt", "admission", "provider", "claim", "treatment"),
+#: Words of column names, and words among short text values, that speak for a business domain.
+DOMAIN_WORDS = {
+    "SaaS": (("subscription", "mrr", "arr", "churn", "cac", "plan", "seat"), ("trial", "starter", "enterprise")),
+    "Retail": (("sku", "store", "basket", "units", "category", "discount"), ("apparel", "grocery", "electronics", "beauty")),
+    "Marketing": (("campaign", "channel", "spend", "impressions", "clicks", "conversions"), ("email", "search", "affiliate", "display")),
+    "Finance": (("account", "ledger", "expenses", "profit", "margin", "period"), ("debit", "credit", "accrual")),
+    "HR": (("employee", "department", "salary", "hire", "attrition"), ("engineering", "recruiting", "hr", "ops")),
+    "Logistics": (("shipment", "ship", "origin", "destination", "freight", "delivery"), ("pallet", "container", "truck")),
+    "Healthcare": (("patient", "diagnosis", "admission", "ward", "dose"), ("inpatient", "outpatient", "cardiology")),
+    "Education": (("student", "course", "grade", "enrolment", "semester"), ("undergraduate", "postgraduate")),
+    "Manufacturing": (("machine", "batch", "defect", "downtime", "yield"), ("assembly", "scrap", "rework")),
+    "Hospitality": (("guest", "room", "booking", "checkin", "occupancy"), ("suite", "breakfast")),
+    "Energy": (("meter", "kwh", "tariff", "grid", "outage"), ("solar", "wind", "hydro")),
+    "Insurance": (("policy", "premium", "claim", "insured", "deductible"), ("liability", "collision")),
+    "Support": (("ticket", "agent", "resolution", "sla", "escalation"), ("resolved", "reopened")),
+    "Real estate": (("property", "rent", "lease", "tenant", "sqft"), ("apartment", "duplex")),
 }
+#: A domain needs two column names, or as much evidence from values. A name counts as two values.
+LEAST_EVIDENCE = 4
+
+
+def _value_words(cells: DataFrame) -> DataFrame:
+    """Distinct words of the short values without digits, per dataset."""
+    short = cells.where((F.length("raw_value") <= 40) & ~F.col("raw_value").rlike("[0-9]"))
+    words = F.filter(F.split(F.lower("raw_value"), r"[^\p{L}]+"), lambda w: w != "")
+    return short.select("dataset_id", F.explode(words).alias("word")).distinct()
 
 
-def classify_dataset_domains(spark: SparkSession, base_dir: str, threshold: float = 0.30) -> DataFrame:
-    """Business domain and confidence of every upload from its column names.
+def tag_domains(datasets: DataFrame, columns: DataFrame, cells: DataFrame) -> DataFrame:
+    """``dataset_id``, ``domain``, ``score`` and ``confidence`` of every dataset.
 
-    A keyword matches a column when either contains the other (lower-cased names); a domain scores the
-    share of its keywords matched; confidence = min(4·best score, 0.99); below ``threshold`` the dataset
-    is 'Generic'. The keyword table is small and fixed, so it is broadcast to the column rows.
+    The score adds up the distinct domain words among the column names and the values. The confidence is the
+    lead of the best domain over the second best, as a share of the best score and one (so it grows with the evidence).
     """
+    known = datasets.sparkSession.createDataFrame(
+        [(d, w, n) for d, (names, values) in DOMAIN_WORDS.items() for words, n in ((names, 2), (values, 1)) for w in words],
+        "domain string, word string, weight int")
+    named = columns.select("dataset_id", F.explode(up.name_tokens(F.trim("column_name"))).alias("word")).distinct()
+    said = named.withColumn("weight", F.lit(2)).unionByName(_value_words(cells).withColumn("weight", F.lit(1)))
+    scores = said.join(F.broadcast(known), ["word", "weight"]).groupBy("dataset_id", "domain").agg(F.sum("weight").alias("score"))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "domain")))
+    best = scores.groupBy("dataset_id").agg(ranked.alias("ranked")).select(
+        "dataset_id", F.get("ranked", F.lit(0))["domain"].alias("best"), (-F.get("ranked", F.lit(0))["minus"]).alias("score"),
+        F.coalesce(-F.get("ranked", F.lit(1))["minus"], F.lit(0)).alias("second"))
+    enough = F.col("score") >= LEAST_EVIDENCE
+    return datasets.select("dataset_id").join(best, "dataset_id", "left").select(
+        "dataset_id", F.when(enough, F.col("best")).otherwise("Generic").alias("domain"),
+        F.coalesce("score", F.lit(0)).cast("double").alias("score"),
+        F.when(enough, (F.col("score") - F.col("second")) / (F.col("score") + 1)).otherwise(0.0).alias("confidence"))
+
+
+def classify_dataset_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business domain of every upload from its column names and values, with the evidence's strength."""
     files, lines, classified, columns = _upload_stages(spark, base_dir)
-    kw = spark.createDataFrame([(d, k, len(ws)) for d, ws in DOMAIN_KEYWORDS.items() for k in ws],
-                               "domain string, keyword string, size int")
-    cols = columns.select("dataset_id", F.lower(F.trim("column_name")).alias("name")).where(F.length("name") > 0)
-    toks = cols.select("dataset_id", "name", F.explode(up.name_tokens(F.col("name"))).alias("token"))
-    hit = toks.join(F.broadcast(kw), F.col("name").contains(F.col("keyword")) | F.col("keyword").contains(F.col("token")))
-    scores = hit.groupBy("dataset_id", "domain").agg((F.count_distinct("keyword") / F.first("size")).alias("score"))
-    w = Window.partitionBy("dataset_id").orderBy(F.desc("score"), "domain")
-    best = scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    out = files.select("dataset_id", "file_name").join(best, "dataset_id", "left")
-    sc = F.coalesce("score", F.lit(0.0))
-    return out.select("dataset_id", "file_name",
-                      F.when(sc >= threshold, F.col("domain")).otherwise("Generic").alias("domain"),
-                      sc.alias("score"), F.least(F.lit(0.99), 4 * sc).alias("confidence"))
-
-
-# Name words of rupee amounts, and place names that put a dataset in an Indian context.
-INR_NAME_WORDS = ("rupee", "rupees", "inr", "rs", "crore", "crores", "lakh", "lakhs")
-INDIA_PLACES = ("india", "andhra", "telangana", "delhi", "mumbai", "karnataka", "maharashtra")
-GEO_NAME_PARTS = ("state", "region", "country", "city")
+    tags = tag_domains(files, columns, up.cells(classified, columns).where(F.col("raw_value").isNotNull()))
+    return files.select("dataset_id", "file_name").join(tags, "dataset_id")
+
+
+#: Currency that a word of a column name states.
+CURRENCY_NAMES = {"inr": "INR", "rupee": "INR", "rupees": "INR", "usd": "USD", "dollar": "USD", "dollars": "USD"}
+#: Currency of a country that a whole value names.
+COUNTRY_CURRENCIES = {"in": "INR", "ind": "INR", "india": "INR", "us": "USD", "usa": "USD", "united states": "USD"}
+
+
+def tag_currency(datasets: DataFrame, columns: DataFrame, cells: DataFrame) -> DataFrame:
+    """``dataset_id``, ``currency`` (INR or USD) and ``evidence`` of every dataset.
+
+    A column name that states a currency decides; else the country that most values name; else the more
+    frequent of the signs in front of amounts; else it is USD. Equal counts decide nothing.
+    """
+    def looked_up(word: Column, table: dict[str, str]) -> Column:
+        return F.create_map(*(F.lit(x) for pair in table.items() for x in pair))[word]
+
+    signs = F.when(F.col("raw_value").contains("₹"), "INR").when(F.col("raw_value").contains("$"), "USD")
+    stated = F.transform(up.name_tokens(F.trim("column_name")), lambda w: looked_up(w, CURRENCY_NAMES))
+    votes = (columns.select("dataset_id", F.lit(0).alias("kind"), F.explode(stated).alias("currency"))
+             .unionByName(cells.select("dataset_id", F.lit(1).alias("kind"), looked_up(
+                 F.lower(F.trim("raw_value")), COUNTRY_CURRENCIES).alias("currency")))
+             .unionByName(cells.select("dataset_id", F.lit(2).alias("kind"), signs.alias("currency"))))
+    lead = F.count_if(F.col("currency") == "INR") - F.count_if(F.col("currency") == "USD")
+    decided = (votes.where(F.col("currency").isNotNull()).groupBy("dataset_id", "kind").agg(lead.alias("lead")).where("lead <> 0")
+               .groupBy("dataset_id").agg(F.min(F.struct("kind", "lead")).alias("first")))
+    said = F.get(F.array(F.lit("column name"), F.lit("country values"), F.lit("amount signs")), F.col("first.kind"))
+    return datasets.select("dataset_id").join(decided, "dataset_id", "left").select(
+        "dataset_id", F.when(F.col("first.lead") > 0, "INR").otherwise("USD").alias("currency"),
+        F.coalesce(said, F.lit("default")).alias("evidence"))
 
 
 def detect_currency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """INR or USD per upload: rupee words (or the ₹ sign) in column names, or Indian places among the
-    values of geographic columns; USD otherwise."""
+    """Whether the amounts of every upload are in rupees or dollars, and what says so."""
     files, lines, classified, columns = _upload_stages(spark, base_dir)
-    toks = up.name_tokens(F.col("column_name"))
-    named = F.arrays_overlap(toks, F.array(*[F.lit(w) for w in INR_NAME_WORDS])) | F.col("column_name").contains("₹")
-    by_name = columns.where(named).select("dataset_id").distinct().withColumn("_name", F.lit(True))
-    c = up.cells(classified, columns).where(F.col("raw_value").isNotNull())
-    geo = sum([F.lower("column_name").contains(p).cast("int") for p in GEO_NAME_PARTS[1:]],
-              F.lower("column_name").contains(GEO_NAME_PARTS[0]).cast("int")) > 0
-    v = F.lower("raw_value")
-    place = sum([v.contains(p).cast("int") for p in INDIA_PLACES[1:]], v.contains(INDIA_PLACES[0]).cast("int")) > 0
-    by_value = c.where(geo & place).select("dataset_id").distinct().withColumn("_value", F.lit(True))
-    j = files.select("dataset_id").join(by_name, "dataset_id", "left").join(by_value, "dataset_id", "left")
-    reason = F.when(F.col("_name"), "column name").when(F.col("_value"), "geographic values").otherwise("default")
-    return j.select("dataset_id", F.when(F.col("_name") | F.col("_value"), "INR").otherwise("USD").alias("currency"),
-                    reason.alias("evidence"))
+    return tag_currency(files, columns, up.cells(classified, columns).where(F.col("raw_value").isNotNull()))
 
 
 def upload_profile_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """On upload: ingest, profile, classify, score quality and count records of every dataset.
+    """On upload: ingest, profile, classify, score quality and compute the KPIs of every dataset.
 
-    Returns one row per dataset (format, records, columns, numeric/date/text column counts, domain,
-    currency, completeness, uniqueness, malformed share). With ``output_dir`` the typed cells are
-    written under it (see ``ingest_uploaded_files``) together with this report.
+    Returns a row per dataset: format, quality figures, columns of each kind, domain, currency and ``kpis``, the
+    count, total and mean of each numeric column by name. The typed cells (see ``ingest_uploaded_files``) and
+    this report are written to ``output_dir``, by default a new shared folder.
     """
-    files, lines, classified, columns = _upload_stages(spark, base_dir)
-    c = up.cells(classified, columns)
-    kinds = up.column_kinds(c)
-    per_kind = kinds.groupBy("dataset_id").agg(F.count_if(F.col("kind") == "numeric").alias("numeric_columns"),
-                                               F.count_if(F.col("kind") == "datetime").alias("datetime_columns"),
-                                               F.count_if(F.col("kind") == "text").alias("text_columns"))
-    quality = upload_quality_summary(spark, base_dir)
-    dom = classify_dataset_domains(spark, base_dir).select("dataset_id", "domain", "confidence")
-    cur = detect_currency(spark, base_dir).select("dataset_id", "currency")
-    rep = (files.select("dataset_id", "file_format").join(quality, "dataset_id", "left").join(per_kind, "dataset_id", "left")
-           .join(dom, "dataset_id", "left").join(cur, "dataset_id", "left"))
-    if output_dir:
-        ingest_uploaded_files(spark, base_dir, output_dir)
-        rep.write.mode("overwrite").parquet(os.path.join(output_dir, "report"))
-        rep = spark.read.parquet(os.path.join(output_dir, "report"))
-    return rep
+    output_dir = output_dir or result_folder(spark, "upload-profile")
+    files, _, _, columns = _upload_stages(spark, base_dir)
+    cells = ingest_uploaded_files(spark, base_dir, output_dir)
+    per_column = cells.groupBy("dataset_id", "position", "column_name", "kind").agg(
+        F.count("num_value").alias("n"), F.sum("num_value").alias("total"), F.avg("num_value").alias("mean"))
+    of_kind = lambda kind: F.count_if(F.col("kind") == kind)
+    kpi = F.when(F.col("kind") == "numeric", F.struct(business_label(F.col("column_name")).alias("kpi"), "n", "total", "mean"))
+    profile = per_column.groupBy("dataset_id").agg(
+        of_kind("numeric").alias("numeric_columns"), of_kind("datetime").alias("datetime_columns"),
+        of_kind("text").alias("text_columns"), F.array_sort(F.collect_list(kpi)).alias("kpis"))
+    values = cells.where(F.col("raw_value").isNotNull())
+    report = files.select("dataset_id", "file_format")
+    for part in (upload_quality_summary(spark, base_dir), profile,
+                 tag_domains(files, columns, values).select("dataset_id", "domain", "confidence"),
+                 tag_currency(files, columns, values).select("dataset_id", "currency")):
+        report = report.join(part, "dataset_id", "left")
+    report.write.mode("overwrite").parquet(os.path.join(output_dir, "report"))
+    return spark.read.parquet(os.path.join(output_dir, "report"))
 
 
 def _field_count_sql(line: str) -> str:

@@ -23,7 +23,8 @@ BOM = "﻿"
 
 def _field_pattern(sep: str) -> str:
     s = re.escape(sep)
-    return f'{s}("(?:[^"]|"")*"|[^{s}]*)'
+    # Possessive repeats: the matcher keeps no state for a long quoted field, so its stack doesn't grow.
+    return f'{s}("[^"]*+(?:""[^"]*+)*+"|[^{s}]*+)'
 
 
 def split_fields(line: F.Column, sep: F.Column) -> F.Column:
@@ -57,8 +58,10 @@ def json_record(line: F.Column) -> F.Column:
     """Map of a JSON-object line (values as text, null for JSON null), or null when it is not exactly one
     object (text after the closing brace, arrays, scalars and truncated records are rejected)."""
     t = F.trim(line)
-    one_object = t.startswith("{") & t.endswith("}") & F.json_object_keys(line).isNotNull()
-    return F.when(one_object, F.from_json(line, "map<string,string>"))
+    # Two objects on a line make no valid array, so only a line of one object gives one element.
+    records = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
+    one_object = t.startswith("{") & t.endswith("}") & F.json_object_keys(line).isNotNull() & (F.size(records) == 1)
+    return F.when(one_object, F.get(records, F.lit(0)))
 
 
 def classify_lines(files: DataFrame, lines: DataFrame) -> DataFrame:

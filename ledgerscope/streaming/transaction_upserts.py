@@ -1,7 +1,7 @@
 """The current-transactions table kept up to date from a stream of transaction loads.
 
-Each micro-batch is upserted by txn_id (greatest ingested_at wins), rewriting only the hash buckets it
-touches; an older version arriving after a newer one loses, and a replayed batch changes nothing.
+Each micro-batch is upserted by txn_id (greatest ingested_at wins), adding only rows
+that are new or newer; an older version arriving after a newer one loses, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscope.plans.sql_common import with_current
 from ledgerscope.plans.transactions import merge_transaction_load
 from ledgerscope.sources.tables import table_path
+from ledgerscope.sources.upserts import read_latest
 from ledgerscope.streaming.common import parquet_stream, run_available, state_folder
 
 OUTPUT_COLUMNS = ("txn_id", "ingested_at", "status", "quantity", "revenue", "cost", "profit")
@@ -29,7 +30,7 @@ def upsert_transactions_stream(spark: SparkSession, source_dir: str, state: str,
         merge_transaction_load(batch, table_dir)
 
     run_available(stream.writeStream.foreachBatch(per_batch), os.path.join(state, "checkpoint"))
-    return spark.read.parquet(table_dir).select(*OUTPUT_COLUMNS)
+    return read_latest(spark, table_dir, "txn_id", "ingested_at").select(*OUTPUT_COLUMNS)
 
 
 def stream_transaction_upserts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -301,14 +301,83 @@ def test_business_labels(spark):
     names = ["unit_price_sum", "revenue", "customer_id", "shipDate", "order_count", "margin_mean", "amount_inr"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(business_label(F.col("n"))).collect()]
-    assert got == ["Total Unit Price", "Total Revenue", "Unique Customer", "Ship Date", "Unique Order", "Average Margin",
-                   "Amount"]
+    assert got == ["Unit Price Sum", "Revenue", "Customer ID", "Ship Date", "Order Count", "Margin Mean",
+                   "Amount Inr"]
+
+
+def _made_up_uploads(spark, uploads):
+    """Column and cell rows of made-up uploads: {dataset: {column: [values]}}."""
+    columns = [(d, i, c) for d, cols in uploads.items() for i, c in enumerate(cols, 1)]
+    cells = [(d, v) for d, cols in uploads.items() for values in cols.values() for v in values]
+    columns = spark.createDataFrame(columns, "dataset_id string, position int, column_name string")
+    return columns.select("dataset_id").distinct(), columns, spark.createDataFrame(cells, "dataset_id string, raw_value string")
 
 
 def test_currency_evidence(spark):
-    out = JOBS["detect_currency"](spark, data_dir("sf0.01")).toPandas()
-    assert set(out["currency"]) <= {"USD", "INR"}
-    assert ((out["currency"] == "INR") == (out["evidence"] != "default")).all()
+    from ledgerscope.plans.uploads import tag_currency
+
+    uploads = {"named": {"price_inr": ["$5"]}, "country": {"place": ["India", "india ", "USA"], "fee": ["$1"]},
+               "signs": {"fee": ["₹10", "₹12", "$3"]}, "nothing": {"fee": ["10"], "city": ["Indiana"]}, "dollars": {"USD total": ["₹1"]}}
+    got = {r.dataset_id: (r.currency, r.evidence) for r in tag_currency(*_made_up_uploads(spark, uploads)).collect()}
+    assert got == {"named": ("INR", "column name"), "country": ("INR", "country values"), "signs": ("INR", "amount signs"),
+                   "nothing": ("USD", "default"), "dollars": ("USD", "column name")}
+
+
+def test_domain_evidence(spark):
+    from ledgerscope.plans.uploads import tag_domains
+
+    uploads = {"by name": {"patientId": ["1"], "ward": ["A"]}, "by value": {"policy": ["x"], "kind": ["Liability", "collision cover"]},
+               "weak": {"provider_id": ["1"], "room": ["2"]}}
+    got = {r.dataset_id: (r.domain, r.score, r.confidence) for r in tag_domains(*_made_up_uploads(spark, uploads)).collect()}
+    assert got == {"by name": ("Healthcare", 4.0, 0.8), "by value": ("Insurance", 4.0, 0.8), "weak": ("Generic", 2.0, 0.0)}
+
+
+def test_long_quoted_fields_and_json_lines(spark):
+    from ledgerscope.sources.uploads import json_record, split_fields
+
+    field = 'say ""hi"", ' * 90_000
+    line = spark.range(1).select(F.concat(F.lit('a,"'), F.repeat(F.lit('say ""hi"", '), F.lit(90_000)), F.lit('",b')).alias("line"))
+    assert line.select(split_fields(F.col("line"), F.lit(","))).first()[0] == ["a", field.replace('""', '"'), "b"]
+    lines = ['{"a":"1"}', '{"a":"1"}{"b":"2"}', '[{"a":"1"}]', '{"a":"1"', '{"a":null,"b":"x"}']
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(json_record(F.col("line"))).collect()]
+    assert got == [{"a": "1"}, None, None, None, {"a": None, "b": "x"}]
+
+
+def test_shape_statistics_of_huge_tables(spark):
+    from ledgerscope.operators.stats import sample_excess_kurtosis, sample_skewness
+
+    n = F.lit(10 ** 10)
+    got = spark.range(1).select(sample_skewness(n, F.lit(0.5), F.lit(1.0)), sample_excess_kurtosis(n, F.lit(0.5), F.lit(1.0))).first()
+    assert math.isclose(got[0], 0.5, rel_tol=1e-6) and math.isclose(got[1], 0.5, rel_tol=1e-6)
+
+
+def test_dates_keep_their_hour_in_any_zone(spark):
+    from ledgerscope.functions.parsing import parse_datetime
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    texts = ["2024-03-10 02:30:00", "2024-03-05", "03/05/2024", "5 Mar 2024", "2024-02-30", "5 Foo 2024", "x"]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_datetime(F.col("t")).cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in rows] == ["2024-03-10 02:30:00"] + ["2024-03-05 00:00:00"] * 3 + [None] * 3
+
+
+def test_merged_loads_only_add_newer_rows(spark, tmp_path):
+    import os
+
+    from ledgerscope.sources.upserts import upsert
+
+    table, schema = str(tmp_path / "table"), "k long, version int, v string"
+    files = lambda: {f for f in os.listdir(table) if f.endswith(".parquet")}
+    upsert(spark.createDataFrame([(1, 1, "a"), (2, 5, "b")], schema), table, "k", "version")
+    before = files()
+    load = spark.createDataFrame([(1, 2, "c"), (2, 4, "old"), (3, 1, "d")], schema)
+    for _ in range(2):
+        got = {tuple(r) for r in upsert(load, table, "k", "version").collect()}
+        assert got == {(1, 2, "c"), (2, 5, "b"), (3, 1, "d")}
+    assert before <= files() and spark.read.parquet(table).count() == 4
 
 
 def test_roles_exclude_identifiers(spark):
