@@ -8,7 +8,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 from __future__ import annotations
 
 from ledgerscope.plans import (anomalies, customers, drivers, engagement, forecasting, health, kpis, marketing,
-                               performance, profiling, quality, trends, transactions, uploads)
+                               performance, profiling, quality, retention, trends, transactions, uploads)
 from ledgerscope.streaming import chat_counts, transaction_upserts, upload_ingest
 
 JOBS = {
@@ -98,6 +98,11 @@ JOBS = {
     "user_activity_summary": engagement.user_activity_summary,
     "dataset_engagement": engagement.dataset_engagement,
     "marketing_kpis": marketing.marketing_kpis,
+    "cohort_retention": retention.cohort_retention,
+    "revenue_restatement": retention.revenue_restatement,
+    "product_affinity": retention.product_affinity,
+    "spend_response_points": marketing.spend_response_points,
+    "channel_revenue_attribution": marketing.channel_revenue_attribution,
     "channel_roi": marketing.channel_roi,
     "sequence_trend": marketing.sequence_trend,
     "sniff_upload_delimiter": uploads.sniff_upload_delimiter,
@@ -173,6 +178,11 @@ REFERENCE_SQL = {
     "dedupe_chat_submissions": engagement.DEDUPE_CHAT_SUBMISSIONS_SQL,
     "user_activity_summary": engagement.USER_ACTIVITY_SUMMARY_SQL,
     "marketing_kpis": marketing.MARKETING_KPIS_SQL,
+    "cohort_retention": retention.COHORT_RETENTION_SQL,
+    "revenue_restatement": retention.REVENUE_RESTATEMENT_SQL,
+    "product_affinity": retention.PRODUCT_AFFINITY_SQL,
+    "spend_response_points": marketing.SPEND_RESPONSE_POINTS_SQL,
+    "channel_revenue_attribution": marketing.CHANNEL_REVENUE_ATTRIBUTION_SQL,
     "channel_roi": marketing.CHANNEL_ROI_SQL,
     "sequence_trend": marketing.SEQUENCE_TREND_SQL,
     "casing_consistency": quality.CASING_CONSISTENCY_SQL,

@@ -30,7 +30,7 @@ def pearson_aggs(a: str | Column, b: str | Column, prefix: str) -> list[Column]:
 def pearson_from(prefix: str) -> Column:
     n, cov, va, vb = (F.col(f"{prefix}_{s}") for s in ("n", "cov", "va", "vb"))
     r = F.when((n >= 2) & (va > 0) & (vb > 0), cov / F.sqrt(va * vb))
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    return F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))  # greatest() skips nulls
 
 
 def measure_pairs(measures: Sequence[str]) -> list[tuple[str, str]]:

@@ -95,9 +95,10 @@ FROM r LEFT JOIN d USING (measure)""")
 
 
 def _eligible(spark: SparkSession, base_dir: str, min_points: int = 8) -> DataFrame:
-    s = region_daily(spark, base_dir)
+    """Daily series with enough points, kept once so that fits, splits and joins don't scan the rows again."""
+    s = materialize(region_daily(spark, base_dir))
     n = s.groupBy("series").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_points)
-    return s.join(n, "series").drop("_n")
+    return materialize(s.join(n, "series").drop("_n"))
 
 
 def linear_validation_table(series: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgerscope.operators.correlation import pearson_aggs, pearson_from
 from ledgerscope.operators.grouping import top_k
 from ledgerscope.sources.tables import read_table
-from ledgerscope.sources.transactions import nan_to_null
+from ledgerscope.plans.sql_common import CURRENT_TRANSACTIONS
+from ledgerscope.sources.transactions import current_transactions, nan_to_null, norm_key
 
 
 def campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,3 +93,48 @@ SEQUENCE_TREND_SQL = _CAMPAIGNS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY campaign_id, day) AS INTEGER) AS position, campaign_id, day, spend,
        (SELECT avg(spend) FROM k) AS overall_mean
 FROM k QUALIFY position <= 35"""
+
+
+def spend_response_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points of spend against conversions and against revenue for each ad channel, with their correlation."""
+    cd = campaigns(spark, base_dir).select("campaign_id", "day", norm_key("channel").alias("channel"), "spend",
+                                           F.col("conversions").cast("double").alias("conversions"), "attributed_revenue")
+    points = cd.unpivot(["campaign_id", "day", "channel", "spend"], ["conversions", "attributed_revenue"], "target", "value").where(
+        "spend is not null and value is not null")
+    # One row for each channel and target.
+    r = points.groupBy("channel", "target").agg(*pearson_aggs("spend", "value", "c")).select("channel", "target", pearson_from("c").alias("r"))
+    return points.join(F.broadcast(r), ["channel", "target"]).select("campaign_id", "day", "target", "channel", "spend", "value", "r")
+
+
+SPEND_RESPONSE_POINTS_SQL = _CAMPAIGNS_SQL + """
+, p AS (SELECT campaign_id, day, 'conversions' AS target, channel, spend, CAST(conversions AS DOUBLE) AS value FROM cd
+        UNION ALL SELECT campaign_id, day, 'attributed_revenue', channel, spend, attributed_revenue FROM cd)
+, q AS (SELECT * FROM p WHERE spend IS NOT NULL AND value IS NOT NULL)
+, r AS (SELECT channel, target, CASE WHEN count(*) > 1 AND min(spend) < max(spend) AND min(value) < max(value) THEN corr(spend, value) END AS r
+        FROM q GROUP BY 1, 2)
+SELECT campaign_id, day, target, channel, spend, value, r FROM q JOIN r USING (channel, target)"""
+
+
+def channel_revenue_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of each sales channel and month against the campaign spend for the same channel and month."""
+    month = lambda c: F.trunc(F.col(c).cast("date"), "month").alias("month")
+    sold = (current_transactions(spark, base_dir, ["channel", "trans_ts", "revenue"])
+            .groupBy(norm_key("channel").alias("channel"), month("trans_ts")).agg(F.sum("revenue").alias("revenue")))
+    monthly = campaigns(spark, base_dir).groupBy("campaign_id", month("day")).agg(F.sum("spend").alias("spend"))
+    served = read_table(spark, base_dir, "campaign_targets").dropDuplicates(["campaign_id", "month"]).select(
+        "campaign_id", F.col("month").cast("date").alias("month"), norm_key("sales_channel").alias("channel"))
+    spent = (monthly.join(served, ["campaign_id", "month"], "left").groupBy(F.coalesce("channel", F.lit("unassigned")).alias("channel"), "month")
+             .agg(F.sum("spend").alias("spend")))
+    revenue, spend = F.coalesce("revenue", F.lit(0.0)), F.coalesce("spend", F.lit(0.0))
+    return sold.join(spent, ["channel", "month"], "full").select(
+        "channel", "month", revenue.alias("revenue"), spend.alias("spend"), _ratio(revenue, spend).alias("return_on_spend"))
+
+
+CHANNEL_REVENUE_ATTRIBUTION_SQL = _CAMPAIGNS_SQL + ", " + CURRENT_TRANSACTIONS + """
+, s AS (SELECT lower(trim(channel)) AS channel, CAST(date_trunc('month', trans_ts) AS DATE) AS month, sum(revenue) AS revenue FROM cur GROUP BY 1, 2)
+, t AS (SELECT DISTINCT campaign_id, CAST(month AS DATE) AS month, lower(trim(sales_channel)) AS channel FROM campaign_targets)
+, c AS (SELECT coalesce(t.channel, 'unassigned') AS channel, CAST(date_trunc('month', cd.day) AS DATE) AS month, sum(spend) AS spend
+        FROM cd LEFT JOIN t ON t.campaign_id = cd.campaign_id AND t.month = date_trunc('month', cd.day) GROUP BY 1, 2)
+SELECT channel, month, coalesce(revenue, 0) AS revenue, coalesce(spend, 0) AS spend,
+       CASE WHEN coalesce(spend, 0) <> 0 THEN coalesce(revenue, 0) / spend END AS return_on_spend
+FROM s FULL JOIN c USING (channel, month)"""

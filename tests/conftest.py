@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("transactions", "accounts", "campaign_daily", "upload_files", "upload_lines", "chat_logs",
+TABLES = ("transactions", "accounts", "campaign_daily", "campaign_targets", "upload_files", "upload_lines", "chat_logs",
           "customer", "orders", "lineitem", "part", "nation", "region", "supplier", "events",
           "documents", "labels", "pages", "conversations", "benchmark", "embeddings")
 
