@@ -10,7 +10,6 @@ is tested. What remains is multiplied out, so results are exact.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from ledgerscope.operators.ranks import materialize
 from ledgerscope.operators.series import daily_series, error_metrics, fit_line, split_train_validation
 from ledgerscope.plans.sql_common import with_current
 from ledgerscope.session import ensure_checkpoint_dir, result_folder
@@ -438,9 +439,9 @@ def many_series_forecast(spark: SparkSession, base_dir: str, output_dir: str | N
     7, 30 and 90 days ahead with an interval of ±1.96·σ·√d (σ: population std of validation errors).
     The forecasts are written to ``output_dir`` (by default a new shared folder), partitioned by horizon."""
     series = _eligible(spark, base_dir)
-    best = selection_table(series).select("series", "model", "rmse", "mae")
+    best = materialize(selection_table(series).select("series", "model", "rmse", "mae"))
     sigma = best.select("series", "model", F.col("rmse").alias("sigma"))
-    fut = _future_predictions(series, max(HORIZONS)).join(sigma, ["series", "model"])
+    fut = materialize(_future_predictions(series, max(HORIZONS)).join(sigma, ["series", "model"]))
     last = series.groupBy("series").agg(F.max("day").alias("_last"))
     hz = spark.createDataFrame([(h,) for h in HORIZONS], "horizon int")
     out = fut.join(last, "series").crossJoin(F.broadcast(hz)).where(F.col("d") <= F.col("horizon"))
