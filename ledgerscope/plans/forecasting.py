@@ -258,14 +258,20 @@ def _tree_nodes(model, spark: SparkSession) -> tuple[list, list]:
     return [trees[t] for t in sorted(trees)], weights
 
 
-def _predict_nodes(x: np.ndarray, trees, weights, average: bool) -> float:
-    total = 0.0
-    for tree, w in zip(trees, weights):
-        node = 0
-        while tree[node][1] >= 0:
-            pred, left, right, feat, thr = tree[node]
-            node = left if x[feat] <= thr else right
-        total += w * tree[node][0]
+def _predict(x: np.ndarray, trees: list[dict], weights: list[float], average: bool) -> np.ndarray:
+    """Ensemble predictions for the rows of ``x``; all rows go down all trees together, level by level."""
+    table = np.zeros((5, len(trees), max(max(t) for t in trees) + 1))
+    for number, tree in enumerate(trees):
+        for node, (value, left, right, feature, threshold) in tree.items():
+            table[:, number, node] = value, left, right, max(feature, 0), threshold or 0.0
+    value, left, right, feature, threshold = table
+    every = np.arange(len(trees))
+    at = np.zeros((len(x), len(trees)), np.int64)
+    while (inner := left[every, at] >= 0).any():
+        chosen = np.take_along_axis(x, feature[every, at].astype(np.int64), axis=1)
+        below = np.where(chosen <= threshold[every, at], left[every, at], right[every, at]).astype(np.int64)
+        at = np.where(inner, below, at)
+    total = value[every, at] @ np.asarray(weights)
     return total / len(trees) if average else total
 
 
@@ -278,17 +284,16 @@ def _rollout(states: DataFrame, trees, weights, average: bool, steps_col: str) -
 
     def run(batches):
         for pdf in batches:
-            out_s, out_i, out_p = [], [], []
-            for row in pdf.itertuples(index=False):
-                lags = [row.l1, row.l2, row.l3]
-                for k in range(1, int(getattr(row, steps_col)) + 1):
-                    idx = row.last_i + k
-                    p = _predict_nodes(np.array([lags[0], lags[1], lags[2], float(idx)]), trees, weights, average)
-                    out_s.append(row.series)
-                    out_i.append(idx)
-                    out_p.append(p)
-                    lags = [p, lags[0], lags[1]]
-            yield pd.DataFrame({"series": out_s, "i": pd.Series(out_i, dtype="int64"), "pred": out_p})
+            steps = pdf[steps_col].to_numpy(np.int64)
+            x = pdf[["l1", "l2", "l3", "last_i"]].to_numpy(np.float64)
+            out = [pd.DataFrame({"series": pdf["series"][:0], "i": np.zeros(0, np.int64), "pred": np.zeros(0)})]
+            for k in range(1, int(steps.max(initial=0)) + 1):
+                x[:, 3] += 1
+                predicted = _predict(x, trees, weights, average)
+                on = steps >= k
+                out.append(pd.DataFrame({"series": pdf["series"][on], "i": x[on, 3].astype(np.int64), "pred": predicted[on]}))
+                x[:, :3] = np.column_stack((predicted, x[:, 0], x[:, 1]))
+            yield pd.concat(out)
 
     return states.mapInPandas(run, ROLL_SCHEMA)
 
