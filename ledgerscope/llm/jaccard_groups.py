@@ -31,7 +31,7 @@ from ledgerscope.operators.ranks import materialize
 CLASS_WIDTH = 1.5
 #: Parts beyond the number in which linked sets can differ.
 SPARE_PARTS = 3
-#: From so many parts on, parts of one or two shingles, which unrelated texts share, aren't needed.
+#: From so many parts on, parts of under half the expected shingles, which unrelated texts share, aren't needed.
 MANY_PARTS = 30
 #: Sets compared in one block of a large meeting.
 BLOCK_SETS = 256
@@ -58,7 +58,8 @@ def _part_keys(row: np.ndarray, h: np.ndarray, size_class: np.ndarray, percent:
     sums = np.zeros(len(n), np.uint64)
     np.add.at(sums, slot, mix(h))
     owner = np.repeat(np.arange(len(parts)), parts)
-    full = np.flatnonzero(n >= np.where(parts[owner] >= MANY_PARTS, 3, 1))
+    half = np.ceil(percent / (100 - percent) / CLASS_WIDTH / 2)
+    full = np.flatnonzero(n >= np.where(parts[owner] >= MANY_PARTS, half, 1))
     place = (np.arange(len(n)) - base[owner])[full].astype(np.uint64)
     return owner[full], mix(sums[full] + mix(place * np.uint64(1000) + size_class[owner[full]].astype(np.uint64)))
 
