@@ -9,7 +9,8 @@ its index inside the partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,13 +55,55 @@ def global_row_number(df: DataFrame, order_by: Sequence[str | Column], group_by:
             .drop("_mid", "_pid", "_loc", "_off", "_first"))
 
 
-def chronological_halves(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str] = (),
-                         half_name: str = "half") -> DataFrame:
+def slices_in_order(df: DataFrame, order_by: Sequence[str], ends: Callable[[Column], Column], name: str,
+                    group_by: Sequence[str] = (), coarse: Column | None = None) -> DataFrame:
+    """Tag each row with its slice 1, 2, ... in ``order_by`` order within ``group_by``; adds the row count ``n``.
+
+    ``ends`` gives, from ``n``, the array of positions at which each slice but the last ends. ``coarse`` never
+    falls as the order rises and has few values, such as the day of a time: rows are counted by it, and only
+    those whose ``coarse`` value holds an end are sorted. Without it all rows are. ``df`` is read three times;
+    ``order_by`` must make the order total. Nulls come first.
+    """
+    group_by = list(group_by)
+    rows = df.withColumn("_coarse", F.lit(0) if coarse is None else coarse)
+    upto = Window.partitionBy(*group_by).orderBy("_coarse").rowsBetween(Window.unboundedPreceding, 0)
+    counts = materialize(rows.groupBy(*group_by, "_coarse").agg(F.count(F.lit(1)).alias("_cnt"))
+                         .withColumn("_upto", F.sum("_cnt").over(upto))
+                         .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*group_by))))
+    holding = (counts.withColumn("_end", F.explode(ends(F.col("n"))))
+               .where((F.col("_end") <= F.col("_upto")) & (F.col("_end") > F.col("_upto") - F.col("_cnt")))
+               .select(*group_by, "_coarse", (F.col("_end") - F.col("_upto") + F.col("_cnt")).alias("_at")))
+    keys = [*group_by, "_coarse"]
+    near = rows.join(F.broadcast(holding), same_keys(rows, holding, keys), "left_semi").select(*keys, *order_by)
+    ranked = global_row_number(near, order_by, keys, name="_pos")
+    last = ranked.join(F.broadcast(holding), same_keys(ranked, holding, keys) & (F.col("_pos") == F.col("_at"))).select(
+        *[ranked[g] for g in group_by], F.struct(*[ranked[c] for c in order_by]).alias("_last"))
+    last = last.groupBy(*group_by).agg(F.collect_list("_last").alias("_lasts"))
+    sizes = counts.select(*group_by, "n").distinct()
+    cuts = materialize(sizes.join(last, same_keys(sizes, last, group_by), "left").select(
+        *[sizes[g] for g in group_by], "n", F.size(ends(F.col("n"))).alias("_ends"),
+        F.coalesce("_lasts", F.array().cast(last.schema["_lasts"].dataType)).alias("_lasts")))
+    tagged = df.join(F.broadcast(cuts), same_keys(df, cuts, group_by)).select(df["*"], "n", "_ends", "_lasts")
+    own = F.struct(*[F.col(c) for c in order_by])
+    return tagged.withColumn(name, (F.col("_ends") + 1 - F.size(F.filter("_lasts", lambda last: own <= last))).cast("int")
+                             ).drop("_ends", "_lasts")
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition: equal ``keys``, where null equals null."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys], F.lit(True))
+
+
+def chronological_halves(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
+                         half_name: str = "half", coarse: Column | None = None) -> DataFrame:
     """Tag rows 1 for the first floor(n/2) rows in order (per group) and 2 for the rest; adds ``n``."""
-    ranked = global_row_number(df, order_by, group_by, name="_pos", count_name="n")
-    return ranked.withColumn(
-        half_name, F.when(F.col("_pos") <= F.floor(F.col("n") / 2), F.lit(1)).otherwise(F.lit(2))
-    ).drop("_pos")
+    return slices_in_order(df, order_by, lambda n: F.array(F.floor(n / 2)), half_name, group_by, coarse)
+
+
+def tile_ends(n: Column, tiles: int) -> Column:
+    """Positions that end each of ``tiles`` consecutive slices of n rows but the last, cut as by ``equal_tiles``."""
+    base = F.floor(n / tiles)
+    return F.array(*[i * base + F.least(F.lit(i), n - base * tiles) for i in range(1, tiles)])
 
 
 def equal_tiles(position: Column, n: Column, tiles: int) -> Column:

@@ -1,8 +1,7 @@
 """Period-over-period jobs over current transactions: half totals, driver attribution, the change
 waterfall, growth of measures, correlation drivers and the variation profile.
 
-Chronological halves use global positions from a range-partitioned sort (``ranks``), never a
-single-partition window; per-customer totals are aggregated before the account join, so a walk-in key
+Chronological halves come from row counts per day; only the day that holds the middle is sorted; per-customer totals are aggregated before the account join, so a walk-in key
 that holds many rows reaches the join as one row per half.
 """
 
@@ -21,9 +20,13 @@ from ledgerscope.sources.transactions import MEASURES, current_transactions, nor
 CHRONO = ("trans_ts", "txn_id")
 
 
+def _halves(rows: DataFrame, group_by=()) -> DataFrame:
+    return chronological_halves(rows, list(CHRONO), group_by, coarse=F.to_date("trans_ts"))
+
+
 def _halved_rows(spark: SparkSession, base_dir: str, extra) -> DataFrame:
     cur = current_transactions(spark, base_dir, ["txn_id", "trans_ts", "revenue", *extra])
-    return materialize(chronological_halves(cur.where(F.col("revenue").isNotNull()), list(CHRONO)))
+    return _halves(materialize(cur.where(F.col("revenue").isNotNull())))
 
 
 def _totals(halved: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def driver_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 def attribute_change(rows: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(drivers, totals) from rows with txn_id, trans_ts, revenue, category, region, product, customer_id,
     discount and quantity, and accounts with customer_id and segment."""
-    halved = materialize(chronological_halves(rows.where(F.col("revenue").isNotNull()), list(CHRONO)))
+    halved = _halves(materialize(rows.where(F.col("revenue").isNotNull())))
     totals = _totals(halved)
     valid = totals.where((F.col("n") >= 8) & (F.col("prior_total") != 0) & (F.col("change") != 0)).select("change")
     dims = (halved.select("half", "revenue", *[norm_key(d).alias(d) for d in DRIVER_DIMENSIONS])
@@ -137,9 +140,10 @@ GROWTH_MEASURES = ("revenue", "quantity", "profit")
 
 
 def growth_by_measure(cur: DataFrame, measures=GROWTH_MEASURES) -> DataFrame:
-    """Mean of each measure in the earlier and later chronological half of its non-null rows."""
+    """Mean of each measure in the earlier and later chronological half of its non-null rows. Reads ``cur``
+    three times, so it should be a table or checkpointed."""
     long = to_long(cur, "txn_id", measures, extra=["trans_ts"])
-    halved = chronological_halves(long, list(CHRONO), ["measure"])
+    halved = _halves(long, ["measure"])
     g = halved.groupBy("measure").agg(F.first("n").alias("n"),
                                       F.avg(F.when(F.col("half") == 1, F.col("value"))).alias("first_mean"),
                                       F.avg(F.when(F.col("half") == 2, F.col("value"))).alias("second_mean"))
@@ -152,7 +156,7 @@ def growth_by_measure(cur: DataFrame, measures=GROWTH_MEASURES) -> DataFrame:
 def half_over_half_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of revenue, quantity and profit in the earlier versus the later chronological half."""
     cur = current_transactions(spark, base_dir, ["txn_id", "trans_ts", *GROWTH_MEASURES])
-    return growth_by_measure(cur)
+    return growth_by_measure(materialize(cur))
 
 
 HALF_OVER_HALF_GROWTH_SQL = with_current("""

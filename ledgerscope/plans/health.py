@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators.correlation import pearson_aggs, pearson_from
 from ledgerscope.operators.quality import scorecard
-from ledgerscope.operators.ranks import equal_tiles, global_row_number, materialize
+from ledgerscope.operators.ranks import global_row_number, materialize, slices_in_order, tile_ends
 from ledgerscope.plans import anomalies, drivers, performance, trends
 from ledgerscope.plans.quality import AS_OF
 from ledgerscope.plans.sql_common import with_current
@@ -88,9 +88,8 @@ def health_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def health_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Health score of five consecutive chronological slices of the current rows."""
     cur = health_inputs(spark, base_dir)
-    ranked = global_row_number(cur.select("txn_id", "trans_ts", "revenue"), ["trans_ts", "txn_id"], name="_pos",
-                               count_name="_n")
-    sliced = ranked.where(F.col("_n") >= 10).withColumn("slice", equal_tiles(F.col("_pos"), F.col("_n"), 5))
+    sliced = slices_in_order(cur.select("txn_id", "trans_ts", "revenue"), ["trans_ts", "txn_id"], lambda n: tile_ends(n, 5),
+                             "slice", coarse=F.to_date("trans_ts")).where("n >= 10")
     total = cur.agg(F.avg("revenue").alias("_tm"))
     per = sliced.groupBy("slice").agg(F.avg("revenue").alias("_sm"), F.max("trans_ts").alias("_last"))
     comps = component_scores(spark, base_dir, cur).select("quality", "profitability")

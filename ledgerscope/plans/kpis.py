@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.formatting import compact_currency, compact_number, percent_label
 from ledgerscope.operators.kpi import KpiTemplate, evaluate_templates
+from ledgerscope.operators.ranks import materialize
 from ledgerscope.plans.drivers import growth_by_measure
 from ledgerscope.plans.sql_common import with_current
 from ledgerscope.sources.transactions import current_transactions
@@ -18,7 +19,7 @@ KPI_UNIQUE = ("customer_id", "category", "region")
 def sales_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals and averages of the measures, distinct counts of the dimensions and the record count,
     with the half-over-half trend of each measure (n ≥ 10 non-null rows)."""
-    cur = current_transactions(spark, base_dir, ["txn_id", "trans_ts", *KPI_MEASURES, *KPI_UNIQUE])
+    cur = materialize(current_transactions(spark, base_dir, ["txn_id", "trans_ts", *KPI_MEASURES, *KPI_UNIQUE]))
     wide = cur.agg(F.count(F.lit(1)).alias("_rows"),
                    *[F.sum(m).cast("double").alias(f"_sum_{m}") for m in KPI_MEASURES],
                    *[F.avg(m).alias(f"_avg_{m}") for m in KPI_MEASURES],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.formatting import compact_currency, compact_number, percent_label
 from ledgerscope.functions.intents import intent_of
 from ledgerscope.functions.parsing import is_missing, parse_business_number, parse_datetime
-from ledgerscope.operators.ranks import (chronological_halves, equal_tiles, global_row_number,
+from ledgerscope.operators.ranks import (chronological_halves, equal_tiles, global_row_number, slices_in_order, tile_ends,
                                          global_running_sum, rolling_over_position)
 from ledgerscope.operators.stats import exact_quantiles, t_two_sided_p
 from ledgerscope.sources.uploads import name_tokens, split_fields
@@ -138,3 +138,32 @@ def test_student_t_p_value():
     assert math.isclose(t_two_sided_p(2.0, 10.0), 0.0733880347, rel_tol=1e-6)
     assert math.isclose(t_two_sided_p(0.0, 5.0), 1.0, rel_tol=1e-9)
     assert t_two_sided_p(float("inf"), 3.0) == 0.0
+
+
+def test_exact_quantiles_of_long_uneven_and_tied_groups_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    groups = {"spread": rng.lognormal(0, 3, 30_001), "hot": np.where(rng.random(20_000) < 0.9, 7.0, rng.normal(size=20_000)),
+              "two": np.array([1.0, 2.0]), "ten": rng.normal(size=10)}
+    df = spark.createDataFrame(pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in groups.items()])).repartition(7)
+    probs = {"low": 0.0, "q1": 0.25, "med": 0.5, "p95": 0.95, "high": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    for g, v in groups.items():
+        assert np.allclose([got[g][p] for p in probs], np.quantile(v, list(probs.values())), rtol=1e-12)
+    whole = exact_quantiles(df, "v", {"med": 0.5}).collect()
+    assert math.isclose(whole[0]["med"], np.median(np.concatenate(list(groups.values()))))
+    assert exact_quantiles(df.limit(0), "v", {"med": 0.5}, ["g"]).collect() == []
+    assert exact_quantiles(df.limit(0), "v", {"med": 0.5}).collect() == []
+
+
+def test_slices_by_day_equal_slices_by_full_order(spark):
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice("ab"), rnd.choice([None, *range(6)])) for i in range(83)] + [(100, "one", 3)]
+    df = spark.createDataFrame(rows, "id long, g string, hour int").withColumn("day", F.floor(F.col("hour") / 3))
+    for tiles in (2, 5):
+        got = slices_in_order(df, ["hour", "id"], lambda n: tile_ends(n, tiles), "s", ["g"], F.col("day")).collect()
+        assert len(got) == len(rows)
+        for g in ("a", "b", "one"):
+            mine = sorted((r for r in got if r["g"] == g), key=lambda r: (-1 if r["hour"] is None else r["hour"], r["id"]))
+            expected = np.repeat(np.arange(1, tiles + 1), [len(x) for x in np.array_split(np.arange(len(mine)), tiles)])
+            assert [r["s"] for r in mine] == list(expected) and {r["n"] for r in mine} == {len(mine)}
+    assert slices_in_order(df.limit(0), ["hour", "id"], lambda n: tile_ends(n, 2), "s").collect() == []
