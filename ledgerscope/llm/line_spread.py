@@ -52,7 +52,9 @@ def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_si
     near = lambda value, bar: F.abs(F.col(value) - bar) <= F.greatest(bar * SKETCH_ERROR, F.lit(1))
     unsure = near("sites", F.lit(min_sites)) | near("surroundings", F.col("n") * min_variety)
     enough = (F.col("sites") >= min_sites) & (F.col("surroundings") >= F.col("n") * min_variety)
-    close = repeated.join(sketched.where(unsure).select(key), F.col("line") == F.col("key"))
+    # With the line computed anew as well, a hot line's rows are first made distinct where they are.
+    close = repeated.join(sketched.where(unsure).select(key), F.col("line") == F.col("key")).select(
+        key.alias("line"), "n", "site", "around")
     distinct = lambda c: close.where(F.col(c).isNotNull()).select("line", "n", c).distinct().groupBy("line", "n").agg(
         F.count(F.lit(1)).alias("distinct_" + c))
     exact = distinct("site").join(distinct("around"), ["line", "n"]).select(
