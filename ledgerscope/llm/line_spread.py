@@ -2,11 +2,11 @@
 
 A line on many sites (a licence notice, a cookie banner) is boilerplate; a line that one site repeats is
 not. A line can't be on more sites than it has occurrences, so plain counts first leave the few frequent
-lines. For those, a HyperLogLog sketch of the sites merges by aggregation, however hot the line is. Sketches
-estimate, so lines near the threshold are counted exactly before anything is removed.
+lines, and their distinct sites are counted exactly.
 
-Copies of a whole document repeat all its lines too, and removing those would empty every copy. There a line
-always stands between the same neighbours, so boilerplate must also have varied surroundings.
+Copies of a whole document repeat all its lines too, and removing those would empty every copy. So the texts
+that hold lines of many sites are grouped by the words they share, and near copies aren't taken as different
+documents. Where a line stands in its text, and next to what, doesn't matter.
 """
 
 from __future__ import annotations
@@ -16,51 +16,49 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.components import lookup
+from ledgerscope.llm.jaccard_groups import jaccard_groups
 from ledgerscope.operators.ranks import materialize
 
-#: Registers (as a power of two) of a sketch, and three times its relative standard error.
-SKETCH_BITS, SKETCH_ERROR = 12, 0.05
-
 
 def _line_hashes(text: Column, least_chars: int) -> Column:
     """Hash of every line without its outer blanks; null where it is too short to judge."""
     return F.transform(F.split(text, "\n", -1), lambda x: F.when(F.length(F.trim(x)) >= least_chars, F.xxhash64(F.trim(x))))
 
 
+def _copy_groups(docs: DataFrame, doc_id: str, text: str, held: DataFrame) -> DataFrame:
+    """``of`` (hash of a text in ``held``) and ``copies``, which near copies of one text have in common."""
+    one = held.groupBy("text_hash").agg(F.min("doc").alias("doc"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    texts = texts.join(one, texts["id"].eqNullSafe(one["doc"]) & (texts["hash"] == one["text_hash"])).select("text_hash", "text")
+    return jaccard_groups(texts, "text_hash", "text", n_words=5, percent=80).select(
+        F.col("text_hash").alias("of"), F.col("component_id").alias("copies")).distinct()
+
+
 def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, min_chars: int = 10,
                       min_variety: float = 0.5) -> DataFrame:
-    """Documents' boilerplate lines: a row (``doc_id``, ``line``) for each occurrence, ``line`` being its hash.
+    """Documents' boilerplate lines: a row (``doc_id``, ``line``) for each document that has one, ``line`` being its hash.
 
-    A line is boilerplate if at least ``min_sites`` distinct sites have it and its distinct pairs of neighbour
-    lines are at least ``min_variety`` of its occurrences. Null sites don't count. Lines of fewer than
-    ``min_chars`` characters are never boilerplate.
+    A line is boilerplate if at least ``min_sites`` distinct sites have it and the documents that have it,
+    near copies taken as one, are at least ``min_variety`` of all that have it. Null sites don't count. Lines
+    of fewer than ``min_chars`` characters are never boilerplate.
     """
-    hashes = F.transform(F.array(_line_hashes(F.col(text), min_chars)), lambda h: F.filter(F.transform(
-        h, lambda x, i: F.struct(x.alias("line"), F.xxhash64(F.when(i > 0, F.get(h, i - 1)), F.get(h, i + 1)).alias("around"))),
-        lambda s: s["line"].isNotNull()))[0]
-    lines = docs.select(F.col(doc_id).alias("doc"), F.col(site).alias("site"), F.explode(hashes).alias("at")).select(
-        "doc", "site", "at.*")
+    hashes = F.array_distinct(F.array_compact(_line_hashes(F.col(text), min_chars)))
+    lines = docs.select(F.col(doc_id).alias("doc"), F.col(site).alias("site"), F.xxhash64(text).alias("text_hash"),
+                        F.explode(hashes).alias("line"))
     frequent = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites)
     # A key computed anew makes Spark shuffle the small side too, so that it can split a hot line's rows.
     key = F.col("line").bitwiseXOR(F.lit(0)).alias("key")
-    repeated = materialize(lines.join(frequent.select(key, "n"), F.col("line") == F.col("key")).drop("key"))
-    sketched = repeated.groupBy("line", "n").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), SKETCH_BITS)).alias("sites"),
-        F.max(F.isnull("site")).alias("null_site"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("around", SKETCH_BITS)).alias("surroundings"))
-    sketched = materialize(sketched.withColumn("sites", F.col("sites") - F.col("null_site").cast("int")))
-    near = lambda value, bar: F.abs(F.col(value) - bar) <= F.greatest(bar * SKETCH_ERROR, F.lit(1))
-    unsure = near("sites", F.lit(min_sites)) | near("surroundings", F.col("n") * min_variety)
-    enough = (F.col("sites") >= min_sites) & (F.col("surroundings") >= F.col("n") * min_variety)
+    having = lambda rows, some: rows.join(some.select(key), F.col("line") == F.col("key")).drop("key")
+    repeated = materialize(having(lines, frequent))
     # With the line computed anew as well, a hot line's rows are first made distinct where they are.
-    close = repeated.join(sketched.where(unsure).select(key), F.col("line") == F.col("key")).select(
-        key.alias("line"), "n", "site", "around")
-    distinct = lambda c: close.where(F.col(c).isNotNull()).select("line", "n", c).distinct().groupBy("line", "n").agg(
-        F.count(F.lit(1)).alias("distinct_" + c))
-    exact = distinct("site").join(distinct("around"), ["line", "n"]).select(
-        "line", "n", F.col("distinct_site").alias("sites"), F.col("distinct_around").alias("surroundings"))
-    found = sketched.where(~unsure & enough).select("line").union(exact.where(enough).select("line"))
-    return repeated.join(found.select(key), F.col("line") == F.col("key")).select(F.col("doc").alias(doc_id), "line")
+    wide = (repeated.where(F.col("site").isNotNull()).select(key.alias("line"), "site").distinct()
+            .groupBy("line").count().where(F.col("count") >= min_sites))
+    held = materialize(having(repeated, wide))
+    grouped = lookup(held, "text_hash", _copy_groups(docs, doc_id, text, held), "of")
+    found = grouped.groupBy(key.alias("line"), "copies").count().groupBy("line").agg(
+        F.count(F.lit(1)).alias("different"), F.sum("count").alias("n")).where(F.col("different") >= F.col("n") * min_variety)
+    return having(held, found).select(F.col("doc").alias(doc_id), "line")
 
 
 def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
