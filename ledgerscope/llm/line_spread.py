@@ -6,14 +6,16 @@ lines, and their distinct sites are counted exactly.
 
 Copies of a whole document repeat all its lines too, and removing those would empty every copy. So the texts
 that hold lines of many sites are grouped by the words they share, and near copies aren't taken as different
-documents. Where a line stands in its text, and next to what, doesn't matter.
+documents: a line is boilerplate if that many sites have it in texts that are no copies of each other, however
+many copies one of them has besides. Where a line stands in its text, and next to what, doesn't matter.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.components import lookup
@@ -26,6 +28,29 @@ def _line_hashes(text: Column, least_chars: int) -> Column:
     return F.transform(F.split(text, "\n", -1), lambda x: F.when(F.length(F.trim(x)) >= least_chars, F.xxhash64(F.trim(x))))
 
 
+def _apart(edges: list[tuple[int, int]], least: int) -> bool:
+    """Whether ``least`` of the ``edges`` (site, copies) have neither a site nor a group of copies in common."""
+    groups, holds, taken = defaultdict(list), {}, {}
+    for site, copies in edges:
+        groups[site].append(copies)
+    for site in groups:
+        # Look for a free group breadth first, by letting sites that hold one take another.
+        came, queue, free = {}, [site], None
+        for at in queue:
+            new = [g for g in groups[at] if g not in came]
+            came.update(dict.fromkeys(new, at))
+            free = next((g for g in new if g not in taken), None)
+            if free is not None:
+                break
+            queue.extend(taken[g] for g in new)
+        while free is not None:
+            holder = came[free]
+            taken[free], holds[holder], free = holder, free, holds.get(holder)
+        if len(taken) >= least:
+            return True
+    return False
+
+
 def _copy_groups(docs: DataFrame, doc_id: str, text: str, held: DataFrame) -> DataFrame:
     """``of`` (hash of a text in ``held``) and ``copies``, which near copies of one text have in common."""
     one = held.groupBy("text_hash").agg(F.min("doc").alias("doc"))
@@ -35,13 +60,11 @@ def _copy_groups(docs: DataFrame, doc_id: str, text: str, held: DataFrame) -> Da
         F.col("text_hash").alias("of"), F.col("component_id").alias("copies")).distinct()
 
 
-def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, min_chars: int = 10,
-                      min_variety: float = 0.5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, min_chars: int = 10) -> DataFrame:
     """Documents' boilerplate lines: a row (``doc_id``, ``line``) for each document that has one, ``line`` being its hash.
 
-    A line is boilerplate if at least ``min_sites`` distinct sites have it and the documents that have it,
-    near copies taken as one, are at least ``min_variety`` of all that have it. Null sites don't count. Lines
-    of fewer than ``min_chars`` characters are never boilerplate.
+    A line is boilerplate if ``min_sites`` documents that have it are of distinct sites and no near copies of
+    each other. Null sites don't count. Lines of fewer than ``min_chars`` characters are never boilerplate.
     """
     hashes = F.array_distinct(F.array_compact(_line_hashes(F.col(text), min_chars)))
     lines = docs.select(F.col(doc_id).alias("doc"), F.col(site).alias("site"), F.xxhash64(text).alias("text_hash"),
@@ -56,8 +79,15 @@ def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_si
             .groupBy("line").count().where(F.col("count") >= min_sites))
     held = materialize(having(repeated, wide))
     grouped = lookup(held, "text_hash", _copy_groups(docs, doc_id, text, held), "of")
-    found = grouped.groupBy(key.alias("line"), "copies").count().groupBy("line").agg(
-        F.count(F.lit(1)).alias("different"), F.sum("count").alias("n")).where(F.col("different") >= F.col("n") * min_variety)
+    edges = grouped.where(F.col("site").isNotNull()).select(
+        key.alias("line"), F.xxhash64("site").alias("site"), "copies").distinct()
+    # If a site has min_sites groups of copies, one is always free for it, and likewise for a group's sites. With so
+    # few for each, min_sites^2 pairs are enough to decide, and Spark drops the others before it shuffles.
+    for of, by, most in ((["line", "site"], ["copies"], min_sites), (["line", "copies"], ["site"], min_sites),
+                         (["line"], ["site", "copies"], min_sites ** 2)):
+        edges = edges.withColumn("nth", F.row_number().over(Window.partitionBy(*of).orderBy(*by))).where(F.col("nth") <= most)
+    apart = F.udf(lambda pairs: _apart(pairs, min_sites), "boolean")
+    found = edges.groupBy("line").agg(F.collect_list(F.struct("site", "copies")).alias("pairs")).where(apart("pairs"))
     return having(held, found).select(F.col("doc").alias(doc_id), "line")
 
 
