@@ -6,7 +6,9 @@ replacement in proportion to their weights by adding Gumbel noise to each log we
 
 Most n-grams are too rare for their ratio to mean anything, and in a long text their noise would drown the few
 that matter. N-grams therefore count only if labelled unwanted texts have them significantly and several times more often
-than wanted ones. How many texts to keep follows from the labels too: as many as have a weight above the
+than wanted ones. Buckets of n-grams only narrow the search for these: they are counted and found by their full
+hashes, so that a long text doesn't meet one by collision. Some it does meet by chance, the more the longer it is, so
+what wanted texts meet for their length is forgiven. How many texts to keep follows from the labels too: as many as have a weight above the
 cut that best separates labelled wanted and unwanted texts.
 """
 
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,23 +32,42 @@ _LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def ngram_buckets(texts: pa.Array) -> Words:
-    """Distinct buckets of every text's words, pairs of adjacent words and runs of symbols, by row."""
+def ngrams(texts: pa.Array) -> Words:
+    """Every text's words, pairs of adjacent words and runs of symbols, by row and full hash."""
     row, h = words(texts, ~_LETTERS)
     pair = row[1:] == row[:-1]
     marks = words(texts, _LETTERS | _SPACE)
-    rows = np.concatenate([row, row[1:][pair], marks.row]).astype(np.uint64)
-    values = np.concatenate([h, mix(h[:-1][pair] * np.uint64(3) + h[1:][pair]), mix(marks.hash + np.uint64(5))])
-    keys = np.sort((rows << np.uint64(BUCKET_BITS)) | (values >> np.uint64(64 - BUCKET_BITS)))
+    return Words(np.concatenate([row, row[1:][pair], marks.row]),
+                 np.concatenate([h, mix(h[:-1][pair] * np.uint64(3) + h[1:][pair]), mix(marks.hash + np.uint64(5))]))
+
+
+def _bucket(h: np.ndarray) -> np.ndarray:
+    return h >> np.uint64(64 - BUCKET_BITS)
+
+
+def ngram_buckets(found: Words) -> Words:
+    """Distinct buckets of every row's n-grams."""
+    keys = np.sort((found.row.astype(np.uint64) << np.uint64(BUCKET_BITS)) | _bucket(found.hash))
     keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
     return Words((keys >> np.uint64(BUCKET_BITS)).astype(np.int64), (keys & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64))
 
 
+def ngrams_within(found: Words, buckets: np.ndarray) -> Words:
+    """Distinct n-grams of every row that fall into the ``buckets`` marked true."""
+    inside = buckets[_bucket(found.hash)]
+    row, h = found.row[inside], found.hash[inside]
+    order = np.lexsort((h, row))
+    row, h = row[order], h[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (h[1:] != h[:-1])
+    return Words(row[new], h[new])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of the task that have each bucket: all, labelled wanted, labelled unwanted."""
     counts = np.zeros((3, 1 << BUCKET_BITS), np.int64)
     for batch in pieces(batches, "text"):
-        row, bucket = ngram_buckets(batch.column("text"))
+        row, bucket = ngram_buckets(ngrams(batch.column("text")))
         label = batch.column("wanted").fill_null(-1).to_numpy(zero_copy_only=False)[row]
         for i, part in enumerate((bucket, bucket[label == 1], bucket[label == 0])):
             counts[i] += np.bincount(part, minlength=counts.shape[1])
@@ -56,25 +78,47 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["bucket", "raw", "wanted", "unwanted"])
 
 
-def ngram_weights(texts: DataFrame, significance: float = 4.0) -> np.ndarray:
-    """Log ratio of the wanted and the raw model for every bucket, 0 where it isn't significant.
+def _count_within(buckets: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts of each piece that have each n-gram of the buckets: all, labelled wanted, labelled unwanted."""
+        for batch in pieces(batches, "text"):
+            row, h = ngrams_within(ngrams(batch.column("text")), buckets.value)
+            label = batch.column("wanted").fill_null(-1).to_numpy(zero_copy_only=False)[row]
+            some, at = np.unique(h, return_inverse=True)
+            counts = (np.bincount(at[of], minlength=len(some)) for of in (label > -2, label == 1, label == 0))
+            yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64)), *(pa.array(c) for c in counts)],
+                                             ["ngram", "raw", "wanted", "unwanted"])
+    return run
+
+
+def ngram_weights(texts: DataFrame, significance: float = 4.0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (ascending) of the telling n-grams and the log ratio of the wanted and the raw model for each.
 
     ``texts`` has ``text`` and ``wanted`` (1, 0 or null where unlabelled); all rows count for the raw model.
-    At most one number for each bucket comes to the driver.
+    At most one number for each bucket and the few telling n-grams come to the driver.
     """
     total = texts.agg(F.count(F.lit(1)).alias("raw"), F.count_if(F.col("wanted") == 1).alias("wanted"),
                       F.count_if(F.col("wanted") == 0).alias("unwanted")).first()
     n_raw, n_wanted, n_unwanted = (max(int(x), 1) for x in total)
-    counts = (texts.select("text", "wanted").mapInArrow(_count, "bucket long, raw long, wanted long, unwanted long")
-              .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("raw", "wanted", "unwanted"))))
     share = (F.col("wanted") + F.col("unwanted")) / (n_wanted + n_unwanted)
     spread = F.sqrt(share * (1 - share) * (1 / n_wanted + 1 / n_unwanted))
+    excess = F.col("unwanted") / n_unwanted - F.col("wanted") / n_wanted
     ratio = F.log(((F.col("wanted") + 0.5) / n_wanted) / ((F.col("raw") + 0.5) / n_raw))
-    telling = counts.where((F.col("unwanted") / n_unwanted - F.col("wanted") / n_wanted > significance * spread)
-                           & (ratio < -1.5)).select("bucket", ratio.alias("weight")).toPandas()
-    weights = np.zeros(1 << BUCKET_BITS)
-    weights[telling["bucket"].to_numpy(np.int64)] = telling["weight"].to_numpy()
-    return weights
+
+    def counts(of: str, count) -> DataFrame:
+        return (texts.select("text", "wanted").mapInArrow(count, f"{of} long, raw long, wanted long, unwanted long")
+                .groupBy(of).agg(*(F.sum(c).alias(c) for c in ("raw", "wanted", "unwanted"))))
+
+    # Other n-grams of its bucket blur a telling one, so half the significance is enough for a bucket.
+    likely = counts("bucket", _count).where(excess > significance / 2 * spread).select("bucket").toPandas()
+    buckets = np.zeros(1 << BUCKET_BITS, bool)
+    buckets[likely["bucket"].to_numpy(np.int64)] = True
+    within = _count_within(texts.sparkSession.sparkContext.broadcast(buckets))
+    telling = counts("ngram", within).where((excess > significance * spread) & (ratio < -1.5)).select(
+        "ngram", ratio.alias("weight")).toPandas()
+    hashes = telling["ngram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], telling["weight"].to_numpy(np.float64)[order]
 
 
 def _best_cut(weights: np.ndarray, wanted: np.ndarray) -> float:
@@ -126,17 +170,27 @@ def resample_by_importance(docs: DataFrame, labels: DataFrame, doc_id: str = "do
     weights = spark.sparkContext.broadcast(ngram_weights(labelled.select(F.col(text).alias("text"), F.col("_wanted").alias("wanted"))))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, weight = weights.value
+        buckets = np.zeros(1 << BUCKET_BITS, bool)
+        buckets[_bucket(hashes)] = True
         for batch in pieces(batches, "text"):
-            row, bucket = ngram_buckets(batch.column("text"))
-            total = np.bincount(row, weights.value[bucket], minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("wanted"), pa.array(total)],
-                                             ["id", "wanted", "log_weight"])
+            found = ngrams(batch.column("text"))
+            row, h = ngrams_within(found, buckets)
+            told = np.isin(h, hashes)
+            total = np.bincount(row[told], weight[np.searchsorted(hashes, h[told])], minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("wanted"), pa.array(total.astype(np.float64)),
+                 pa.array(np.bincount(found.row, minlength=batch.num_rows))], ["id", "wanted", "total", "size"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     noise = -F.log(-F.log((F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
-    scored = materialize(
+    weighed = materialize(
         labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col("_wanted").alias("wanted"))
-        .mapInArrow(weigh, f"id {kind}, wanted int, log_weight double").withColumn("key", F.col("log_weight") + noise))
+        .mapInArrow(weigh, f"id {kind}, wanted int, total double, size long"))
+    met = weighed.where("wanted = 1").agg(F.sum("total").alias("total"), F.sum("size").alias("size")).first()
+    by_chance = met["total"] / met["size"] if met["size"] else 0.0
+    scored = weighed.withColumn("log_weight", F.least(F.lit(0.0), F.col("total") - F.col("size") * by_chance)).withColumn(
+        "key", F.col("log_weight") + noise)
     known = scored.where(F.col("wanted").isNotNull()).select("log_weight", "wanted").limit(max_labelled).toPandas()
     cut = _best_cut(known["log_weight"].to_numpy(), known["wanted"].to_numpy() == 1)
     k = scored.where(F.col("log_weight") >= F.lit(float(cut))).count()
