@@ -23,7 +23,7 @@ MAX_KEPT = 1_000_000
 _shared: dict[tuple[str, str], PieceEncoder] = {}
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in printable)
@@ -54,7 +54,7 @@ class PieceEncoder:
         self.compose = any(n["type"] == "NFC" for n in normal)
         self.special = {t["content"]: value([t["id"]]) for t in rules["added_tokens"]}
         self.around_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.characters = dict(enumerate(_byte_characters()))
+        self.characters = dict(enumerate(byte_characters()))
         self.encoded = dict(self.special)
 
     @classmethod
