@@ -15,8 +15,10 @@ import hashlib
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+from array import array
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,46 +31,41 @@ from ledgerscope.operators.ranks import materialize
 
 #: A link is one number: the first tokenizer's id times 2^32 plus the second's.
 _SIDE = 32
-#: Ids that a worker's remembered windows may hold; when there are more, it starts anew.
-MAX_REMEMBERED = 6_000_000
+#: Windows and words that a worker remembers; when there are more, it starts anew.
+MAX_REMEMBERED = 500_000
 _NONE = np.zeros(0, np.int64)
 #: Spaces and the word after them; the last word keeps the spaces at the end of the text.
 _SPACED_WORDS = re.compile(r" +[^ ]+(?: +\Z)?| +\Z").findall
+#: Between the ids of both sides in the key of a window; no token has this id.
+_BETWEEN = b"\xff" * 4
 _workers: dict[int, Aligner] = {}
 
 
-class Window(NamedTuple):
-    """An aligned stretch: its groups as text, their number, its distinct links and how often each stands in it."""
+def align(a: Sequence[int], b: Sequence[int], size_a: Sequence[int], size_b: Sequence[int]) -> tuple[str, int, list[int], list[int]]:
+    """Align token ids ``a`` and ``b``, whose tokens take ``size_a[id]`` and ``size_b[id]`` bytes and spell the same text.
 
-    groups: str
-    n_groups: int
-    links: np.ndarray
-    times: np.ndarray
-
-
-def align(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> Window:
-    """Groups and links of token ids ``a`` and ``b`` that end at the byte offsets ``ends_a`` and ``ends_b``."""
-    if len(a) == 1 or len(b) == 1:
-        links = (a.astype(np.int64) << _SIDE) + b
-        links, times = np.unique(links, return_counts=True) if len(links) > 1 else (links, np.ones(1, np.int64))
-        return Window(f"{','.join(map(str, a.tolist()))}|{','.join(map(str, b.tolist()))}", 1, links, times)
-    shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    at_a = np.concatenate(([0], np.searchsorted(ends_a, shared) + 1)).tolist()
-    at_b = np.concatenate(([0], np.searchsorted(ends_b, shared) + 1)).tolist()
-    names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+    Returns the groups as text, their number, their links, and how often each of these stands there."""
     groups, links, times = [], [], []
-    for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:], strict=False):
-        groups.append(f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}")
-        if j - i == 1 and m - k == 1:
-            links.append((int(a[i]) << _SIDE) + int(b[k]))
-            times.append(1)
+    i = j = first_i = first_j = ahead = 0
+    while i < len(a) or j < len(b):
+        if ahead <= 0:
+            ahead += size_a[a[i]]
+            i += 1
         else:
-            own_a, n_a = np.unique(a[i:j], return_counts=True)
-            own_b, n_b = np.unique(b[k:m], return_counts=True)
-            links += ((own_a.astype(np.int64)[:, None] << _SIDE) + own_b).ravel().tolist()
-            times += np.outer(n_a, n_b).ravel().tolist()
-    found, place = np.unique(np.array(links), return_inverse=True)
-    return Window(";".join(groups), len(groups), found, np.bincount(place, np.array(times)).astype(np.int64))
+            ahead -= size_b[b[j]]
+            j += 1
+        if not ahead and j > first_j:
+            own_a, own_b = a[first_i:i], b[first_j:j]
+            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
+            if len(own_a) * len(own_b) < 100:
+                links += [(x << _SIDE) + y for x in own_a for y in own_b]
+                times += [1] * (len(own_a) * len(own_b))
+            else:
+                counts = Counter(own_a), Counter(own_b)
+                links += [(x << _SIDE) + y for x in counts[0] for y in counts[1]]
+                times += [n * m for n in counts[0].values() for m in counts[1].values()]
+            first_i, first_j = i, j
+    return ";".join(groups), len(groups), links, times
 
 
 class Aligner:
@@ -89,7 +86,8 @@ class Aligner:
         self.second = sentencepiece.SentencePieceProcessor(model_proto=sentence_model)
         names = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-        self.sizes = [np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b)]
+        self.lengths = [list(map(len, x)) for x in (self.bytes_a, self.bytes_b)]
+        self.sizes = list(map(np.array, self.lengths))
         self.spaced = [np.array([t.startswith(b" ") for t in x]) for x in (self.bytes_a, self.bytes_b)]
         self.whole_words = not any("▁" in p.lstrip("▁") for p in names)
         self.fast = self._rank_encoder()
@@ -105,57 +103,76 @@ class Aligner:
         return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def forget(self) -> None:
-        self.words: dict[str, list[int]] = {}
-        self.windows: dict[tuple[bytes, bytes], Window] = {}
-        self.remembered = 0
-
-    def encode_first(self, texts: list[str]) -> list[list[int]]:
-        """Ids of the byte-level tokenizer. Libraries differ on characters newer than their Unicode tables, so texts
-        with characters that Python doesn't know either go to the tokenizer's own library."""
+        self.words: dict[str, bytes | None] = {}
+        #: Number of each known window; its groups, their number, and where its links begin among all links.
+        self.windows: dict[bytes, int] = {}
+        self.groups: list[str] = []
+        self.n_groups, self.first_link, self.links, self.times = array("q"), array("q", [0]), array("q"), array("q")
+
+    def is_full(self) -> bool:
+        return max(len(self.windows), len(self.words), len(self.links) // 16) > MAX_REMEMBERED
+
+    def encode_first(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of the byte-level tokenizer, whose tokens spell any text. Libraries differ on characters newer than their Unicode
+        tables, so texts with characters that Python doesn't know either go to the tokenizer's own library."""
         new = [not t.isascii() and any(unicodedata.category(c) == "Cn" for c in set(t)) for t in texts]
-        return [self.first.encode(t, add_special_tokens=False).ids if n else self.fast.encode_ordinary(t)
+        return [np.array(self.first.encode(t, add_special_tokens=False).ids, np.uint32) if n else self.fast.encode_to_numpy(t)
                 for t, n in zip(texts, new, strict=True)]
 
-    def encode_second(self, texts: list[str]) -> list[list[int]]:
-        """Ids of the sentence tokenizer. No piece of its goes on past a space, so each word is encoded once."""
-        if not self.whole_words:
-            return self.second.encode(texts, num_threads=1)
-        split = [_SPACED_WORDS(" " + t) for t in texts]
+    def encode_second(self, spaced: list[str]) -> list[np.ndarray | None]:
+        """Ids of the sentence tokenizer; None where its tokens don't spell the text. No piece of its goes on past a space,
+        so each word is encoded once."""
+        split = [_SPACED_WORDS(t) if self.whole_words else [t] for t in spaced]
         known = self.words
         new = list(set().union(*split).difference(known))
         # The library puts a space before what it encodes.
         for word, ids in zip(new, self.second.encode([w[1:] for w in new], num_threads=1), strict=True):
-            known[word] = ids
-            self.remembered += len(ids) + 8
-        return [[i for w in words for i in known[w]] for words in split]
-
-    def document(self, spaced: str, a: list[int], b: list[int]) -> tuple:
-        """Counts, digest, links and their times in a text whose ids are ``a`` and ``b``."""
-        data = spaced.encode()
-        if (len(data) < 2 or b"".join(map(self.bytes_b.__getitem__, b)) != data
-                or b"".join(map(self.bytes_a.__getitem__, a)) != data):
-            return 0, 0, 0, 0, "", _NONE, _NONE
-        ids = np.array(a, np.uint32), np.array(b, np.uint32)
-        ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids, strict=True)]
-        starts = [e[:-1][s[i[1:]]] for e, s, i in zip(ends, self.spaced, ids, strict=True)]
-        anchors = starts[0][np.isin(starts[0], starts[1], assume_unique=True)]
-        at_a = [0, *(np.searchsorted(ends[0], anchors) + 1).tolist(), len(a)]
-        at_b = [0, *(np.searchsorted(ends[1], anchors) + 1).tolist(), len(b)]
-        raw_a, raw_b = ids[0].tobytes(), ids[1].tobytes()
-        found = []
-        for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:], strict=False):
-            key = raw_a[4 * i:4 * j], raw_b[4 * k:4 * m]
-            window = self.windows.get(key)
-            if window is None:
-                window = align(ids[0][i:j], ids[1][k:m], ends[0][i:j], ends[1][k:m])
-                if j - i < 1000:  # longer ones don't come again
-                    self.windows[key] = window
-                    self.remembered += j - i + m - k + 3 * len(window.links) + 60
-            found.append(window)
-        groups, n_groups, links, times = zip(*found, strict=True)
-        links, place = np.unique(np.concatenate(links), return_inverse=True)
-        times = np.bincount(place, np.concatenate(times)).astype(np.int64)
-        return (len(a), len(b), sum(n_groups), int(times.sum()), hashlib.sha256(";".join(groups).encode()).hexdigest(), links, times)
+            spelt = b"".join(map(self.bytes_b.__getitem__, ids)) == word.encode()
+            known[word] = np.array(ids, np.uint32).tobytes() if spelt else None
+        found = [list(map(known.__getitem__, words)) for words in split]
+        return [None if None in ids else np.frombuffer(b"".join(ids), np.uint32) for ids in found]
+
+    def cut_windows(self, a: np.ndarray, b: np.ndarray) -> list[int]:
+        """Numbers of the windows of a text whose ids are ``a`` and ``b``."""
+        ends = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        # Ends that a token with a space follows, on either side; those of both sides are verified shared ends.
+        before = [e[:-1][s[i[1:]]] for e, s, i in zip(ends, self.spaced, (a, b), strict=True)]
+        anchors = before[0][np.isin(before[0], before[1], assume_unique=True)]
+        at_a = [0, *(4 * np.searchsorted(ends[0], anchors) + 4).tolist(), 4 * len(a)]
+        at_b = [0, *(4 * np.searchsorted(ends[1], anchors) + 4).tolist(), 4 * len(b)]
+        raw_a, raw_b = a.tobytes(), b.tobytes()
+        keys = [raw_a[i:j] + _BETWEEN + raw_b[k:m] for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:], strict=False)]
+        numbers = list(map(self.windows.get, keys))
+        for place in [n for n, number in enumerate(numbers) if number is None]:
+            if keys[place] not in self.windows:
+                self.windows[keys[place]] = len(self.windows)
+                groups, n_groups, links, times = align(a[at_a[place] // 4:at_a[place + 1] // 4].tolist(),
+                                                       b[at_b[place] // 4:at_b[place + 1] // 4].tolist(), *self.lengths)
+                self.groups.append(groups)
+                self.n_groups.append(n_groups)
+                self.links.extend(links)
+                self.times.extend(times)
+                self.first_link.append(len(self.links))
+            numbers[place] = self.windows[keys[place]]
+        return numbers
+
+    def documents(self, texts: list[str]) -> Iterator[tuple]:
+        """Token and group counts, links in all, digest of the groups, and packed links of every text."""
+        spaced = [" " + t for t in texts]
+        tokens = list(zip(self.encode_first(spaced), self.encode_second(spaced), strict=True))
+        windows = [self.cut_windows(a, b) if t and b is not None else [] for t, (a, b) in zip(texts, tokens, strict=True)]
+        n_groups, first, links, times = (np.frombuffer(x, np.int64) for x in (self.n_groups, self.first_link, self.links, self.times))
+        for (a, b), numbers in zip(tokens, windows, strict=True):
+            if not numbers:
+                yield 0, 0, 0, 0, "", _pack(_NONE, _NONE)
+                continue
+            place = np.array(numbers)
+            begin, size = first[place], first[place + 1] - first[place]
+            at = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+            own, which = np.unique(links[at], return_inverse=True)
+            often = np.bincount(which, times[at]).astype(np.int64)
+            digest = hashlib.sha256(";".join(map(self.groups.__getitem__, numbers)).encode()).hexdigest()
+            yield len(a), len(b), int(n_groups[place].sum()), int(often.sum()), digest, _pack(own, often)
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -256,13 +273,10 @@ def align_tokenizers(docs: DataFrame, doc_id: str, text: str, byte_level: str, s
         key = hash(files.value)
         aligner = _workers.get(key) or _workers.setdefault(key, Aligner(*files.value))
         for batch in cut(batches, "text", 1 << 20):
-            if aligner.remembered > MAX_REMEMBERED:
+            if aligner.is_full():
                 aligner.forget()
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            spaced = [" " + t for t in texts]
-            found = list(map(aligner.document, spaced, aligner.encode_first(spaced), aligner.encode_second(texts)))
-            *columns, links, times = zip(*found, strict=True)
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), *map(pa.array, columns), pa.array(map(_pack, links, times), pa.binary())],
+            columns = zip(*aligner.documents([t or "" for t in batch.column("text").to_pylist()]), strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), *map(pa.array, columns)],
                                              ["doc", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
 
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
