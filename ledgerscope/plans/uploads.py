@@ -32,6 +32,13 @@ def _upload_stages(spark: SparkSession, base_dir: str):
     return files, lines, classified, columns
 
 
+def typed_upload_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed cells of every good record of every upload, parsed once and kept for the jobs that follow."""
+    _, _, classified, columns = _upload_stages(spark, base_dir)
+    parsed = materialize(up.cells(classified, columns))
+    return up.typed_cells(parsed, up.column_kinds(parsed))
+
+
 def sniff_upload_delimiter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Field separator and header width of every delimited upload."""
     files, lines = _inputs(spark, base_dir)
