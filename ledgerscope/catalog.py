@@ -8,7 +8,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 from __future__ import annotations
 
 from ledgerscope.plans import (anomalies, customers, drivers, engagement, forecasting, health, kpis, marketing,
-                               performance, profiling, quality, retention, trends, transactions, uploads)
+                               performance, profiling, quality, retention, trends, transactions, upload_series, uploads)
 from ledgerscope.streaming import chat_counts, transaction_upserts, upload_ingest
 
 JOBS = {
@@ -119,6 +119,8 @@ JOBS = {
     "classify_dataset_domains": uploads.classify_dataset_domains,
     "detect_currency": uploads.detect_currency,
     "upload_profile_report": uploads.upload_profile_report,
+    "upload_forecasts": upload_series.upload_forecasts,
+    "upload_kpi_boards": kpis.upload_kpi_boards,
     "merge_transaction_versions": transactions.merge_transaction_versions,
     "export_dataset_csv": transactions.export_dataset_csv,
     "stream_chat_intent_counts": chat_counts.stream_chat_intent_counts,

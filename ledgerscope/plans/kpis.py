@@ -1,15 +1,19 @@
-"""KPI jobs: the standard sales KPI set with half-over-half trends, and compact labels of amounts."""
+"""KPI jobs: the standard sales KPI set with half-over-half trends, compact labels of amounts, and the KPI boards of
+business tables and uploaded datasets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 from ledgerscope.functions.formatting import compact_currency, compact_number, percent_label
-from ledgerscope.operators.kpi import KpiTemplate, evaluate_templates
+from ledgerscope.operators.kpi_boards import assign_boards
 from ledgerscope.operators.ranks import materialize
 from ledgerscope.plans.drivers import growth_by_measure
 from ledgerscope.plans.sql_common import with_current
+from ledgerscope.plans.uploads import tag_currency, tag_domains, typed_upload_cells
+from ledgerscope.sources.tables import read_table
 from ledgerscope.sources.transactions import current_transactions
 
 KPI_MEASURES = ("quantity", "revenue", "cost", "profit", "discount")
@@ -56,42 +60,59 @@ def compact_amount_labels(spark: SparkSession, base_dir: str) -> DataFrame:
                       compact_number(v).alias("compact"), percent_label(F.col("discount")).alias("pct"))
 
 
-# This library's KPI catalogues: (catalogue, KPI name, column keywords in preference order, aggregation, unit).
-KPI_CATALOGUES = tuple(KpiTemplate(*t) for t in (
-    ("Sales", "Total Revenue", ("revenue", "sales", "amount"), "sum", "currency"),
-    ("Sales", "Average Order Value", ("revenue", "sales", "amount"), "mean", "currency"),
-    ("Sales", "Median Sale", ("revenue", "sales", "amount"), "median", "currency"),
-    ("Sales", "Orders", ("order_id", "order", "invoice"), "nunique", "count"),
-    ("Sales", "Customers", ("customer_id", "customer", "client"), "nunique", "count"),
-    ("Sales", "Total Profit", ("profit", "margin"), "sum", "currency"),
-    ("Retail", "Units Sold", ("quantity", "units", "qty"), "sum", "count"),
-    ("Retail", "Average Unit Price", ("unit_price", "price"), "mean", "currency"),
-    ("Retail", "Average Discount", ("discount",), "mean", "ratio"),
-    ("Retail", "Products", ("product", "sku", "item"), "nunique", "count"),
-    ("Retail", "Categories", ("category", "department"), "nunique", "count"),
-    ("Finance", "Total Cost", ("cost", "expense", "cogs"), "sum", "currency"),
-    ("Marketing", "Ad Spend", ("spend", "budget", "cost"), "sum", "currency"),
-    ("Marketing", "Impressions", ("impressions", "reach", "views"), "sum", "count"),
-    ("Marketing", "Clicks", ("clicks",), "sum", "count"),
-    ("Marketing", "Conversions", ("conversions", "signups", "leads"), "sum", "count"),
-    ("Marketing", "Attributed Revenue", ("attributed_revenue", "revenue"), "sum", "currency"),
-    ("Marketing", "Campaigns", ("campaign_id", "campaign"), "nunique", "count"),
-    ("Marketing", "Channels", ("channel", "source", "medium"), "nunique", "count"),
-    ("Revenue Growth", "Revenue Run Rate", ("revenue", "sales"), "sum", "currency"),
-    ("Customer Intelligence", "Active Customers", ("customer_id", "customer"), "nunique", "count"),
-    ("Operational Efficiency", "Records", ("txn_id", "id", "day"), "count", "count"),
-))
+def _boards_of_table(df: DataFrame, name: str) -> DataFrame:
+    """The boards of one typed table, all values from a single aggregate over its rows."""
+    kind = lambda f: "numeric" if isinstance(f.dataType, NumericType) else "datetime" if isinstance(f.dataType, DatetimeType) else "text"
+    columns = df.sparkSession.createDataFrame([(name, i, f.name, kind(f)) for i, f in enumerate(df.schema.fields, 1)],
+                                              "dataset_id string, position int, column_name string, kind string")
+    no_cells = columns.select("dataset_id", F.lit("").alias("raw_value")).limit(0)
+    domains = tag_domains(columns.select("dataset_id").distinct(), columns, no_cells)
+    # At most twelve indicators for each of a few boards.
+    boards = assign_boards(columns, domains).orderBy("board", "priority").collect()
+    values = {"sum": F.sum, "mean": F.avg, "nunique": F.count_distinct, "count": F.count}
+    asked = {(k.agg, k.column_name): values[k.agg](F.col(k.column_name) if k.column_name else F.lit(1)).cast("double") for k in boards}
+    wide = df.agg(*(value.alias(f"_{i}") for i, value in enumerate(asked.values())))
+    at = {key: F.col(f"_{i}") for i, key in enumerate(asked)}
+    rows = F.array(*(F.struct(*(F.lit(v).cast("string").alias(c) for c, v in (
+        ("table_name", name), ("catalogue", k.board), ("kpi_name", k.kpi_name), ("column_name", k.column_name), ("agg", k.agg), ("unit", k.unit))),
+        at[k.agg, k.column_name].alias("value")) for k in boards))
+    return wide.select(F.explode(rows).alias("k")).select("k.*")
 
 
 def kpi_catalogue_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every catalogue KPI that finds a column in transactions (current rows) or campaign_daily
-    (re-sent rows once), each table evaluated in one aggregate."""
+    """The KPI boards of transactions (current rows) and of campaign_daily (re-sent rows once): that of the table's
+    domain, and one for each goal. Indicators that don't suit a table, such as the ad spend of a sales table, are absent."""
     from ledgerscope.plans.marketing import campaigns
 
-    cur = current_transactions(spark, base_dir)
-    tx = evaluate_templates(cur, KPI_CATALOGUES, "transactions")
-    cd = evaluate_templates(campaigns(spark, base_dir), KPI_CATALOGUES, "campaign_daily")
-    return tx.unionByName(cd)
+    return _boards_of_table(current_transactions(spark, base_dir), "transactions").unionByName(
+        _boards_of_table(campaigns(spark, base_dir), "campaign_daily"))
+
+
+def upload_kpi_boards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The KPI boards of every upload: one for its business domain and one for each goal, in order of priority.
+
+    ``value`` is computed over all records, ``trend_pct`` is the change of the column's mean from the first to the second half of
+    the file's lines, and ``label`` writes the value in the dataset's currency or as a share or count."""
+    cells = typed_upload_cells(spark, base_dir)
+    files = read_table(spark, base_dir, "upload_files").select("dataset_id")
+    columns = cells.select("dataset_id", "position", "column_name", "kind").distinct()
+    present = cells.where(F.col("raw_value").isNotNull())
+    boards = assign_boards(columns, tag_domains(files, columns, present))
+    middle = cells.groupBy("dataset_id").agg(F.count_distinct("line_no").cast("double").alias("records"), ((F.min("line_no") + F.max("line_no")) / 2).alias("middle"))
+    early = F.col("line_no") <= F.col("middle")
+    figures = (cells.join(middle.drop("records"), "dataset_id").groupBy("dataset_id", "position").agg(
+        F.sum("num_value").alias("sum"), F.avg("num_value").alias("mean"), F.count_distinct("raw_value").cast("double").alias("nunique"),
+        F.avg(F.when(early, F.col("num_value"))).alias("_early"), F.avg(F.when(~early, F.col("num_value"))).alias("_late")))
+    trend = F.when(F.col("agg") != "nunique", F.try_divide(100 * (F.col("_late") - F.col("_early")), F.abs("_early")))
+    value = F.when(F.col("agg") == "sum", F.col("sum")).when(F.col("agg") == "mean", F.col("mean")).when(
+        F.col("agg") == "nunique", F.col("nunique")).otherwise(F.coalesce("records", F.lit(0.0)))
+    label = (F.when(F.col("unit") == "percent", percent_label(F.col("value")))
+             .when((F.col("unit") == "currency") & (F.col("currency") == "INR"), compact_currency(F.col("value"), "INR"))
+             .when(F.col("unit") == "currency", compact_currency(F.col("value"))).otherwise(compact_number(F.col("value"))))
+    return (boards.join(figures, ["dataset_id", "position"], "left").join(middle, "dataset_id", "left")
+            .join(tag_currency(files, columns, present).select("dataset_id", "currency"), "dataset_id")
+            .withColumn("value", value).select("dataset_id", "board", "priority", "kpi_name", "column_name", "agg", "unit", "value",
+                                               trend.alias("trend_pct"), label.alias("label")))
 
 
 SALES_KPIS_SQL = with_current("""

@@ -197,6 +197,8 @@ DOMAIN_WORDS = {
     "Energy": (("meter", "kwh", "tariff", "grid", "outage"), ("solar", "wind", "hydro")),
     "Insurance": (("policy", "premium", "claim", "insured", "deductible"), ("liability", "collision")),
     "Support": (("ticket", "agent", "resolution", "sla", "escalation"), ("resolved", "reopened")),
+    "Sales": (("order", "customer", "invoice", "deal", "quantity", "salesperson"), ("prospect", "won", "quoted")),
+    "Telecom": (("subscriber", "msisdn", "roaming", "handset", "sim"), ("prepaid", "postpaid")),
     "Real estate": (("property", "rent", "lease", "tenant", "sqft"), ("apartment", "duplex")),
 }
 #: A domain needs two column names, or as much evidence from values. A name counts as two values.
