@@ -230,7 +230,7 @@ def conversation_trie(turns: DataFrame, conversation: str = "conv_id", turn: str
 
     Turns follow ``turn``, null first; equal numbers follow a hash of their content, and repeated rows are turns of their
     own. A null role or text is empty. Ids are whole numbers; rows without one are left out. ``every`` may list conversations
-    (column ``conversation``) that have no turns. Without any conversation there are no rows.
+    (by the same id column) that have no turns. Without any conversation there are no rows.
     """
     said = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (role, text)]
     hashed = turns.where(F.col(conversation).isNotNull()).select(

@@ -226,7 +226,7 @@ def learn_decision_list(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
 
     def measured(names: dict[str, str], marked: Sequence[str] = ()) -> DataFrame:
         return materialize(text_statistics(labelled, "text", marked).select("_id", "wanted", held.alias("held"), *(
-            F.expr(value).alias(name) for name, value in names.items())))
+            F.expr(value).alias(name) for name, value in names.items())).repartition(8))  # at most max_labelled short rows
 
     examples = measured(MEASURES)
     rules = learn_rules(examples, list(MEASURES))

@@ -45,6 +45,9 @@ def align(a: Sequence[int], b: Sequence[int], size_a: Sequence[int], size_b: Seq
     """Align token ids ``a`` and ``b``, whose tokens take ``size_a[id]`` and ``size_b[id]`` bytes and spell the same text.
 
     Returns the groups as text, their number, their links, and how often each of these stands there."""
+    if len(a) * len(b) == max(len(a), len(b)) < 100:  # one side has a single token
+        links = [(x << _SIDE) + y for x in a for y in b]
+        return f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, links, [1] * len(links)
     groups, links, times = [], [], []
     i = j = first_i = first_j = ahead = 0
     while i < len(a) or j < len(b):
