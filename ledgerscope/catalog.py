@@ -120,6 +120,7 @@ JOBS = {
     "detect_currency": uploads.detect_currency,
     "upload_profile_report": uploads.upload_profile_report,
     "upload_forecasts": upload_series.upload_forecasts,
+    "upload_chart_series": upload_series.upload_chart_series,
     "upload_kpi_boards": kpis.upload_kpi_boards,
     "merge_transaction_versions": transactions.merge_transaction_versions,
     "export_dataset_csv": transactions.export_dataset_csv,
@@ -221,5 +222,6 @@ REFERENCE_SQL = {
     "health_timeline": health.HEALTH_TIMELINE_SQL,
     "executive_facts": health.EXECUTIVE_FACTS_SQL,
     "compact_amount_labels": kpis.COMPACT_AMOUNT_LABELS_SQL,
+    "upload_chart_series": upload_series.UPLOAD_CHART_SERIES_SQL,
     "export_dataset_csv": transactions.EXPORT_DATASET_CSV_SQL,
 }
