@@ -8,7 +8,7 @@ The command line (``python -m ledgerscope``) and the tests use these tables.
 from __future__ import annotations
 
 from ledgerscope.plans import (anomalies, customers, drivers, engagement, forecasting, health, kpis, marketing,
-                               performance, profiling, quality, retention, trends, transactions, upload_series, uploads)
+                               performance, profiling, quality, retention, seasons, trends, transactions, upload_series, uploads)
 from ledgerscope.streaming import chat_counts, transaction_upserts, upload_ingest
 
 JOBS = {
@@ -120,6 +120,8 @@ JOBS = {
     "detect_currency": uploads.detect_currency,
     "upload_profile_report": uploads.upload_profile_report,
     "upload_forecasts": upload_series.upload_forecasts,
+    "seasonal_patterns": seasons.seasonal_patterns,
+    "correlation_waterfall": drivers.correlation_waterfall,
     "upload_chart_series": upload_series.upload_chart_series,
     "upload_kpi_boards": kpis.upload_kpi_boards,
     "merge_transaction_versions": transactions.merge_transaction_versions,
@@ -222,6 +224,8 @@ REFERENCE_SQL = {
     "health_timeline": health.HEALTH_TIMELINE_SQL,
     "executive_facts": health.EXECUTIVE_FACTS_SQL,
     "compact_amount_labels": kpis.COMPACT_AMOUNT_LABELS_SQL,
+    "seasonal_patterns": seasons.SEASONAL_PATTERNS_SQL,
+    "correlation_waterfall": drivers.CORRELATION_WATERFALL_SQL,
     "upload_chart_series": upload_series.UPLOAD_CHART_SERIES_SQL,
     "export_dataset_csv": transactions.EXPORT_DATASET_CSV_SQL,
 }

@@ -192,6 +192,27 @@ def correlation_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"))
 
 
+def correlation_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Steps from a baseline, half of all revenue, to the total through the three measures that correlate most with revenue.
+
+    The other half is dealt out by the measures' shares, downward for those that revenue falls with; the last one takes what is
+    left, so that the steps add up. Without any such measure the other half is unexplained."""
+    total = current_transactions(spark, base_dir, ["revenue"]).agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total"))
+    share = F.when(F.col("direction") == "down", -F.col("share_pct")).otherwise(F.col("share_pct"))
+    top = correlation_drivers(spark, base_dir).where("rank <= 3").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "measure", share.alias("share")))).alias("top"))
+    half = F.col("total") / 2
+    worth = lambda t: half * t["share"] / 100
+    before_last = F.aggregate(F.slice("top", 1, F.greatest(F.size("top") - 1, F.lit(0))), F.lit(0.0), lambda s, t: s + worth(t))
+    step = lambda number, name, value: F.struct(number.cast("int").alias("step"), name.alias("name"), value.alias("value"))
+    drivers = F.transform("top", lambda t, i: step(i + 1, F.concat(F.lit("Corr: "), t["measure"]), F.when(
+        i == F.size("top") - 1, half - before_last).otherwise(worth(t))))
+    drivers = F.when(F.size("top") > 0, drivers).otherwise(F.array(step(F.lit(1), F.lit("Unexplained Variance"), half)))
+    steps = F.concat(F.array(step(F.lit(0), F.lit("Baseline Est."), half)), drivers,
+                     F.array(step(F.greatest(F.size("top"), F.lit(1)) + 1, F.lit("Total revenue"), F.col("total"))))
+    return total.crossJoin(top).select(F.explode(steps).alias("s")).select("s.*")  # one row each
+
+
 def measure_variation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, spread and coefficient of variation of each measure."""
     cur = current_transactions(spark, base_dir, ["txn_id", *MEASURES])
@@ -220,6 +241,15 @@ SELECT measure, r, 100.0 * abs(r) / (SELECT sum(abs(r)) FROM k) AS share_pct, le
        CAST(row_number() OVER (ORDER BY abs(r) DESC, measure) AS INTEGER) AS rank
 FROM k""")
 
+CORRELATION_WATERFALL_SQL = f"""
+WITH d AS (SELECT rank, measure, CASE WHEN direction = 'down' THEN -share_pct ELSE share_pct END AS share FROM ({CORRELATION_DRIVERS_SQL}) WHERE rank <= 3),
+t AS ({with_current("SELECT coalesce(sum(revenue), 0.0) AS total FROM cur")}), n AS (SELECT count(*) AS n FROM d)
+SELECT 0 AS step, 'Baseline Est.' AS name, total / 2 AS value FROM t
+UNION ALL SELECT rank, 'Corr: ' || measure, CASE WHEN rank < n THEN total / 2 * share / 100
+    ELSE total / 2 - coalesce((SELECT sum(total / 2 * e.share / 100) FROM d e WHERE e.rank < n), 0) END FROM d, t, n
+UNION ALL SELECT 1, 'Unexplained Variance', total / 2 FROM t, n WHERE n = 0
+UNION ALL SELECT CAST(greatest(n, 1) + 1 AS INTEGER), 'Total revenue', total FROM t, n"""
+
 _DRIVERS_CTE = """
 , k AS (SELECT txn_id, trans_ts, revenue, category, region, product, customer_id, discount, quantity,
                row_number() OVER (ORDER BY trans_ts, txn_id) AS pos, count(*) OVER () AS n
