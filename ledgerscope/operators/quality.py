@@ -1,7 +1,7 @@
 """Data-quality checks of a table: completeness, uniqueness, consistency, validity and timeliness.
 
 Per-column facts come from one aggregate over all rows plus one more pass for the z-score outliers (the
-one-row statistics are broadcast to it); duplicates come from one distinct aggregation over all columns.
+one-row statistics are broadcast to it); duplicates come from one aggregation by a hash of each row.
 Scores, issues and bands are arithmetic on those small results.
 """
 
@@ -89,8 +89,13 @@ def column_facts(df: DataFrame) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """One row: rows and dups = rows minus distinct full rows (null equals null, NaN equals NaN)."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    """One row: rows and dups = rows minus distinct full rows (null equals null, NaN equals NaN).
+
+    Rows are told apart by 128 bits of hash, so 16 bytes of each are shuffled whatever its width. Hashes skip nulls, which is why
+    the places of the nulls are hashed too."""
+    nulls = [F.isnull(c) for c in df.columns]
+    hashes = (F.xxhash64(F.lit(seed), *df.columns, *nulls).alias(f"_h{seed}") for seed in (1, 2))
+    distinct = df.select(*hashes).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
     return distinct.agg(F.sum("_c").alias("rows"), (F.sum("_c") - F.count(F.lit(1))).alias("dups"))
 
 

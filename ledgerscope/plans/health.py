@@ -102,14 +102,14 @@ def health_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def executive_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of headline facts: totals, profit, growth, concentration, strongest correlation, outliers."""
-    cur = health_inputs(spark, base_dir)
+    cur = materialize(current_transactions(spark, base_dir, ["txn_id", "trans_ts", "category", *MEASURES]))
     tot = cur.agg(F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("_p"), F.count("profit").alias("_pn"))
     tot = tot.select("total_revenue", F.when(F.col("_pn") > 0, F.col("_p")).otherwise(0.15 * F.col("total_revenue"))
                      .alias("total_profit"))
     growth = drivers.growth_by_measure(cur, ("revenue",)).select("growth_pct")
-    conc = (performance.concentration_shares(spark, base_dir).where(F.col("dimension") == "category")
+    conc = (performance.concentration_of(cur, ["category"])
             .select(F.col("top_key").alias("top_category"), F.col("top_share_pct").alias("top_category_share_pct")))
-    pm = trends.pearson_matrix(spark, base_dir).where(F.col("rank") == 1).select(
+    pm = trends.ranked_correlations(cur).where(F.col("rank") == 1).select(
         F.concat_ws("~", "a", "b").alias("strongest_pair"), F.col("r").alias("strongest_r"))
     rate = anomalies.rate_of(cur).select(F.col("rate_pct").alias("anomaly_rate_pct"))
     one = F.lit(1)

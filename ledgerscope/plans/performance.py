@@ -3,6 +3,8 @@ shares, boxplots, benchmarks, regional contribution and Pareto charts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,12 @@ CONCENTRATION_DIMENSIONS = ("category", "customer_id", "region")
 
 def concentration_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of revenue held by the top category, customer and region."""
-    cur = current_transactions(spark, base_dir, list(CONCENTRATION_DIMENSIONS) + ["revenue"])
-    long = _long_keys(cur.where(F.col("revenue").isNotNull()), CONCENTRATION_DIMENSIONS)
+    return concentration_of(current_transactions(spark, base_dir, [*CONCENTRATION_DIMENSIONS, "revenue"]), CONCENTRATION_DIMENSIONS)
+
+
+def concentration_of(cur: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """``concentration_shares`` of the given rows for some of their columns."""
+    long = _long_keys(cur.where(F.col("revenue").isNotNull()), dimensions)
     g = long.groupBy("dimension", "key").agg(F.sum("value").alias("sum"))
     top = (top_k_per_group(g, ["dimension"], [F.desc("sum"), F.asc("key")], 1)
            .select("dimension", F.col("key").alias("top_key"), F.col("sum").alias("top_total")))

@@ -130,7 +130,11 @@ def trend_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pearson_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of measures, pairwise complete, with strength bands and rank."""
-    cur = current_transactions(spark, base_dir, list(MEASURES))
+    return ranked_correlations(current_transactions(spark, base_dir, list(MEASURES)))
+
+
+def ranked_correlations(cur: DataFrame) -> DataFrame:
+    """``pearson_matrix`` of the given rows."""
     m = co.pearson_matrix(cur, MEASURES)
     w = Window.orderBy(F.col("r").isNull(), F.desc(F.abs("r")), "pair_order")
     return m.select("a", "b", "n", "r", co.strength_band(F.col("r")).alias("strength"),

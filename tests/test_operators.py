@@ -167,3 +167,12 @@ def test_slices_by_day_equal_slices_by_full_order(spark):
             expected = np.repeat(np.arange(1, tiles + 1), [len(x) for x in np.array_split(np.arange(len(mine)), tiles)])
             assert [r["s"] for r in mine] == list(expected) and {r["n"] for r in mine} == {len(mine)}
     assert slices_in_order(df.limit(0), ["hour", "id"], lambda n: tile_ends(n, 2), "s").collect() == []
+
+
+def test_duplicates_are_told_apart_by_the_place_of_nulls(spark):
+    from ledgerscope.operators.quality import duplicate_count
+
+    nan = float("nan")
+    rows = [(None, "a", 1.0), ("a", None, 1.0), ("a", "", 1.0), ("", "a", 1.0), (None, "a", 1.0), ("x", "y", nan), ("x", "y", nan), ("x", "y", None),
+            ("x", "y", 0.0), ("x", "y", -0.0), (None, None, None)]
+    assert duplicate_count(spark.createDataFrame(rows, "a string, b string, c double")).first() == (11, 3)
