@@ -155,7 +155,7 @@ def _kth_largest(values: DataFrame, column: str, k: int) -> float:
 
 def resample_by_importance(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            wanted: str = "wanted", max_labelled: int = 50_000, seed: int = 7) -> DataFrame:
-    """The sampled rows of ``docs``, all columns, with ``log_weight`` added.
+    """The sampled rows of ``docs``, all columns, with ``log_weight`` added (or replaced).
 
     ``labels`` has ``doc_id`` and ``wanted`` (1 or 0; null counts as no label). Of the labels, ``max_labelled``
     rows chosen by a hash of the id are used; the raw model, the weights and the sampling cover every row.
@@ -195,8 +195,8 @@ def resample_by_importance(docs: DataFrame, labels: DataFrame, doc_id: str = "do
     cut = _best_cut(known["log_weight"].to_numpy(), known["wanted"].to_numpy() == 1)
     k = scored.where(F.col("log_weight") >= F.lit(float(cut))).count()
     least = _kth_largest(scored, "key", k) if k else float("inf")
-    sampled = scored.where(F.col("key") >= F.lit(least)).groupBy("id").agg(F.max("log_weight").alias("log_weight"))
-    return docs.join(sampled, docs[doc_id].eqNullSafe(sampled["id"])).drop("id")
+    sampled = scored.where(F.col("key") >= F.lit(least)).groupBy(F.col("id").alias("_sampled")).agg(F.max("log_weight").alias("log_weight"))
+    return docs.drop("log_weight").join(sampled, docs[doc_id].eqNullSafe(sampled["_sampled"])).drop("_sampled")
 
 
 def wanted_labels(spark: SparkSession, folder: str) -> DataFrame:

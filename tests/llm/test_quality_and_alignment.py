@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.importance_sampling import resample_by_importance
 from ledgerscope.llm.prefix_trie import conversation_trie
 from ledgerscope.llm.pretokens import byte_characters
 from ledgerscope.llm.quality_rules import judge_texts, learn_decision_list, text_statistics
@@ -155,3 +156,10 @@ def test_token_alignment_equals_brute_force(spark, n_frequent):
     assert sorted(tuple(r)[1:] for r in found.collect()) == sorted(alignment(texts, *files))
     assert links.where("n > 1").count() > 0 and links.groupBy("a").agg(F.count_if("best").alias("n")).where("n = 0").count() == 0
     assert align_tokenizers(df.limit(0), "doc_id", "text", *files)[0].count() == 0
+
+
+def test_importance_sampling_keeps_columns_with_its_own_names(spark, labelled):
+    docs = labelled.select("doc_id", "text", F.col("doc_id").alias("id"), F.lit(9.0).alias("log_weight"))
+    kept = resample_by_importance(docs, labelled.select("doc_id", F.col("good").alias("wanted")))
+    assert kept.columns == ["doc_id", "text", "id", "log_weight"]
+    assert kept.where("id = doc_id AND log_weight <= 0").count() == kept.count() > 0
