@@ -99,7 +99,7 @@ def product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 
     An order's distinct products form one short list, whose pairs are counted; orders never meet each other.
     """
-    lines = current_transactions(spark, base_dir, ["order_id", "product"])
+    lines = current_transactions(spark, base_dir, ["order_id", "product"]).where("order_id IS NOT NULL")
     orders = materialize(lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product")).alias("products")))
     total = orders.agg(F.count(F.lit(1)).alias("orders"))
     single = materialize(orders.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n")))
@@ -114,7 +114,7 @@ def product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PRODUCT_AFFINITY_SQL = with_current("""
-, p AS (SELECT DISTINCT order_id, product FROM cur)
+, p AS (SELECT DISTINCT order_id, product FROM cur WHERE order_id IS NOT NULL)
 , s AS (SELECT product, count(*) AS n FROM p GROUP BY 1)
 , o AS (SELECT count(DISTINCT order_id) AS orders FROM p)
 , t AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_together
