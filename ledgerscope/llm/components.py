@@ -18,6 +18,23 @@ def lookup(rows: DataFrame, column: str, table: DataFrame, key: str) -> DataFram
     return rows.join(again, F.col(column) == F.col("_key"), "left").drop("_key")
 
 
+#: Bits of the table that ``likely_among`` sends to every task: 2^20 rows of 64.
+FILTER_BITS = 1 << 26
+
+
+def likely_among(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``column`` is among the ``keys``, and a few others, found without a shuffle of ``rows``.
+
+    For use before a join that shuffles them. Each key sets one bit of a table of fixed size, which is broadcast.
+    With more than some 10^8 keys most bits are set: then most rows pass and less is saved, but none is ever lost.
+    """
+    slot = lambda name: F.xxhash64(name).bitwiseAND(F.lit(FILTER_BITS - 1))
+    table = (keys.select(slot(key).alias("slot")).groupBy(F.shiftright("slot", 6).alias("_word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("_bits")))
+    has = F.getbit("_bits", slot(column).bitwiseAND(F.lit(63)).cast("int")) == 1
+    return rows.join(F.broadcast(table), (F.shiftright(slot(column), 6) == F.col("_word")) & has, "left_semi")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for the nodes of ``edges`` (``a``, ``b``).
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.components import connected_components, lookup
+from ledgerscope.llm.components import connected_components, likely_among, lookup
 from ledgerscope.llm.hashing import mix, pieces, shingles, words
 from ledgerscope.operators.ranks import materialize
 
@@ -33,6 +33,9 @@ CLASS_WIDTH = 1.5
 SPARE_PARTS = 3
 #: From so many parts on, parts of under half the expected shingles, which unrelated texts share, aren't needed.
 MANY_PARTS = 30
+#: Linked small sets can differ in every part that isn't empty. Classes below these (sizes up to 11 and 57) are
+#: dealt into parts so many times, independently, that the chance of missing a pair is below 1e-10.
+DEALINGS = ((6, 4), (10, 2))
 #: Sets compared in one block of a large meeting.
 BLOCK_SETS = 256
 
@@ -47,13 +50,20 @@ def _parts_of(size_class: np.ndarray, percent: int) -> np.ndarray:
     return np.floor(largest * (100 - percent) / percent).astype(np.int64) + SPARE_PARTS
 
 
-def _part_keys(row: np.ndarray, h: np.ndarray, size_class: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and keys of the parts, for elements ``h`` of the rows whose class isn't negative."""
+def _dealings_of(size_class: int) -> int:
+    return next((n for below, n in DEALINGS if size_class < below), 1)
+
+
+def _part_keys(row: np.ndarray, h: np.ndarray, size_class: np.ndarray, percent: int,
+               dealing: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and keys of the parts, for elements ``h`` of the rows whose class isn't negative and is dealt so often."""
+    last = max((below for below, n in DEALINGS if n > dealing), default=0)
+    size_class = np.where((dealing == 0) | (size_class < last), size_class, -1)
     used = size_class[row] >= 0
     row, h = row[used], h[used]
     parts = np.where(size_class >= 0, _parts_of(np.maximum(size_class, 0), percent), 0)
     base = np.cumsum(parts) - parts
-    slot = base[row] + (mix(h + np.uint64(11)) % parts[row].astype(np.uint64)).astype(np.int64)
+    slot = base[row] + (mix(h + np.uint64(11 + dealing)) % parts[row].astype(np.uint64)).astype(np.int64)
     n = np.bincount(slot, minlength=int(parts.sum()))
     sums = np.zeros(len(n), np.uint64)
     np.add.at(sums, slot, mix(h))
@@ -61,7 +71,8 @@ def _part_keys(row: np.ndarray, h: np.ndarray, size_class: np.ndarray, percent:
     half = np.ceil(percent / (100 - percent) / CLASS_WIDTH / 2)
     full = np.flatnonzero(n >= np.where(parts[owner] >= MANY_PARTS, half, 1))
     place = (np.arange(len(n)) - base[owner])[full].astype(np.uint64)
-    return owner[full], mix(sums[full] + mix(place * np.uint64(1000) + size_class[owner[full]].astype(np.uint64)))
+    return owner[full], mix(sums[full] + mix((place * np.uint64(8) + np.uint64(dealing)) * np.uint64(1000)
+                                             + size_class[owner[full]].astype(np.uint64)))
 
 
 def _sketch(n_words: int, percent: int, light: int):
@@ -77,7 +88,8 @@ def _sketch(n_words: int, percent: int, light: int):
             key = upto[begin + size] - upto[begin]
             own = np.where(size > 0, _class_of(np.maximum(size, 1)), -1)
             above = np.where((size > 0) & (size * 100 >= percent * np.floor(CLASS_WIDTH ** (own + 1.0))), own + 1, -1)
-            owners, keys = zip(*(_part_keys(row, h, c, percent) for c in (own, above)), strict=True)
+            owners, keys = zip(*(_part_keys(row, h, c, percent, dealing)
+                                  for c in (own, above) for dealing in range(DEALINGS[0][1])), strict=True)
             owner, part = np.concatenate(owners), np.concatenate(keys)
             order = np.argsort(owner, kind="stable")
             small = size[row] <= light
@@ -139,8 +151,8 @@ def _lightest_work(sizes: dict[int, int], percent: int) -> int:
 
     def work(boundary: int) -> float:
         light = sum(n * (s + 1) for s, n in sizes.items() if s <= boundary)
-        heavy = sum(n * (s + float(_parts_of(_class_of(np.array([s])), percent)[0]))
-                    for s, n in sizes.items() if 100 * s > percent * boundary)
+        heavy = sum(n * (s + _dealings_of(c) * float(_parts_of(np.array([c]), percent)[0]))
+                    for s, n in sizes.items() if 100 * s > percent * boundary for c in _class_of(np.array([s])))
         return light + heavy
 
     return min((0, *range(100 // (100 - percent), most + 1)), key=work)
@@ -175,8 +187,10 @@ def jaccard_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Heavy: sets that agree in a part meet at the smallest of them.
     parts = filled.where(100 * F.col("size") > percent * boundary).select("set_key", F.explode("parts").alias("part"))
-    agreed = parts.groupBy("part").agg(F.min("set_key").alias("center"), F.max("set_key").alias("last")).where("center < last")
-    met = materialize(lookup(parts, "part", agreed.select(F.col("part").alias("of"), "center"), "of")
+    agreed = materialize(parts.groupBy("part").agg(F.min("set_key").alias("center"), F.max("set_key").alias("last"))
+                         .where("center < last").select("part", "center"))
+    # Most parts belong to one set alone.
+    met = materialize(lookup(likely_among(parts, "part", agreed, "part"), "part", agreed.select(F.col("part").alias("of"), "center"), "of")
                       .where("center is not null").select("center", "set_key").distinct())
     blocks = met.groupBy(F.col("center").alias("at")).agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
@@ -184,9 +198,11 @@ def jaccard_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
             "center", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     first = filled.groupBy("set_key").agg(F.min(F.struct("doc", "text_hash")).alias("first"))
-    wanted = met.select("set_key").distinct().join(first, "set_key").select("set_key", "first.*")
-    texts = rows.join(wanted, rows["doc"].eqNullSafe(wanted["doc"]) & (rows["text_hash"] == wanted["text_hash"])).select(
-        wanted["set_key"].alias("of"), "text").dropDuplicates(["of"])
+    wanted = materialize(met.select("set_key").distinct().join(first, "set_key").select(
+        F.col("set_key").alias("of"), F.col("first.doc").alias("its_doc"), F.col("first.text_hash").alias("its_hash")))
+    texts = likely_among(rows, "text_hash", wanted, "its_hash").join(
+        wanted, F.col("doc").eqNullSafe(F.col("its_doc")) & (F.col("text_hash") == F.col("its_hash"))).select(
+            "of", "text").dropDuplicates(["of"])
     compared = (lookup(cells, "set_key", texts, "of").groupBy("center", "i", "j")
                 .applyInArrow(_compare(n_words, percent), "a long, b long"))
 

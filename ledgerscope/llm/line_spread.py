@@ -2,7 +2,8 @@
 
 A line on many sites (a licence notice, a cookie banner) is boilerplate; a line that one site repeats is
 not. A line can't be on more sites than it has occurrences, so plain counts first leave the few frequent
-lines, and their distinct sites are counted exactly.
+lines. A HyperLogLog sketch of each one's sites, merged by aggregation, then tells how many it has; only for
+lines near the threshold are distinct sites counted exactly.
 
 Copies of a whole document repeat all its lines too, and removing those would empty every copy. So the texts
 that hold lines of many sites are grouped by the words they share, and near copies aren't taken as different
@@ -18,16 +19,33 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.components import lookup
+from ledgerscope.llm.components import likely_among, lookup
 from ledgerscope.llm.jaccard_groups import jaccard_groups
 from ledgerscope.operators.ranks import materialize
 
+#: Each sketch has 2^10 registers, a standard error of about 3 %.
+SKETCH_BITS = 10
+#: Estimates this near the threshold don't decide: over six standard errors.
+SKETCH_ERROR = 0.2
+
 
 def _line_hashes(text: Column, least_chars: int) -> Column:
     """Hash of every line without its outer blanks; null where it is too short to judge."""
     return F.transform(F.split(text, "\n", -1), lambda x: F.when(F.length(F.trim(x)) >= least_chars, F.xxhash64(F.trim(x))))
 
 
+def _widespread(places: DataFrame, min_sites: int) -> DataFrame:
+    """The ``line`` values of ``places`` that have ``min_sites`` or more distinct values of ``site``."""
+    # Computed anew, lines aren't tied to the tasks they are in, so a hot line is first aggregated where it is.
+    places = places.select(F.col("line").bitwiseXOR(F.lit(0)).alias("line"), F.xxhash64("site").alias("site"))
+    spread = materialize(places.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")))
+    near = spread.where(F.col("sites").between(min_sites * (1 - SKETCH_ERROR), min_sites * (1 + SKETCH_ERROR)))
+    exact = (places.join(near.select(F.col("line").alias("of")), F.col("line") == F.col("of"), "left_semi").distinct()
+             .groupBy("line").count().where(F.col("count") >= min_sites))
+    return spread.where(F.col("sites") > min_sites * (1 + SKETCH_ERROR)).select("line").union(exact.select("line"))
+
+
 def _apart(edges: list[tuple[int, int]], least: int) -> bool:
     """Whether ``least`` of the ``edges`` (site, copies) have neither a site nor a group of copies in common."""
     groups, holds, taken = defaultdict(list), {}, {}
@@ -55,6 +73,7 @@ def _copy_groups(docs: DataFrame, doc_id: str, text: str, held: DataFrame) -> Da
     """``of`` (hash of a text in ``held``) and ``copies``, which near copies of one text have in common."""
     one = held.groupBy("text_hash").agg(F.min("doc").alias("doc"))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    texts = likely_among(texts, "hash", one, "text_hash")
     texts = texts.join(one, texts["id"].eqNullSafe(one["doc"]) & (texts["hash"] == one["text_hash"])).select("text_hash", "text")
     return jaccard_groups(texts, "text_hash", "text", n_words=5, percent=80).select(
         F.col("text_hash").alias("of"), F.col("component_id").alias("copies")).distinct()
@@ -74,9 +93,7 @@ def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_si
     key = F.col("line").bitwiseXOR(F.lit(0)).alias("key")
     having = lambda rows, some: rows.join(some.select(key), F.col("line") == F.col("key")).drop("key")
     repeated = materialize(having(lines, frequent))
-    # With the line computed anew as well, a hot line's rows are first made distinct where they are.
-    wide = (repeated.where(F.col("site").isNotNull()).select(key.alias("line"), "site").distinct()
-            .groupBy("line").count().where(F.col("count") >= min_sites))
+    wide = _widespread(repeated.where(F.col("site").isNotNull()).select("line", "site"), min_sites)
     held = materialize(having(repeated, wide))
     grouped = lookup(held, "text_hash", _copy_groups(docs, doc_id, text, held), "of")
     edges = grouped.where(F.col("site").isNotNull()).select(
