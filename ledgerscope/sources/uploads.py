@@ -54,14 +54,25 @@ def sniff_separators(files: DataFrame, lines: DataFrame) -> DataFrame:
     return with_sep.withColumn("header", split_fields(F.col("header_line"), F.col("delimiter")))
 
 
+#: A JSON string and, if it is a key with a number as its value, that number.
+JSON_STRING_AND_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:?\s*+)(-?[0-9][0-9.eE+-]*+)?'
+
+
 def json_record(line: F.Column) -> F.Column:
     """Map of a JSON-object line (values as text, null for JSON null), or null when it is not exactly one
     object (text after the closing brace, arrays, scalars and truncated records are rejected)."""
     t = F.trim(line)
     # Two objects on a line make no valid array, so only a line of one object gives one element.
-    records = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
+    read = lambda text: F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    records = read(line)
     one_object = t.startswith("{") & t.endswith("}") & F.json_object_keys(line).isNotNull() & (F.size(records) == 1)
-    return F.when(one_object, F.get(records, F.lit(0)))
+    # The parser rewrites numbers (1.50 as 1.5), so those after a key are read a second time as strings. Every string
+    # is matched, with or without a number, so that none of this happens inside one.
+    marked = F.regexp_replace(line, JSON_STRING_AND_NUMBER, "$1\u0001$2\u0001")
+    as_written = F.get(read(F.translate(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), "\u0001", '"')), F.lit(0))
+    nested = lambda value: value.startswith("{") | value.startswith("[")
+    return F.when(one_object, F.transform_values(
+        F.get(records, F.lit(0)), lambda key, value: F.when(nested(value), value).otherwise(F.coalesce(as_written[key], value))))
 
 
 def classify_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
