@@ -23,8 +23,11 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Runs long enough to hold a credential that stands without a keyword.
-BARE = ("value", r"[A-Za-z0-9+/_=-]{12,}", 0, 12)
+#: What may be a credential that stands without a keyword: whole runs, runs between equals signs (the value of a URL's
+#: parameter), and runs between slashes or dots (a part of a path). Padding at the end belongs to a run.
+BARE = (r"[A-Za-z0-9+/_=-]++(?:\.++[A-Za-z0-9+/_=-]++)*+", r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+=*",
+        "[A-Za-z0-9+_-]++=*")
+LEAST_BARE = 12
 
 
 def _matches(text: Column, kind_no: int, pattern: str, group: int, least: int) -> Column:
@@ -47,8 +50,13 @@ def _matches(text: Column, kind_no: int, pattern: str, group: int, least: int) -
         F.array().cast(f"array<{span}>"))
 
 
+def _value_hash(value: Column) -> Column:
+    """Hash of a value without dots around it, such as the full stop of its sentence."""
+    return F.xxhash64(F.btrim(value, F.lit(".")))
+
+
 def _joined(spans: Column) -> Column:
-    kinds = F.array(*(F.lit(p[0]) for p in (*PATTERNS, BARE)))
+    kinds = F.array(*(F.lit(p[0]) for p in (*PATTERNS, ("value",))))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", kinds[s["kind_no"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
@@ -61,7 +69,9 @@ def find_secrets(docs: DataFrame, doc_id: str, text: str, owner: Column, reposit
     ``base`` (their spans as kind:start:end, in code points, by start); ``spans`` (those, and the bare
     occurrences of live-looking values); ``n_live`` and ``n_copied`` (distinct values in the text that at most
     ``max_owners`` owners have, and the others); ``max_repositories`` (the widest spread of a value in the
-    text). A null text is empty. Null owners count together as one owner, and null repositories as one.
+    text). A bare value is found as a whole run of its characters, after or before an equals sign, and between
+    slashes or dots; one without a digit can't be told from a word and is reported only with its keyword. Repeated
+    rows are each reported, and count as one owner. A null text is empty. Null owners count together as one owner, and null repositories as one.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     scanned = docs.select(
@@ -69,12 +79,13 @@ def find_secrets(docs: DataFrame, doc_id: str, text: str, owner: Column, reposit
         F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
         F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
         F.array_sort(F.concat(*(_matches(body, i, *p[1:]) for i, p in enumerate(PATTERNS)))).alias("base"),
-        F.filter(_matches(body, len(PATTERNS), *BARE[1:]), lambda s: s["value"].rlike("[0-9]")).alias("bare"))
+        F.array_distinct(F.filter(F.concat(*(_matches(body, len(PATTERNS), p, 0, LEAST_BARE) for p in BARE)),
+                                  lambda s: s["value"].rlike("[0-9]"))).alias("bare"))
     scanned = materialize(scanned)
 
     values = (scanned.where(F.size("base") > 0)
               .select("row_no", "owner", "repository", F.explode(F.array_distinct(F.transform(
-                  "base", lambda s: F.xxhash64(s["value"])))).alias("value_hash")))
+                  "base", lambda s: _value_hash(s["value"])))).alias("value_hash")))
     spread = (values.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
               .groupBy("value_hash").agg(F.count_distinct("owner").alias("owners"),
                                          F.count_distinct("repository").alias("repositories")))
@@ -88,7 +99,7 @@ def find_secrets(docs: DataFrame, doc_id: str, text: str, owner: Column, reposit
                    F.max("repositories").alias("max_repositories")))
     apart = F.filter("bare", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     bare = (scanned.select("row_no", F.explode(apart).alias("span"))
-            .select("row_no", "span", F.xxhash64("span.value").alias("value_hash"))
+            .select("row_no", "span", _value_hash(F.col("span.value")).alias("value_hash"))
             .join(live, F.col("value_hash") == F.col("known"))
             .groupBy("row_no").agg(F.collect_list("span").alias("added")))
 
