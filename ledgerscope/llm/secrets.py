@@ -25,8 +25,10 @@ PATTERNS = (
 )
 #: What may be a credential that stands without a keyword: whole runs, runs between equals signs (the value of a URL's
 #: parameter), and runs between slashes or dots (a part of a path). Padding at the end belongs to a run.
-BARE = (r"[A-Za-z0-9+/_=-]++(?:\.++[A-Za-z0-9+/_=-]++)*+", r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+=*",
-        "[A-Za-z0-9+_-]++=*")
+#: Only runs with a digit are read on; looking for it from a run's start alone keeps long runs cheap.
+BARE = (r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_=-]++(?:\.++[A-Za-z0-9+/_=-]++)*+",
+        r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+=*",
+        r"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*+[0-9])[A-Za-z0-9+_-]++=*")
 LEAST_BARE = 12
 
 
