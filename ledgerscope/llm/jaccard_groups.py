@@ -34,7 +34,7 @@ SPARE_PARTS = 3
 #: From so many parts on, parts of under half the expected shingles, which unrelated texts share, aren't needed.
 MANY_PARTS = 30
 #: Linked small sets can differ in every part that isn't empty. Classes below these (sizes up to 11 and 57) are
-#: dealt into parts so many times, independently, that the chance of missing a pair is below 1e-10.
+#: dealt into parts several times, independently, which makes the small chance of missing a pair far smaller.
 DEALINGS = ((6, 4), (10, 2))
 #: Sets compared in one block of a large meeting.
 BLOCK_SETS = 256
