@@ -60,7 +60,7 @@ class PieceEncoder:
     @classmethod
     def shared(cls, spec: str, value: Callable[[list[int]], Any]) -> PieceEncoder:
         """The worker's encoder for this tokenizer and value, with what it has learnt from earlier tasks."""
-        key = (spec, value.__qualname__)
+        key = (spec, f"{cls.__qualname__} {value.__qualname__}")
         if key not in _shared:
             _shared[key] = cls(spec, value)
         return _shared[key]

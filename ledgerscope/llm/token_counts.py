@@ -1,114 +1,181 @@
 """Token counts of every prefix of a text, from one pass over it.
 
-The count of a prefix is the count of the prefix one piece shorter plus the tokens of its last piece, so one
-running sum holds the exact count at every piece end. No merge crosses the end of a token, so a long piece cut at
-one keeps its tokens up to there, and these ends are entries too. How many tokens a text has, whether it fits a budget
-and where to cut it are then lookups; nothing is encoded again.
+The count of a prefix is the count of the pieces before its last one plus the tokens of that piece as far as it
+reaches. Merging never crosses the end of a token, so what a piece has up to any character follows from shorter
+beginnings of it: the last token is the one that stays as it is next to the token before. How many tokens a text has,
+whether it fits a budget and where to cut it are then lookups; nothing is encoded again.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerscope.llm.hashing import pieces as cut
-from ledgerscope.llm.pretokens import PieceEncoder, read_tokenizer
+from ledgerscope.llm.pretokens import MAX_KEPT, PieceEncoder, read_tokenizer
 
 
-#: Pieces of more characters also have entries inside them.
+#: Longer pieces don't share what is known of their beginnings.
 LONG_PIECE = 64
 
 
-def _token_ends(encoder: PieceEncoder, piece: str) -> tuple[np.ndarray, np.ndarray]:
-    """Characters and tokens up to each token end within ``piece`` that cuts no character."""
-    written = piece.encode().decode("latin-1").translate(encoder.characters)
-    end = np.cumsum([len(t.value) for t in encoder.model.tokenize(written)])[:-1]  # in bytes
-    begins = (np.frombuffer(piece.encode(), np.uint8) & 0xC0) != 0x80
-    whole = begins[end]
-    return np.cumsum(begins)[end - 1][whole], np.arange(1, len(end) + 1)[whole]
-
-
-def _safe_ends(pieces: list[str]) -> np.ndarray:
-    """Whether the text up to the end of each piece splits as it does inside the whole text. It doesn't
-    after white space that follows white space: at the end of a text that would be one piece."""
-    space = np.fromiter(map(str.isspace, pieces), bool, len(pieces))
-    safe = np.ones(len(pieces), bool)
-    safe[1:] = ~(space[1:] & space[:-1])
-    return safe
-
-
-def _table(encoder: PieceEncoder, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Lengths in characters of the stored prefixes of a text, ascending, and the tokens of each."""
-    length = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    tokens = np.fromiter(map(encoder.encoded.__getitem__, pieces), np.int64, len(pieces))
-    end, upto, safe = np.cumsum(length), np.cumsum(tokens), _safe_ends(pieces)
-    ends, counts = [end[safe]], [upto[safe]]
-    for i in np.flatnonzero(safe & (length > LONG_PIECE) & (tokens > 1)):
-        inner_end, inner_count = _token_ends(encoder, pieces[i])
-        ends.append(inner_end + end[i] - length[i])
-        counts.append(inner_count + upto[i] - tokens[i])
-    if len(ends) == 1:
-        return ends[0], counts[0]
-    end, upto = np.concatenate(ends), np.concatenate(counts)
-    order = np.argsort(end)
-    return end[order], upto[order]
+class PrefixEncoder(PieceEncoder):
+    """``encoded[piece]`` holds the tokens of the piece up to each of its characters, as int32 bytes."""
+
+    def __init__(self, spec: str, value):
+        super().__init__(spec, value)
+        vocabulary = Tokenizer.from_str(spec).get_vocab(with_added_tokens=False)
+        # What tokens end with, and whether it is a token itself.
+        self.endings = {t[i:]: t[i:] in vocabulary for t in vocabulary for i in range(len(t))}
+        self.stays: dict[tuple[str, str], bool] = {}
+        # Of the beginnings of pieces: tokens up to each byte, and the last token.
+        self.known, self.last = {"": b""}, {"": ""}
+        self.totals: dict[str, int] = {}
+        # What a special string has before its end depends on the text before it, see ``prefix_counts``.
+        self.special = {s: np.ones(len(s), np.int32).tobytes() for s in self.special}
+        self.encoded = dict(self.special)
+
+    def _stays(self, pair: tuple[str, str]) -> bool:
+        """Whether the second token is still a token of its own when it follows the first."""
+        self.stays[pair] = stays = [t.value for t in self.model.tokenize("".join(pair))] == [t for t in pair if t]
+        return stays
+
+    def _last_token(self, written: str, end: int, last_before: Callable[[int], str]) -> str:
+        """Last token of ``written[:end]``, from the last tokens of its shorter beginnings."""
+        endings, stays, start = self.endings, self.stays, end - 1
+        tokens = []
+        while start >= 0 and (is_token := endings.get(token := written[start:end])) is not None:
+            if is_token:
+                tokens.append(token)
+            start -= 1
+        for token in reversed(tokens):
+            pair = last_before(end - len(token)), token
+            if stays[pair] if pair in stays else self._stays(pair):
+                return token
+        raise ValueError(f"the vocabulary lacks {written[end - 1]!r}")
+
+    def _upto(self, piece: str) -> Sequence[int]:
+        """Tokens of each beginning of ``piece``, by its characters."""
+        if piece[0] == "'" and len(piece) <= 3:  # a contraction, whose beginnings are split further
+            parts = [self.split(piece[:n]) for n in range(1, len(piece) + 1)]
+            return [sum(len(self.model.tokenize(self._written(p))) for p in some) for some in parts]
+        written = self._written(piece)
+        if len(written) <= LONG_PIECE:
+            known, last, end = self.known, self.last, len(written)
+            while written[:end] not in known:
+                end -= 1
+            counts = known[written[:end]]
+            for end in range(end + 1, len(written) + 1):
+                token = self._last_token(written, end, lambda start: last[written[:start]])
+                counts += bytes((1 + (counts[end - len(token) - 1] if len(token) < end else 0),))
+                known[written[:end]], last[written[:end]] = counts, token
+        else:
+            tokens, counts = [""], []
+            for end in range(1, len(written) + 1):
+                token = self._last_token(written, end, tokens.__getitem__)
+                tokens.append(token)
+                counts.append(1 + (counts[end - len(token) - 1] if len(token) < end else 0))
+        if len(written) == len(piece):
+            return counts
+        return [n for n, after in zip(counts, piece.encode()[1:] + b" ", strict=True) if after & 0xC0 != 0x80]
+
+    def _written(self, piece: str) -> str:
+        return piece.encode().decode("latin-1").translate(self.characters)
+
+    def learn(self, texts) -> None:
+        if len(self.encoded) > MAX_KEPT:
+            self.encoded = dict(self.special)
+        if len(self.known) > MAX_KEPT:
+            self.known, self.last = {"": b""}, {"": ""}
+        for kept in (self.stays, self.totals):
+            if len(kept) > MAX_KEPT:
+                kept.clear()
+        for piece in set().union(*texts).difference(self.encoded):
+            self.encoded[piece] = array("i", [*self._upto(piece)]).tobytes()
+
+    def _total(self, text: str) -> int:
+        """Tokens of a short text without special strings."""
+        if text not in self.totals:
+            self.totals[text] = sum(self._upto(p)[-1] for p in self.split(text))
+        return self.totals[text]
+
+    def prefix_counts(self, pieces: list[str]) -> np.ndarray:
+        """Tokens of each prefix of the text that consists of ``pieces``, by its characters."""
+        if not pieces:
+            return np.zeros(0, np.int32)
+        upto = np.frombuffer(b"".join(map(self.encoded.__getitem__, pieces)), np.int32)
+        length = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        end = np.cumsum(length)
+        tokens = upto[end - 1]
+        before = np.cumsum(tokens, dtype=np.int32) - tokens
+        counts = upto + np.repeat(before, length)
+        # White space at the end of a text is one piece, but its last character is apart when a word follows.
+        space = np.fromiter(map(str.isspace, pieces), bool, len(pieces))
+        for i in np.flatnonzero(space[:-1]) + 1:
+            if pieces[i][0].isspace():
+                counts[end[i - 1]] = before[i - 1] + self._total(pieces[i - 1] + pieces[i][0])
+        for i in [i for i, p in enumerate(pieces) if p in self.special] if not self.special.keys().isdisjoint(pieces) else []:
+            # Cut off before its end, a special string is plain text and can join the piece before it.
+            joined = pieces[i - 1] if i and pieces[i - 1] not in self.special else ""
+            start = before[i - 1] if joined else before[i]
+            for n in range(1, length[i]):
+                counts[end[i] - length[i] + n - 1] = start + self._total(joined + pieces[i][:n])
+        return counts
 
 
 def prefix_token_counts(docs: DataFrame, doc_id: str, text: str, tokenizer: str, limit: int) -> DataFrame:
-    """Token counts of every row of ``docs``, without begin, end or padding tokens.
+    """Token counts of every row of ``docs`` and of all prefixes of its text, without begin, end or padding tokens.
 
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``, ``head_chars``, the length in characters of the longest
-    stored prefix of at most ``limit`` tokens, and the table of stored prefixes: the arrays ``ends`` (characters)
-    and ``counts`` (tokens), which ``tokens_of_prefix`` and ``longest_prefix`` read. A null text is empty, and an
-    empty one has an empty table. Repeated rows are counted each. ``tokenizer`` is the path of a tokenizer file,
-    read once where the job starts.
+    prefix of at most ``limit`` tokens, and the table of prefixes: the arrays ``ends`` (1, 2, ... characters) and
+    ``counts`` (tokens), which ``tokens_of_prefix`` and ``longest_prefix`` read. A null text is empty, and an
+    empty one has an empty table. Repeated rows are counted each. ``tokenizer`` is the path of a byte-level
+    tokenizer file, read once where the job starts.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder.shared(spec.value, len)
+        encoder = PrefixEncoder.shared(spec.value, len)
         for batch in cut(batches, "text", 1 << 20):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             split = [encoder.pieces(t) for t in texts]
             encoder.learn(split)
-            tables = [_table(encoder, p) for p in split]
-            n_tokens = [sum(map(encoder.encoded.__getitem__, p)) for p in split]
-            fit = [int(np.searchsorted(counts, limit, "right")) for _, counts in tables]
-            heads = [int(ends[n - 1]) if n else 0 for n, (ends, _) in zip(fit, tables, strict=True)]
-            bounds = pa.array(np.cumsum([0, *(len(ends) for ends, _ in tables)]), pa.int32())
-            ends, counts = (pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(c).astype(np.int32)))
-                            for c in zip(*tables, strict=True))
+            tables = [encoder.prefix_counts(p) for p in split]
+            fit = [np.flatnonzero(counts <= limit) for counts in tables]
+            bounds = pa.array(np.cumsum([0, *map(len, tables)]), pa.int32())
             yield pa.RecordBatch.from_pydict({
                 "doc": batch.column("doc"), "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),
-                "n_tokens": pa.array(n_tokens, pa.int64()), "head_chars": pa.array(heads, pa.int64()),
-                "ends": ends, "counts": counts})
+                "n_tokens": pa.array([int(c[-1]) if len(c) else 0 for c in tables], pa.int64()),
+                "head_chars": pa.array([int(f[-1]) + 1 if len(f) else 0 for f in fit], pa.int64()),
+                "counts": pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(tables)))})
 
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
-    counted = rows.mapInArrow(count, f"doc {kind}, n_bytes long, n_tokens long, head_chars long, ends array<int>, counts array<int>")
-    return counted.withColumnRenamed("doc", doc_id)
+    counted = rows.mapInArrow(count, f"doc {kind}, n_bytes long, n_tokens long, head_chars long, counts array<int>")
+    return counted.select(F.col("doc").alias(doc_id), "n_bytes", "n_tokens", "head_chars",
+                          F.transform("counts", lambda _, i: i + 1).alias("ends"), "counts")
 
 
-def longest_prefix(budget: int | Column, ends: str = "ends", counts: str = "counts") -> Column:
-    """Characters of the longest stored prefix of at most ``budget`` tokens."""
-    within = F.filter(F.arrays_zip(ends, counts), lambda p: p[counts] <= budget)
-    return F.coalesce(F.array_max(F.transform(within, lambda p: p[ends])), F.lit(0))
+def longest_prefix(budget: int | Column, counts: str = "counts") -> Column:
+    """Characters of the longest prefix of at most ``budget`` tokens."""
+    within = F.transform(counts, lambda n, i: F.when(n <= budget, i + 1))
+    return F.coalesce(F.array_max(within), F.lit(0))
 
 
-def tokens_of_prefix(chars: int | Column, ends: str = "ends", counts: str = "counts") -> Column:
-    """Tokens of the longest stored prefix of at most ``chars`` characters."""
-    within = F.filter(F.arrays_zip(ends, counts), lambda p: p[ends] <= chars)
-    return F.coalesce(F.array_max(F.transform(within, lambda p: p[counts])), F.lit(0))
+def tokens_of_prefix(chars: int | Column, counts: str = "counts") -> Column:
+    """Tokens of the first ``chars`` characters, or of the whole text if it has fewer."""
+    return F.coalesce(F.get(counts, F.least(F.lit(chars) if isinstance(chars, int) else chars, F.size(counts)) - 1), F.lit(0))
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document and of its prefixes, and where to cut those of more than 512."""
+    """Tokens of every document and of all its prefixes (``counts``), and where to cut those of more than 512."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     counted = prefix_token_counts(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 512)
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "head_chars",
-                          "ends", "counts")
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "head_chars", "counts")
