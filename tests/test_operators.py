@@ -176,3 +176,32 @@ def test_duplicates_are_told_apart_by_the_place_of_nulls(spark):
     rows = [(None, "a", 1.0), ("a", None, 1.0), ("a", "", 1.0), ("", "a", 1.0), (None, "a", 1.0), ("x", "y", nan), ("x", "y", nan), ("x", "y", None),
             ("x", "y", 0.0), ("x", "y", -0.0), (None, None, None)]
     assert duplicate_count(spark.createDataFrame(rows, "a string, b string, c double")).first() == (11, 3)
+
+
+def test_kendall_slices_stay_small_beside_frequent_values(spark, monkeypatch):
+    from ledgerscope.operators import kendall
+
+    rng = np.random.default_rng(5)
+    a = np.where(rng.random(900) < 0.5, 3.0, rng.normal(3, 1, 900))
+    b = np.where(rng.random(900) < 0.1, np.nan, np.round(a + rng.normal(0, 1, 900), 1))
+    c = rng.integers(0, 4, 900).astype(float)
+    rows = spark.createDataFrame(pd.DataFrame({"a": a, "b": b, "c": c}))
+    monkeypatch.setattr(kendall, "MIN_BLOCK_ROWS", 90)
+    counted = kendall._slices(a, np.quantile(a, np.arange(11) / 10))
+    assert max(np.bincount(counted[counted % 2 == 0])) <= 100
+    values = {"a": a, "b": b, "c": c}
+    for x, y, n, tau in kendall.kendall_tau_b_pairs(rows, [("a", "b"), ("c", "a"), ("b", "c")]):
+        both = ~np.isnan(values[x]) & ~np.isnan(values[y])
+        p, q = (np.sign(v[both][:, None] - v[both][None, :]) for v in (values[x], values[y]))
+        assert n == both.sum() and abs(tau - (p * q).sum() / np.sqrt((p * p).sum() * (q * q).sum())) < 1e-12
+
+
+def test_quantiles_count_their_intervals_without_sorting_all_rows(spark, monkeypatch):
+    from ledgerscope.operators import stats
+
+    plans, held = [], stats._held
+    monkeypatch.setattr(stats, "_held", lambda small: plans.append(small._jdf.queryExecution().toString()) or held(small))
+    rows = spark.range(1000).selectExpr("id % 2 AS g", "CAST(id * id AS DOUBLE) AS v")
+    got = {r.g: r.mid for r in stats.exact_quantiles(rows, "v", {"mid": 0.5}, ["g"]).collect()}
+    assert got == {0: (498 ** 2 + 500 ** 2) / 2, 1: (499 ** 2 + 501 ** 2) / 2}
+    assert plans and not any("SortAggregate" in p for p in plans)
