@@ -6,12 +6,15 @@ over them see a series bounded by the calendar, not by the number of rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import correlation as co
 from ledgerscope.operators.anomaly import to_long
 from ledgerscope.operators.histograms import equal_width_histogram
+from ledgerscope.operators.ranks import materialize
 from ledgerscope.operators.stats import (exact_quantiles, sample_excess_kurtosis, sample_skewness,
                                          t_test_p_value)
 from ledgerscope.plans.sql_common import with_current
@@ -239,6 +242,10 @@ FEATURE_NUMERIC = ("quantity", "unit_price", "discount", "cost")
 FEATURE_CATEGORICAL = ("region", "category", "channel", "payment_method")
 
 
+#: A forest keeps each row with a weight per tree, so a task gets no more rows than this.
+FOREST_ROWS_PER_TASK = 100_000
+
+
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns ranked by how much they explain revenue in a random forest (50 trees, depth 8, seed 42).
 
@@ -251,6 +258,8 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = current_transactions(spark, base_dir, ["revenue", *FEATURE_NUMERIC, *FEATURE_CATEGORICAL])
     rows = cur.dropna(subset=["revenue", *FEATURE_NUMERIC, *FEATURE_CATEGORICAL])
     n = rows.count()
+    if n > FOREST_ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        rows = materialize(rows.repartition(math.ceil(n / FOREST_ROWS_PER_TASK)))
     schema = "feature string, importance double, rank int"
     if n < 20:
         return spark.createDataFrame([], schema)
