@@ -178,4 +178,5 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document and of all its prefixes (``counts``), and where to cut those of more than 512."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     counted = prefix_token_counts(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 512)
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "head_chars", "counts")
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "head_chars",
+                          "ends", "counts")
