@@ -106,16 +106,20 @@ def ingest_uploaded_files(spark: SparkSession, base_dir: str, output_dir: str |
     """
     files, lines, classified, columns = _upload_stages(spark, base_dir)
     output_dir = output_dir or result_folder(spark, "ingest")
-    c = materialize(up.cells(classified, columns))
-    typed = up.typed_cells(c, up.column_kinds(c)).hint("rebalance", "dataset_id")
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
+    parsed = materialize(up.cells(classified, columns))
+    _write_ingested(files, classified, up.typed_cells(parsed, up.column_kinds(parsed)), output_dir)
+    back = spark.read.parquet(os.path.join(output_dir, "cells"))
+    return back.select("dataset_id", "line_no", "position", "column_name", "raw_value", "num_value", "ts_value", "kind")
+
+
+def _write_ingested(files: DataFrame, classified: DataFrame, typed: DataFrame, output_dir: str) -> None:
+    """Write what ``ingest_uploaded_files`` leaves in its folder."""
+    (typed.hint("rebalance", "dataset_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
      .parquet(os.path.join(output_dir, "cells")))
     (classified.where(F.col("status") == "malformed").select("dataset_id", "line_no", "reason", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
      .parquet(os.path.join(output_dir, "quarantine")))
     _audit(files, classified).write.mode("overwrite").parquet(os.path.join(output_dir, "counts"))
-    back = spark.read.parquet(os.path.join(output_dir, "cells"))
-    return back.select("dataset_id", "line_no", "position", "column_name", "raw_value", "num_value", "ts_value", "kind")
 
 
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -136,10 +140,14 @@ def _record_widths(columns: DataFrame) -> DataFrame:
 def upload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completeness, duplicate records and malformed share of every upload in one pass over its lines."""
     files, lines, classified, columns = _upload_stages(spark, base_dir)
+    return _quality_of(files, classified, columns, up.cells(classified, columns))
+
+
+def _quality_of(files: DataFrame, classified: DataFrame, columns: DataFrame, cells: DataFrame) -> DataFrame:
+    """``upload_quality_summary`` of lines, columns and cells that are at hand."""
     good = classified.where(F.col("status") == "good")
     width = _record_widths(columns)
-    c = up.cells(classified, columns)
-    present = c.where(F.col("raw_value").isNotNull()).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_present"))
+    present = cells.where(F.col("raw_value").isNotNull()).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_present"))
     rec_text = F.when(F.col("file_format") == "json", F.to_json(F.array_sort(F.map_entries("record")))).otherwise(F.to_json(F.col("fields")))
     recs = good.select("dataset_id", rec_text.alias("_t")).groupBy("dataset_id", "_t").agg(F.count(F.lit(1)).alias("_c"))
     dups = recs.groupBy("dataset_id").agg(F.sum("_c").alias("records"), (F.sum("_c") - F.count(F.lit(1))).alias("duplicate_records"))
@@ -286,8 +294,11 @@ def upload_profile_report(spark: SparkSession, base_dir: str, output_dir: str |
     this report are written to ``output_dir``, by default a new shared folder.
     """
     output_dir = output_dir or result_folder(spark, "upload-profile")
-    files, _, _, columns = _upload_stages(spark, base_dir)
-    cells = ingest_uploaded_files(spark, base_dir, output_dir)
+    files, _, classified, columns = _upload_stages(spark, base_dir)
+    columns = materialize(columns)
+    parsed = materialize(up.cells(classified, columns))
+    cells = up.typed_cells(parsed, materialize(up.column_kinds(parsed)))
+    _write_ingested(files, classified, cells, output_dir)
     per_column = cells.groupBy("dataset_id", "position", "column_name", "kind").agg(
         F.count("num_value").alias("n"), F.sum("num_value").alias("total"), F.avg("num_value").alias("mean"))
     of_kind = lambda kind: F.count_if(F.col("kind") == kind)
@@ -297,7 +308,7 @@ def upload_profile_report(spark: SparkSession, base_dir: str, output_dir: str |
         of_kind("text").alias("text_columns"), F.array_sort(F.collect_list(kpi)).alias("kpis"))
     values = cells.where(F.col("raw_value").isNotNull())
     report = files.select("dataset_id", "file_format")
-    for part in (upload_quality_summary(spark, base_dir), profile,
+    for part in (_quality_of(files, classified, columns, parsed), profile,
                  tag_domains(files, columns, values).select("dataset_id", "domain", "confidence"),
                  tag_currency(files, columns, values).select("dataset_id", "currency")):
         report = report.join(part, "dataset_id", "left")

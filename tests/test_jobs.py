@@ -447,3 +447,22 @@ def test_linear_forecast_on_a_trend(spark):
     assert list(pts["d"]) == list(range(1, 8))
     assert np.allclose(pts["value"], 100 + 5 * (40 + pts["d"]), rtol=0.02)
     assert (pts["upper"] - pts["lower"]).is_monotonic_increasing
+
+
+def test_upload_profile_reads_the_lines_once(spark, monkeypatch):
+    from ledgerscope.sources import uploads
+
+    calls, classify = [], uploads.classify_lines
+    monkeypatch.setattr(uploads, "classify_lines", lambda *tables: calls.append(1) or classify(*tables))
+    assert JOBS["upload_profile_report"](spark, data_dir("sf0.001")).count() > 0
+    assert len(calls) == 1
+
+
+def test_forest_rows_are_spread_over_tasks(spark, monkeypatch):
+    from ledgerscope.plans import trends
+
+    parts, keep = [], trends.materialize
+    monkeypatch.setattr(trends, "FOREST_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(trends, "materialize", lambda rows: parts.append((kept := keep(rows)).rdd.glom().map(len).collect()) or kept)
+    importance = JOBS["feature_importance"](spark, data_dir("sf0.001")).toPandas()
+    assert abs(importance["importance"].sum() - 1) < 1e-6 and max(parts[0]) <= 60
