@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from conftest import data_dir
+from ledgerscope.operators.anomaly import rolling_scores_by_measure
+from ledgerscope.plans import anomalies
 from ledgerscope.plans.anomalies import anomaly_scan_report, consensus_anomalies, vote_on_cells
 
 
@@ -32,3 +36,28 @@ def test_report_holds_the_top_cells(spark):
     expected = consensus_anomalies(spark, data_dir("sf0.001")).toPandas()
     assert set(top["key"]) == set(expected.txn_id.astype(str) + ":" + expected.measure) and len(top) == len(expected) > 0
     assert report[report.section == "severity"]["count"].sum() == report[report.section == "total"]["count"].sum()
+
+
+def test_report_reads_the_current_rows_once(spark, monkeypatch):
+    read, loads = anomalies.current_transactions, []
+    monkeypatch.setattr(anomalies, "current_transactions", lambda *a: loads.append(a) or read(*a))
+    anomaly_scan_report(spark, data_dir("sf0.001"))
+    assert len(loads) == 1
+
+
+def test_rolling_scores_of_several_measures_equal_pandas_across_tasks(spark):
+    # Few rows a task, so that windows reach over several of them; b is mostly missing.
+    rng = np.random.default_rng(3)
+    rows = [(i, int(t), float(rng.normal()), float(rng.normal()) if i % 9 == 0 else None, 5.0) for i, t in enumerate(rng.permutation(60))]
+    df = spark.createDataFrame(rows, "id int, t int, a double, b double, c double").repartition(4)
+    got = rolling_scores_by_measure(df, "id", ["t"], ["a", "b", "c"]).toPandas().set_index(["measure", "id"]).sort_index()
+    flat = pd.DataFrame(rows, columns=["id", "t", "a", "b", "c"]).sort_values("t")
+    assert len(got) == flat[["a", "b", "c"]].notna().sum().sum()
+    for m in "abc":
+        v = flat.set_index("id")[m].dropna()
+        std = v.rolling(7, min_periods=1).std()
+        used = std.fillna(0).replace(0, v.std() or 1.0)
+        mean = v.rolling(7, min_periods=1).mean()
+        mine = got.loc[m].reindex(v.index)
+        assert np.allclose(mine.roll_mean, mean) and np.allclose(mine.roll_std, std, equal_nan=True)
+        assert np.allclose(mine.score, (v - mean).abs() / used)
