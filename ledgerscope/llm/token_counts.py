@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from ledgerscope.llm.pretokens import MAX_KEPT, PieceEncoder, read_tokenizer
 
 #: Longer pieces don't share what is known of their beginnings.
 LONG_PIECE = 64
+#: The byte that follows each count when a token is added.
+ONE_MORE = [bytes((n + 1,)) for n in range(LONG_PIECE)]
 
 
 class PrefixEncoder(PieceEncoder):
@@ -32,11 +34,11 @@ class PrefixEncoder(PieceEncoder):
     def __init__(self, spec: str, value):
         super().__init__(spec, value)
         vocabulary = Tokenizer.from_str(spec).get_vocab(with_added_tokens=False)
-        # What tokens end with, and whether it is a token itself.
-        self.endings = {t[i:]: t[i:] in vocabulary for t in vocabulary for i in range(len(t))}
+        self.tokens, self.heads = frozenset(vocabulary), {t[:n] for t in vocabulary for n in range(len(t) + 1)}
+        self.steps: dict[str, tuple[str, tuple[str, ...]]] = {}
         self.stays: dict[tuple[str, str], bool] = {}
-        # Of the beginnings of pieces: tokens up to each byte, and the last token.
-        self.known, self.last = {"": b""}, {"": ""}
+        # Of the beginnings of pieces: tokens up to each byte, the last token, and the longest end that begins a token.
+        self.known = {"": (b"", "", "")}
         self.totals: dict[str, int] = {}
         # What a special string has before its end depends on the text before it, see ``prefix_counts``.
         self.special = {s: np.ones(len(s), np.int32).tobytes() for s in self.special}
@@ -47,19 +49,15 @@ class PrefixEncoder(PieceEncoder):
         self.stays[pair] = stays = [t.value for t in self.model.tokenize("".join(pair))] == [t for t in pair if t]
         return stays
 
-    def _last_token(self, written: str, end: int, last_before: Callable[[int], str]) -> str:
-        """Last token of ``written[:end]``, from the last tokens of its shorter beginnings."""
-        endings, stays, start = self.endings, self.stays, end - 1
-        tokens = []
-        while start >= 0 and (is_token := endings.get(token := written[start:end])) is not None:
-            if is_token:
-                tokens.append(token)
-            start -= 1
-        for token in reversed(tokens):
-            pair = last_before(end - len(token)), token
-            if stays[pair] if pair in stays else self._stays(pair):
-                return token
-        raise ValueError(f"the vocabulary lacks {written[end - 1]!r}")
+    def _step(self, end: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of ``end`` that begins a token, and the tokens that ``end`` ends with, longest first."""
+        head = end
+        while head not in self.heads:
+            head = head[1:]
+        if not (tokens := tuple(head[i:] for i in range(len(head)) if head[i:] in self.tokens)):
+            raise ValueError(f"the vocabulary lacks {end[-1]!r}")
+        self.steps[end] = found = head, tokens
+        return found
 
     def _upto(self, piece: str) -> Sequence[int]:
         """Tokens of each beginning of ``piece``, by its characters."""
@@ -67,21 +65,32 @@ class PrefixEncoder(PieceEncoder):
             parts = [self.split(piece[:n]) for n in range(1, len(piece) + 1)]
             return [sum(len(self.model.tokenize(self._written(p))) for p in some) for some in parts]
         written = self._written(piece)
-        if len(written) <= LONG_PIECE:
-            known, last, end = self.known, self.last, len(written)
-            while written[:end] not in known:
+        steps, stays, known, end = self.steps, self.stays, self.known, len(written)
+        if end <= LONG_PIECE:
+            while (found := known.get(written[:end])) is None:
                 end -= 1
-            counts = known[written[:end]]
+            counts, _, head = found
             for end in range(end + 1, len(written) + 1):
-                token = self._last_token(written, end, lambda start: last[written[:start]])
-                counts += bytes((1 + (counts[end - len(token) - 1] if len(token) < end else 0),))
-                known[written[:end]], last[written[:end]] = counts, token
+                reached = head + written[end - 1]
+                head, tokens = steps.get(reached) or self._step(reached)
+                for token in tokens:
+                    before, last, _ = known[written[:end - len(token)]]
+                    if (stay := stays.get((last, token))) or stay is None and self._stays((last, token)):
+                        break
+                counts += ONE_MORE[before[-1] if before else 0]
+                known[written[:end]] = counts, token, head
         else:
-            tokens, counts = [""], []
-            for end in range(1, len(written) + 1):
-                token = self._last_token(written, end, tokens.__getitem__)
-                tokens.append(token)
-                counts.append(1 + (counts[end - len(token) - 1] if len(token) < end else 0))
+            lasts, counts, head = [""], [0], ""
+            for end, character in enumerate(written, 1):
+                reached = head + character
+                head, tokens = steps.get(reached) or self._step(reached)
+                for token in tokens:
+                    pair = lasts[end - len(token)], token
+                    if stays[pair] if pair in stays else self._stays(pair):
+                        break
+                lasts.append(token)
+                counts.append(1 + counts[end - len(token)])
+            del counts[0]
         if len(written) == len(piece):
             return counts
         return [n for n, after in zip(counts, piece.encode()[1:] + b" ", strict=True) if after & 0xC0 != 0x80]
@@ -93,8 +102,8 @@ class PrefixEncoder(PieceEncoder):
         if len(self.encoded) > MAX_KEPT:
             self.encoded = dict(self.special)
         if len(self.known) > MAX_KEPT:
-            self.known, self.last = {"": b""}, {"": ""}
-        for kept in (self.stays, self.totals):
+            self.known = {"": (b"", "", "")}
+        for kept in (self.steps, self.stays, self.totals):
             if len(kept) > MAX_KEPT:
                 kept.clear()
         for piece in set().union(*texts).difference(self.encoded):
