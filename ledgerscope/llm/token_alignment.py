@@ -1,9 +1,7 @@
 """Which tokens of one tokenizer stand for which tokens of another, counted over a corpus.
 
-Both tokenizers encode every text in full. Where both have a token end and both go on with a token that begins with a
-space, the text is cut into windows, mostly single words. The same windows come again and again, so each worker remembers
-how the ids on both sides align. Inside a window, places where tokens of both sides end make groups; two tokens are linked
-if they share a group. A link counts once for each document that has it.
+Both tokenizers encode every text in full. Places where tokens of both sides end cut the text into groups; two tokens are
+linked if they share a group. A link counts once for each document that has it.
 
 The counts of links are looked up twice: those of the ``n_frequent`` most frequent links, a table of bounded size, are
 sent to every task; links outside it are rare, and only these are joined by a shuffle.
@@ -16,8 +14,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
@@ -31,44 +28,31 @@ from ledgerscope.operators.ranks import materialize
 
 #: A link is one number: the first tokenizer's id times 2^32 plus the second's.
 _SIDE = 32
-#: Windows and words that a worker remembers; when there are more, it starts anew.
+#: Words that a worker remembers; when there are more, it starts anew.
 MAX_REMEMBERED = 500_000
 _NONE = np.zeros(0, np.int64)
 #: Spaces and the word after them; the last word keeps the spaces at the end of the text.
 _SPACED_WORDS = re.compile(r" +[^ ]+(?: +\Z)?| +\Z").findall
-#: Between the ids of both sides in the key of a window; no token has this id.
-_BETWEEN = b"\xff" * 4
 _workers: dict[int, Aligner] = {}
 
 
-def align(a: Sequence[int], b: Sequence[int], size_a: Sequence[int], size_b: Sequence[int]) -> tuple[str, int, list[int], list[int]]:
-    """Align token ids ``a`` and ``b``, whose tokens take ``size_a[id]`` and ``size_b[id]`` bytes and spell the same text.
-
-    Returns the groups as text, their number, their links, and how often each of these stands there."""
-    if len(a) * len(b) == max(len(a), len(b)) < 100:  # one side has a single token
-        links = [(x << _SIDE) + y for x in a for y in b]
-        return f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, links, [1] * len(links)
-    groups, links, times = [], [], []
-    i = j = first_i = first_j = ahead = 0
-    while i < len(a) or j < len(b):
-        if ahead <= 0:
-            ahead += size_a[a[i]]
-            i += 1
-        else:
-            ahead -= size_b[b[j]]
-            j += 1
-        if not ahead and j > first_j:
-            own_a, own_b = a[first_i:i], b[first_j:j]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            if len(own_a) * len(own_b) < 100:
-                links += [(x << _SIDE) + y for x in own_a for y in own_b]
-                times += [1] * (len(own_a) * len(own_b))
-            else:
-                counts = Counter(own_a), Counter(own_b)
-                links += [(x << _SIDE) + y for x in counts[0] for y in counts[1]]
-                times += [n * m for n in counts[0].values() for m in counts[1].values()]
-            first_i, first_j = i, j
-    return ";".join(groups), len(groups), links, times
+def _link_groups(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between token ids ``a`` and ``b``, whose groups take ``n_a`` and ``n_b`` of them in turn, and how often each stands there.
+
+    In wide groups, equal tokens are linked once and counted."""
+    first_a, first_b, size = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b, n_a * n_b
+    wide = np.flatnonzero(size >= 100)
+    size[wide] = 0
+    group = np.repeat(np.arange(len(size)), size)
+    at_a, at_b = np.divmod(np.arange(len(group)) - (np.cumsum(size) - size)[group], n_b[group])
+    links = [(a[first_a[group] + at_a].astype(np.int64) << _SIDE) + b[first_b[group] + at_b]]
+    times = [np.ones(len(group), np.int64)]
+    for g in wide:
+        own_a, often_a = np.unique(a[first_a[g]:first_a[g] + n_a[g]], return_counts=True)
+        own_b, often_b = np.unique(b[first_b[g]:first_b[g] + n_b[g]], return_counts=True)
+        links.append(np.add.outer(own_a.astype(np.int64) << _SIDE, own_b.astype(np.int64)).ravel())
+        times.append(np.outer(often_a, often_b).ravel())
+    return np.concatenate(links), np.concatenate(times)
 
 
 class Aligner:
@@ -89,12 +73,12 @@ class Aligner:
         self.second = sentencepiece.SentencePieceProcessor(model_proto=sentence_model)
         names = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-        self.lengths = [list(map(len, x)) for x in (self.bytes_a, self.bytes_b)]
-        self.sizes = list(map(np.array, self.lengths))
-        self.spaced = [np.array([t.startswith(b" ") for t in x]) for x in (self.bytes_a, self.bytes_b)]
+        self.sizes = [np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b)]
+        # Ids as text with what follows them: inside a group, and at the end of its first and its second side.
+        self.written = [b"%d%b" % (i, after) for x, end in ((self.bytes_a, b"|"), (self.bytes_b, b";")) for after in (b",", end) for i in range(len(x))]
         self.whole_words = not any("▁" in p.lstrip("▁") for p in names)
         self.fast = self._rank_encoder()
-        self.forget()
+        self.words: dict[str, bytes | None] = {}
 
     def _rank_encoder(self) -> Any:
         """The same byte-pair merges in a library that runs them several times faster. A byte-level vocabulary is
@@ -105,16 +89,6 @@ class Aligner:
         ranks = {t: i for i, t in enumerate(self.bytes_a) if i not in special}
         return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def forget(self) -> None:
-        self.words: dict[str, bytes | None] = {}
-        #: Number of each known window; its groups, their number, and where its links begin among all links.
-        self.windows: dict[bytes, int] = {}
-        self.groups: list[str] = []
-        self.n_groups, self.first_link, self.links, self.times = array("q"), array("q", [0]), array("q"), array("q")
-
-    def is_full(self) -> bool:
-        return max(len(self.windows), len(self.words), len(self.links) // 16) > MAX_REMEMBERED
-
     def encode_first(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of the byte-level tokenizer, whose tokens spell any text. Libraries differ on characters newer than their Unicode
         tables, so texts with characters that Python doesn't know either go to the tokenizer's own library."""
@@ -126,56 +100,45 @@ class Aligner:
         """Ids of the sentence tokenizer; None where its tokens don't spell the text. No piece of its goes on past a space,
         so each word is encoded once."""
         split = [_SPACED_WORDS(t) if self.whole_words else [t] for t in spaced]
+        if len(self.words) > MAX_REMEMBERED:
+            self.words = {}
         known = self.words
         new = list(set().union(*split).difference(known))
         # The library puts a space before what it encodes.
         for word, ids in zip(new, self.second.encode([w[1:] for w in new], num_threads=1), strict=True):
             spelt = b"".join(map(self.bytes_b.__getitem__, ids)) == word.encode()
-            known[word] = np.array(ids, np.uint32).tobytes() if spelt else None
+            known[word] = array("I", ids).tobytes() if spelt else None
         found = [list(map(known.__getitem__, words)) for words in split]
         return [None if None in ids else np.frombuffer(b"".join(ids), np.uint32) for ids in found]
 
-    def cut_windows(self, a: np.ndarray, b: np.ndarray) -> list[int]:
-        """Numbers of the windows of a text whose ids are ``a`` and ``b``."""
-        ends = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
-        # Ends that a token with a space follows, on either side; those of both sides are verified shared ends.
-        before = [e[:-1][s[i[1:]]] for e, s, i in zip(ends, self.spaced, (a, b), strict=True)]
-        anchors = before[0][np.isin(before[0], before[1], assume_unique=True)]
-        at_a = [0, *(4 * np.searchsorted(ends[0], anchors) + 4).tolist(), 4 * len(a)]
-        at_b = [0, *(4 * np.searchsorted(ends[1], anchors) + 4).tolist(), 4 * len(b)]
-        raw_a, raw_b = a.tobytes(), b.tobytes()
-        keys = [raw_a[i:j] + _BETWEEN + raw_b[k:m] for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:], strict=False)]
-        numbers = list(map(self.windows.get, keys))
-        for place in [n for n, number in enumerate(numbers) if number is None]:
-            if keys[place] not in self.windows:
-                self.windows[keys[place]] = len(self.windows)
-                groups, n_groups, links, times = align(a[at_a[place] // 4:at_a[place + 1] // 4].tolist(),
-                                                       b[at_b[place] // 4:at_b[place + 1] // 4].tolist(), *self.lengths)
-                self.groups.append(groups)
-                self.n_groups.append(n_groups)
-                self.links.extend(links)
-                self.times.extend(times)
-                self.first_link.append(len(self.links))
-            numbers[place] = self.windows[keys[place]]
-        return numbers
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray, np.ndarray]:
+        """Groups of ids ``a`` and ``b`` that spell the same text: their number, the digest of their text, their links, and how often
+        each of these stands there."""
+        ends_a, ends_b = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        place = np.searchsorted(ends_b, ends_a)
+        shared_a, shared_b = ends_b[place] == ends_a, np.zeros(len(b), bool)
+        last_a = np.flatnonzero(shared_a)
+        last_b = place[last_a]
+        shared_b[last_b] = True
+        n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        # The ids of a group stand together, those of the first side before those of the second.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)] = a + len(self.bytes_a) * shared_a
+        order[np.arange(len(b)) + np.repeat(np.cumsum(n_a), n_b)] = b + len(self.bytes_b) * shared_b + 2 * len(self.bytes_a)
+        text = b"".join(map(self.written.__getitem__, order.tolist()))
+        return len(n_a), hashlib.sha256(text[:-1]).hexdigest(), *_link_groups(a, b, n_a, n_b)
 
     def documents(self, texts: list[str]) -> Iterator[tuple]:
         """Token and group counts, links in all, digest of the groups, and packed links of every text."""
         spaced = [" " + t for t in texts]
-        tokens = list(zip(self.encode_first(spaced), self.encode_second(spaced), strict=True))
-        windows = [self.cut_windows(a, b) if t and b is not None else [] for t, (a, b) in zip(texts, tokens, strict=True)]
-        n_groups, first, links, times = (np.frombuffer(x, np.int64) for x in (self.n_groups, self.first_link, self.links, self.times))
-        for (a, b), numbers in zip(tokens, windows, strict=True):
-            if not numbers:
+        for t, a, b in zip(texts, self.encode_first(spaced), self.encode_second(spaced), strict=True):
+            if not t or b is None:
                 yield 0, 0, 0, 0, "", _pack(_NONE, _NONE)
                 continue
-            place = np.array(numbers)
-            begin, size = first[place], first[place + 1] - first[place]
-            at = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
-            own, which = np.unique(links[at], return_inverse=True)
-            often = np.bincount(which, times[at]).astype(np.int64)
-            digest = hashlib.sha256(";".join(map(self.groups.__getitem__, numbers)).encode()).hexdigest()
-            yield len(a), len(b), int(n_groups[place].sum()), int(often.sum()), digest, _pack(own, often)
+            n_groups, digest, links, times = self.align(a, b)
+            own, which = np.unique(links, return_inverse=True)
+            often = np.bincount(which, times).astype(np.int64)
+            yield len(a), len(b), n_groups, int(often.sum()), digest, _pack(own, often)
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -276,8 +239,6 @@ def align_tokenizers(docs: DataFrame, doc_id: str, text: str, byte_level: str, s
         key = hash(files.value)
         aligner = _workers.get(key) or _workers.setdefault(key, Aligner(*files.value))
         for batch in cut(batches, "text", 1 << 20):
-            if aligner.is_full():
-                aligner.forget()
             columns = zip(*aligner.documents([t or "" for t in batch.column("text").to_pylist()]), strict=True)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *map(pa.array, columns)],
                                              ["doc", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from ledgerscope.llm.importance_sampling import resample_by_importance
 from ledgerscope.llm.prefix_trie import conversation_trie
 from ledgerscope.llm.pretokens import byte_characters
 from ledgerscope.llm.quality_rules import judge_texts, learn_decision_list, text_statistics
-from ledgerscope.llm.token_alignment import align_tokenizers
+from ledgerscope.llm.token_alignment import _link_groups, align_tokenizers
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -158,6 +159,18 @@ def test_token_alignment_equals_brute_force(spark, n_frequent):
     assert align_tokenizers(df.limit(0), "doc_id", "text", *files)[0].count() == 0
 
 
+def test_links_of_many_groups_at_once():
+    rng = random.Random(6)
+    groups = [([rng.randrange(9) for _ in range(n)], [rng.randrange(9) for _ in range(m)]) for n, m in ((1, 1), (3, 2), (30, 20), (1, 150), (2, 1), (12, 9))]
+    a, b = (np.array([i for g in groups for i in g[side]], np.uint32) for side in (0, 1))
+    links, times = _link_groups(a, b, *(np.array([len(g[side]) for g in groups]) for side in (0, 1)))
+    found = Counter()
+    for link, n in zip(links.tolist(), times.tolist(), strict=True):
+        found[link >> 32, link & 0xFFFFFFFF] += n
+    assert found == Counter((i, j) for x, y in groups for i in x for j in y)
+    assert len(links) < 400  # equal tokens of a wide group are linked once
+
+
 def test_importance_sampling_keeps_columns_with_its_own_names(spark, labelled):
     docs = labelled.select("doc_id", "text", F.col("doc_id").alias("id"), F.lit(9.0).alias("log_weight"))
     kept = resample_by_importance(docs, labelled.select("doc_id", F.col("good").alias("wanted")))
